@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB.
 
 Each package keeps its statements in ``sql/<name>.sql``. A statement that builds on others names
-them in a ``-- uses:`` line and then reads them like tables.
+them in a ``-- uses:`` line and then reads them like tables. Writing ``${name}`` pastes another
+statement in as a subquery instead, so that it sees the tables defined around it.
 """
 
 import re
@@ -9,6 +10,11 @@ from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_SUBQUERY = re.compile(r"\$\{(\w+)\}")
+
+
+def has_sql_spec(name: str) -> bool:
+    return any(_PACKAGE.glob(f"*/sql/{name}.sql"))
 
 
 def sql_spec(name: str) -> str:
@@ -17,12 +23,12 @@ def sql_spec(name: str) -> str:
 
 
 def standalone(statement: str) -> str:
-    """Prefix ``statement`` with every statement it uses, directly or not."""
+    """Complete ``statement`` with every statement it uses, directly or not."""
     needed = dict.fromkeys(_dependencies(statement))
-    if not needed:
-        return statement
-    definitions = ",\n".join(f"{name} AS (\n{_text(name)})" for name in needed)
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    if needed:
+        definitions = ",\n".join(f"{name} AS (\n{_text(name)})" for name in needed)
+        statement = f"WITH {definitions}\nSELECT * FROM (\n{statement})"
+    return _SUBQUERY.sub(lambda match: f"(\n{sql_spec(match[1])})", statement)
 
 
 def _dependencies(statement: str) -> list[str]:
