@@ -58,12 +58,12 @@ def migrate_archived_files(
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "history")
     matched = materialize(match_pitchers(parse_detail_files(tables.archived_files), tables.roster))
-    reason = (
+    problem = (
         F.when(F.col("records").isNull(), "unreadable")
         .when(F.col("name_match") == "none", "unmatched")
         .when(F.col("name_match") == "ambiguous", "ambiguous")
     )
-    left_behind = matched.select("file_name", reason.alias("reason")).where("reason IS NOT NULL")
+    left_behind = matched.where(problem.isNotNull()).select("file_name", problem.alias("problem"))
     write_table(left_behind, f"{folder}/left_behind")
 
     order = ["pitcher", "game_date", "game_pk"]

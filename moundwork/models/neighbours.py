@@ -10,7 +10,6 @@ is, and only the best few matches leave a tile.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions.shares import share_within
-from moundwork.operators.joins import lookup_join
 from moundwork.plans.feed import Feed
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage.workspace import materialize
@@ -57,7 +55,7 @@ def nearest_mixes(
         return _ranked(_search_own_tile(vectors, [F.lit(True)], neighbours), neighbours)
 
     pivots = vectors.orderBy(F.xxhash64("pitcher"), "pitcher").limit(cells).toPandas()
-    home = F.pandas_udf(partial(_home_cells, pivots), "int")
+    home = F.pandas_udf(lambda pitchers: _home_cells(pivots, pitchers), "int")
     located = materialize(vectors.withColumn("cell", home(F.struct(*_VECTOR))))
     members = _deal(located, "column", tile)
     nearby = materialize(_search_own_tile(members, ["cell", "column"], neighbours))
@@ -66,7 +64,7 @@ def nearest_mixes(
         F.when(F.count("*") == neighbours, F.min("similarity") + slack).alias("to_beat")
     )
     unsure = members.join(to_beat, "pitcher", "left").fillna(-1.0, "to_beat").where("to_beat < 1")
-    promising = F.pandas_udf(partial(_promising_cells, pivots), "array<int>")
+    promising = F.pandas_udf(lambda pitchers: _promising_cells(pivots, pitchers), "array<int>")
     visits = materialize(
         unsure.withColumn("visited", F.explode(promising(F.struct(*_VECTOR, "to_beat"))))
         .where((F.col("visited") != F.col("cell")) | (F.col("columns") > 1))
@@ -94,8 +92,13 @@ def _deal(pitchers: DataFrame, side: str, tile: int) -> DataFrame:
     For the side 'row' this adds ``row`` and the cell's number of them, ``rows``.
     """
     sizes = pitchers.groupBy("cell").agg(F.ceil(F.count("*") / tile).alias(f"{side}s"))
-    sized = lookup_join(pitchers, sizes.limit(MAX_PIVOTS), ["cell"], spread=["pitcher"])
-    return sized.withColumn(side, F.pmod(F.hash("pitcher"), F.col(f"{side}s")))
+    place = F.pmod(F.hash("pitcher"), F.col(f"{side}s"))
+    return _with_cell_facts(pitchers, sizes).withColumn(side, place)
+
+
+def _with_cell_facts(pitchers: DataFrame, per_cell: DataFrame) -> DataFrame:
+    """Broadcast a table that has a row per cell, and so at most ``MAX_PIVOTS`` rows."""
+    return pitchers.join(F.broadcast(per_cell), "cell")
 
 
 def _search_own_tile(members: DataFrame, tile: list[Column | str], neighbours: int) -> DataFrame:
@@ -108,10 +111,9 @@ def _search_cells(visits: DataFrame, members: DataFrame, neighbours: int) -> Dat
     """Match every visitor of a cell against all its members, one tile at a time."""
 
     def across(pitchers: DataFrame, own: str, others: DataFrame, side: str) -> DataFrame:
-        extents = others.select("cell", f"{side}s").distinct().limit(MAX_PIVOTS)
+        extents = others.select("cell", f"{side}s").distinct()
         places = F.explode(F.sequence(F.lit(0), F.col(f"{side}s") - 1)).alias(side)
-        sized = lookup_join(pitchers, extents, ["cell"], spread=["pitcher"])
-        return sized.select(*_VECTOR, "cell", own, places)
+        return _with_cell_facts(pitchers, extents).select(*_VECTOR, "cell", own, places)
 
     tile = ["cell", "row", "column"]
     seekers = across(visits, "row", members, "column").groupBy(*tile)

@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from moundwork import build_session
+from moundwork.storage import files
 from tests.messy_league import messy_tables
 from tests.support import write_tables
 
@@ -39,6 +41,25 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
+    """Make the enclosed job stop after writing a version's data, just before the note for it."""
+    write_note = files.write_note
+
+    @contextmanager
+    def stopping(note: str) -> Iterator[None]:
+        def write_or_stop(spark: SparkSession, location: str, content: dict) -> None:
+            if location.endswith(note):
+                raise InterruptedError("stopped by the test")
+            write_note(spark, location, content)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(files, "write_note", write_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, about 60,000 pitches."""

@@ -56,6 +56,19 @@ def pitch(**changes: object) -> dict:
     } | changes
 
 
+def response(response_id: int, pitches: Iterable[Mapping], **changes: object) -> dict:
+    """A sound feed response that holds the pitches: by default pitcher 1's first attempt."""
+    header = list(schema.DECLARED)[1:]
+    lines = [header, *([str(row[name]) for name in header] for row in pitches)]
+    return {
+        "response_id": response_id,
+        "pitcher": 1,
+        "run_date": date(2026, 5, 11),
+        "attempt": 1,
+        "csv_text": "".join(",".join(line) + "\n" for line in lines),
+    } | changes
+
+
 def roster_of(*pitchers: int) -> list[dict]:
     return [{"pitcher": pitcher, "pitcher_name": f"Pitcher_{pitcher}"} for pitcher in pitchers]
 
@@ -103,6 +116,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Fractions may differ by rounding noise."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
+    assert expected.num_rows > 0, "these tables give the job nothing to do"
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(_sorted_rows(actual), _sorted_rows(expected))
