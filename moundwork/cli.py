@@ -9,6 +9,7 @@ from datetime import date, datetime
 from moundwork.catalog import JOBS
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.session import build_session
+from moundwork.storage.workspace import temporary_steps
 from moundwork.streaming.arrivals import Arrivals
 
 
@@ -31,11 +32,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("moundwork").setLevel(logging.INFO)
 
-    result = JOBS[arguments.job](build_session(), arguments.folder, **job_options(arguments))
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.show, truncate=False)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = JOBS[arguments.job](spark, arguments.folder, **job_options(arguments))
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
-_FIELD_CONTENT = r'[^,"]++|"[^"]*+"'
+_FIELD = r'[^,"\n]*+(?:"[^"\n]*+"[^,"\n]*+)*+'
 _INTEGER = r"\A-?[0-9]+(?:\.0+)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -19,14 +18,15 @@ def after_first(lines: Column) -> Column:
     return F.slice(lines, 2, F.array_size(lines))
 
 
-def separators(line: Column) -> Column:
-    """The commas between a line's fields, plus a double quote if one is left unclosed."""
-    return F.regexp_replace(line, _FIELD_CONTENT, "")
+def all_have_width(lines: Column, width: Column) -> Column:
+    """Whether every line has ``width`` fields and closes each double quote that it opens."""
+    pattern = F.format_string(rf"\A(?:(?:{_FIELD},){{%d}}+{_FIELD}(?:\n|\z))*+\z", width - 1)
+    return F.rlike(F.array_join(lines, "\n"), pattern)
 
 
 def raw_fields(line: Column) -> Column:
     """A line cut at the commas outside double quotes. The fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
 
 
 def unquoted(field: Column) -> Column:

@@ -35,7 +35,7 @@ def merge_pitch_corrections(
 def open_corrected_table(feed: Feed, folder: str) -> VersionedTable:
     """The corrected pitch table in ``folder``. Its first version is the feed's current pitches."""
     table = VersionedTable(feed.spark, f"{folder}/pitches", PITCH_CORRECTIONS)
-    table.seed(rules.as_uncorrected(feed.current(*DECLARED)))
+    table.append(1, rules.as_uncorrected(feed.current(*DECLARED)))
     return table
 
 
@@ -62,8 +62,7 @@ def summary_changes_after_corrections(
 
     valid = rules.valid_corrections(feed.corrections)
     games = valid.select("game_pk").distinct()
-    affected = rules.as_uncorrected(current.join(games, "game_pk", "left_semi"))
-    corrected = rules.standing_pitches(rules.apply_corrections(affected, valid))
+    corrected = rules.corrected_pitches(current.join(games, "game_pk", "left_semi"), valid)
     redone = materialize(opening_detail(corrected, feed.roster, feed.codes, season))
     new_detail = old_detail.join(games, "game_pk", "left_anti").unionByName(redone)
     return republish_changed(folder, old_detail, new_detail)

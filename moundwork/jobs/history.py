@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.operators.detail import opening_detail
 from moundwork.operators.summary import summarize
 from moundwork.season import EVERY_GAME
-from moundwork.sources.archive import match_pitchers, merge_history, parse_detail_files
+from moundwork.sources.archive import match_pitchers, merge_history, named_lines, parse_detail_files
 from moundwork.sources.tables import Tables
 from moundwork.storage.workspace import materialize, new_folder, write_table
 
@@ -43,7 +43,7 @@ def summary_from_detail_files(
     Files are never combined, even when two belong to one player.
     """
     detail_files = parse_detail_files(Tables(spark, data_dir).archived_files)
-    summaries = summarize(detail_files.select("file_name", F.inline("records")), ["file_name"])
+    summaries = summarize(named_lines(detail_files), ["file_name"])
     return write_table(summaries, f"{out_dir or new_folder(spark, 'rebuilt')}/summaries")
 
 

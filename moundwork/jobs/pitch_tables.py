@@ -64,7 +64,7 @@ def merge_refetched_seasons(
     folder = out_dir or new_folder(spark, "refetched")
     table = VersionedTable(spark, f"{folder}/pitches", REFETCHED_PITCHES)
     stored = pitches_of(feed.pitches, feed.roster, season)
-    table.seed(stored.withColumn("run_date", F.lit(None).cast("date")))
+    table.append(1, stored.withColumn("run_date", F.lit(None).cast("date")))
 
     responses = listed_only(used_responses(feed.responses), feed.roster, spread="response_id")
     replace_with_newest_fetch(table, named_pitches(responses, feed.codes, season))

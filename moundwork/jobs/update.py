@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.operators.detail import opening_detail
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.roster import listed_only
+from moundwork.plans.feed import run_details
 from moundwork.schema import DETAIL_FILE, ddl
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources.responses import best_attempts, named_pitches, used_responses
@@ -76,8 +77,7 @@ def apply_runs(
     season: Season = DEFAULT_SEASON,
 ) -> None:
     """Publish the runs in ``responses``, oldest first. One pass works out all their details."""
-    pitches = named_pitches(used_responses(responses), codes, season)
-    details = materialize(opening_detail(pitches, roster, codes, season, scope=["run_date"]))
+    details = materialize(run_details(used_responses(responses), roster, codes, season))
     earlier = published_runs(folder)
     for run_date in _run_dates(details):
         ahead = earlier.where(F.col("run_date") > run_date).select("pitcher")

@@ -68,7 +68,9 @@ def name_by_measurements(training: DataFrame, pitches: DataFrame) -> DataFrame:
         F.collect_list(_candidate(F.col("count"), overall, "within")).alias("own_clouds")
     )
     league_share = F.col("count") / F.lit(overall["count"])
-    league_clouds = league.agg(F.collect_list(_candidate(league_share, overall, "part"))).scalar()
+    league_clouds = league.agg(
+        F.sort_array(F.collect_list(_candidate(league_share, overall, "part")))
+    ).scalar()
     common_means = (
         league.orderBy(F.desc("count"), "pitch_name")
         .limit(BASELINE_NAMES)
@@ -76,14 +78,16 @@ def name_by_measurements(training: DataFrame, pitches: DataFrame) -> DataFrame:
         .scalar()
     )
 
-    likeliest = F.least(
-        _cheapest(F.col("own_clouds"), overall, "within"),
-        _cheapest(F.col("league_clouds"), overall, "part"),
+    # No league cloud costs less than its fixed part, so a good own match ends the search.
+    own_best = F.col("own_best")
+    likeliest = F.when(own_best["cost"] < F.get("league_clouds", 0)["cost"], own_best).otherwise(
+        F.least(own_best, _cheapest(F.col("league_clouds"), overall, "part"))
     )
     nearest = _cheapest(F.col("common_means"), overall, "variance")
     return (
         lookup_join(_as_right_handed(pitches), own_clouds, ["pitcher"], "left", spread=["game_pk"])
         .withColumns({"league_clouds": league_clouds, "common_means": common_means})
+        .withColumn("own_best", _cheapest(F.col("own_clouds"), overall, "within"))
         .select(
             *pitches.drop(*MEASUREMENTS).columns,
             likeliest["pitch_name"].alias("predicted_name"),
@@ -149,7 +153,8 @@ def _cheapest(candidates: Column, overall: Row, kind: str) -> Column:
     def priced(cloud: Column) -> Column:
         cost = cloud["cost"]
         for name in MEASUREMENTS:
-            cost += (F.col(name) - cloud[name]) ** 2 / _variance(overall, kind, name)
+            gap = F.col(name) - cloud[name]
+            cost += gap * gap / _variance(overall, kind, name)
         return F.struct(cost.alias("cost"), cloud["pitch_name"].alias("pitch_name"))
 
     return F.array_min(F.transform(candidates, priced))

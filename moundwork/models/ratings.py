@@ -129,13 +129,15 @@ def _solve(matchups: _Matchups, right_side: DataFrame) -> DataFrame:
             )
         )
         sums = products.get
-        error = sums.get("error") or 0.0
-        goal = error * TOLERANCE**2 if goal is None else goal
-        if error <= goal:
+        error = sums.get("error")
+        if not error:
             return state.select("player", solution.alias("value"))
 
         length = error / sums["curvature"]
-        next_error = max(error - 2 * length * sums["overlap"] + length**2 * sums["reach"], 0.0)
+        next_error = error - 2 * length * sums["overlap"] + length**2 * sums["reach"]
+        goal = goal or error * TOLERANCE**2
+        if next_error <= goal:
+            return state.select("player", (solution + length * direction).alias("value"))
         state = state.select(
             "player",
             (solution + length * direction).alias("solution"),

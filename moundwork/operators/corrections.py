@@ -43,11 +43,21 @@ def as_uncorrected(current: DataFrame) -> DataFrame:
 
 def apply_corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
     """One row per address: the latest correction, or the stored row if there is none."""
-    precedence = [F.desc_nulls_last("corrected_at"), F.desc_nulls_last("correction_id")]
-    return first_rows(stored.unionByName(valid), ADDRESS, precedence)
+    return _deciding(stored.unionByName(valid))
+
+
+def corrected_pitches(current: DataFrame, valid: DataFrame) -> DataFrame:
+    """The declared columns of uncorrected ``current`` pitches once ``valid`` is applied."""
+    untouched = current.join(valid, ADDRESS, "left_anti")
+    return standing_pitches(_deciding(valid)).select(*DECLARED).unionByName(untouched)
 
 
 def standing_pitches(corrected: DataFrame) -> DataFrame:
     """The pitches that have not been withdrawn, with the ``correction_id`` that last set each."""
     withdrawn = F.col("change_kind").eqNullSafe("delete")
     return corrected.where(~withdrawn).select(*DECLARED, "correction_id")
+
+
+def _deciding(versions: DataFrame) -> DataFrame:
+    precedence = [F.desc_nulls_last("corrected_at"), F.desc_nulls_last("correction_id")]
+    return first_rows(versions, ADDRESS, precedence)

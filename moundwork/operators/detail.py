@@ -6,31 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.buckets import STANDARD_BUCKETS, BucketRule, first_matching_label
-from moundwork.operators.joins import fits_broadcast
 from moundwork.operators.naming import resolve_names
-from moundwork.operators.roster import listed_only, with_pitcher_name
+from moundwork.operators.roster import reduce_listed
 from moundwork.operators.sequence import is_fresh_opener, opener_candidates, sequence_starts
 from moundwork.operators.starts import season_pitches
 from moundwork.schema import DETAIL
 from moundwork.season import DEFAULT_SEASON, Season
 
 
-def listed_starts(
-    pitches: DataFrame,
-    roster: DataFrame,
-    season: Season = DEFAULT_SEASON,
-    scope: Sequence[str] = (),
-) -> DataFrame:
-    """The sequenced plate appearances of the listed pitchers' starts in the season.
+def season_starts(pitches: DataFrame, season: Season, scope: Sequence[str] = ()) -> DataFrame:
+    """The sequenced plate appearances of every start in the season."""
+    return sequence_starts(opener_candidates(season_pitches(pitches, season), scope), scope)
+
 
-    A roster small enough to broadcast is applied during the scan. A larger one needs a shuffle,
-    so it waits until the pitches have been reduced.
-    """
-    taken = season_pitches(pitches, season)
-    if fits_broadcast(roster):
-        return sequence_starts(opener_candidates(listed_only(taken, roster), scope), scope)
-    starts = sequence_starts(opener_candidates(taken, scope), scope)
-    return with_pitcher_name(starts, roster).drop("pitcher_name")
+def listed_starts(pitches: DataFrame, roster: DataFrame, season: Season) -> DataFrame:
+    """``season_starts`` for the listed pitchers."""
+    return reduce_listed(pitches, roster, lambda own: season_starts(own, season))
 
 
 def with_bucket(sequenced: DataFrame, rules: Sequence[BucketRule] = STANDARD_BUCKETS) -> DataFrame:
@@ -43,16 +34,6 @@ def bucketed(sequenced: DataFrame, rules: Sequence[BucketRule] = STANDARD_BUCKET
     return with_bucket(sequenced, rules).where(F.col("bucket").isNotNull())
 
 
-def detail_of(
-    sequenced: DataFrame,
-    codes: DataFrame,
-    scope: Sequence[str] = (),
-    rules: Sequence[BucketRule] = STANDARD_BUCKETS,
-) -> DataFrame:
-    """Turn sequenced starts into detail rows with their names resolved."""
-    return resolve_names(bucketed(sequenced, rules), codes).select(*scope, *DETAIL)
-
-
 def opening_detail(
     pitches: DataFrame,
     roster: DataFrame,
@@ -62,4 +43,9 @@ def opening_detail(
     rules: Sequence[BucketRule] = STANDARD_BUCKETS,
 ) -> DataFrame:
     """From pitch rows to the detail of every listed pitcher, separately for each ``scope``."""
-    return detail_of(listed_starts(pitches, roster, season, scope), codes, scope, rules)
+
+    def detail_of(own: DataFrame) -> DataFrame:
+        labelled = bucketed(season_starts(own, season, scope), rules)
+        return resolve_names(labelled, codes).select(*scope, *DETAIL)
+
+    return reduce_listed(pitches, roster, detail_of)

@@ -5,14 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
+from moundwork.operators.sizing import fits_broadcast
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+SALTS = 16
 
 
 def lookup_join(

@@ -1,9 +1,12 @@
 """Applying the roster, which has one row per pitcher and grows with the league."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.operators.joins import lookup_join
+from moundwork.operators.sizing import fits_broadcast
 
 
 def listed_only(rows: DataFrame, roster: DataFrame, spread: str = "game_pk") -> DataFrame:
@@ -12,6 +15,21 @@ def listed_only(rows: DataFrame, roster: DataFrame, spread: str = "game_pk") ->
     return listed.select(*rows.columns)
 
 
+def reduce_listed(
+    pitches: DataFrame, roster: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a step that shrinks each pitcher's rows by itself, for the listed pitchers only.
+
+    A roster small enough to broadcast is applied during the scan. A larger one needs a shuffle,
+    so it waits until the rows have been reduced.
+    """
+    if fits_broadcast(roster):
+        return reduce(listed_only(pitches, roster))
+    # An inner join stays where it is put; Spark would move a semi join down to the scan.
+    reduced = reduce(pitches)
+    return with_pitcher_name(reduced, roster).select(*reduced.columns)
+
+
 def with_pitcher_name(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows of listed pitchers, led by ``pitcher`` and ``pitcher_name``.
 

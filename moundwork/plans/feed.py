@@ -1,7 +1,5 @@
 """The derived tables that most reports start from."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from moundwork.operators.appearances import plate_appearances
@@ -10,6 +8,7 @@ from moundwork.operators.summary import count_openers
 from moundwork.operators.versions import current_pitches, fresh_openers
 from moundwork.schema import APPEARANCE
 from moundwork.season import DEFAULT_SEASON, Season
+from moundwork.sources.responses import named_pitches
 from moundwork.sources.tables import Tables
 
 
@@ -41,6 +40,12 @@ class Feed(Tables):
         return plate_appearances(self.pitches, facts)
 
 
+def run_details(used: DataFrame, roster: DataFrame, codes: DataFrame, season: Season) -> DataFrame:
+    """The detail that each of the ``used`` responses yields, with its ``run_date``."""
+    pitches = named_pitches(used, codes, season)
+    return opening_detail(pitches, roster, codes, season, scope=["run_date"])
+
+
 def join_on_appearance(left: DataFrame, right: DataFrame) -> DataFrame:
     """Left-join two tables with a row per plate appearance.
 

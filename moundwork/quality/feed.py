@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moundwork.functions.names import stripped
 from moundwork.functions.nulls import all_present
 from moundwork.functions.outcomes import ADDS_BALL, ADDS_STRIKE, fresh_count, legal_count
-from moundwork.operators.naming import resolved_name, with_full_name
 from moundwork.operators.ranking import sum_before
 from moundwork.plans.feed import Feed
 from moundwork.schema import ADDRESS, DECLARED
@@ -14,33 +12,6 @@ from moundwork.schema import ADDRESS, DECLARED
 MIN_OUTAGE_PITCHES = 5
 
 
-def resolve_pitch_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each code and name in the feed resolves, and where the lookup falls short."""
-    feed = Feed(spark, data_dir)
-    return explain_names(feed.pitches, feed.codes)
-
-
-def explain_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
-    """Per pair of code and name, the resolved name and its ``source``."""
-    pairs = pitches.groupBy("pitch_type", "pitch_name").agg(F.count("*").alias("pitch_rows"))
-    code_known = F.col("full_name").isNotNull()
-    source = (
-        F.when(stripped("pitch_name").isNotNull(), "name")
-        .when(code_known, "lookup")
-        .when(F.col("pitch_type").isNotNull(), "code")
-        .otherwise("none")
-    )
-    return with_full_name(pairs, codes, spread="pitch_name").select(
-        "pitch_type",
-        "pitch_name",
-        resolved_name().alias("resolved_name"),
-        source.alias("source"),
-        code_known.alias("code_known"),
-        (code_known & (F.col("full_name") != resolved_name())).alias("differs_from_lookup"),
-        "pitch_rows",
-    )
-
-
 def pitch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report pitches stored more than once, telling harmless repeats from conflicting versions."""
     return repeated_pitches(Feed(spark, data_dir).pitches)

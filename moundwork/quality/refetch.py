@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moundwork.plans.feed import run_details
 from moundwork.schema import ADDRESS
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources.responses import FETCH, parse_pitches, used_responses
@@ -63,3 +64,38 @@ def compare_fetches(fetched: DataFrame) -> DataFrame:
         )
         .where(F.col("change").isNotNull())
     )
+
+
+def output_freshness(
+    spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
+) -> DataFrame:
+    """Find the listed pitchers whose files are out of date because recent runs skipped them.
+
+    A skipped pitcher keeps their earlier files, and nothing in those shows their age. ``status``
+    is 'current', 'stale' or 'never_published'.
+    """
+    tables = Tables(spark, data_dir)
+    details = run_details(used_responses(tables.responses), tables.roster, tables.codes, season)
+    return runs_behind(tables.roster, details, tables.responses.select("run_date"))
+
+
+def runs_behind(roster: DataFrame, details: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per pitcher, their latest run with a detail, its last game, and the ``runs`` made since."""
+    latest = F.max(F.struct("run_date", "game_date"))
+    published = details.groupBy("pitcher").agg(
+        latest["run_date"].alias("published_run"), latest["game_date"].alias("last_game")
+    )
+    later_runs = F.size(F.filter("run_dates", lambda run: run > F.col("published_run")))
+    ever_published = F.col("published_run").isNotNull()
+    status = (
+        F.when(~ever_published, "never_published")
+        .when(F.col("runs_behind") > 0, "stale")
+        .otherwise("current")
+    )
+    return (
+        roster.join(published, "pitcher", "left")
+        .withColumn("run_dates", runs.agg(F.collect_set("run_date")).scalar())
+        .withColumn("runs_behind", F.when(ever_published, later_runs))
+        .withColumn("status", status)
+        .drop("run_dates")
+    )

@@ -10,7 +10,8 @@ from moundwork.functions.outcomes import is_strike, is_swing, reached_base
 from moundwork.functions.shares import commonest_first
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.ranking import first_rows
-from moundwork.operators.roster import with_pitcher_name
+from moundwork.operators.roster import reduce_listed
+from moundwork.operators.versions import fresh_openers
 from moundwork.plans.feed import Feed, join_on_appearance
 from moundwork.storage.workspace import materialize
 
@@ -66,8 +67,10 @@ def batter_profiles(openers: DataFrame) -> DataFrame:
 def matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each listed pitcher has opened against each batter they have met."""
     feed = Feed(spark, data_dir)
-    listed = with_pitcher_name(feed.openers("batter"), feed.roster).drop("pitcher_name")
-    return matchups(materialize(listed))
+    openers = reduce_listed(
+        feed.pitches, feed.roster, lambda own: fresh_openers(own, feed.codes, ["batter"])
+    )
+    return matchups(materialize(openers))
 
 
 def matchups(openers: DataFrame) -> DataFrame:

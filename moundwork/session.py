@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -12,8 +13,11 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A published folder has a directory per pitcher: list many of them in each task.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Pitch rows compress so well that even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs share most of their steps, so generated code can be reused from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,3 +29,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Hold a numeric tuning setting to ``limit`` for the enclosed calls, then put it back."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(before), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -7,6 +7,7 @@ from moundwork.functions import csv_text
 from moundwork.functions.names import folded
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.ranking import leading_ties
+from moundwork.operators.sizing import spread_if_small
 from moundwork.schema import DETAIL_FILE, OUTING
 
 # What follows the player's name in the name of a detail file.
@@ -37,13 +38,21 @@ def parse_detail_files(archived_files: DataFrame) -> DataFrame:
         "records", lambda record: record["game_date"].isNotNull()
     )
     return (
-        archived_files.where(F.col("file_name").endswith(DETAIL_SUFFIX))
+        spread_if_small(archived_files, "file_name")
+        .where(F.col("file_name").endswith(DETAIL_SUFFIX))
         .withColumn("_lines", csv_text.nonempty_lines("csv_text"))
         .withColumn("records", F.transform(csv_text.after_first(lines), _record))
         .select("file_name", "modified_at", F.when(readable, F.col("records")).alias("records"))
     )
 
 
+def named_lines(detail_files: DataFrame) -> DataFrame:
+    """The readable files' lines that have a pitch name, repeats included."""
+    # A plain inline makes Spark test for empty files first, parsing each of them three times.
+    lines = detail_files.select("file_name", F.inline_outer("records"))
+    return lines.where(F.col("pitch_name").isNotNull())
+
+
 def match_pitchers(detail_files: DataFrame, roster: DataFrame) -> DataFrame:
     """Add whose file each is: ``pitcher`` and ``name_match``.
 

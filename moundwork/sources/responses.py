@@ -4,8 +4,6 @@ A response is judged as a whole while it is still one row, so a broken one contr
 and cannot disturb another. Only the response that a run uses is split into pitches.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from moundwork.functions import csv_text
 from moundwork.functions.nulls import all_present
 from moundwork.operators.naming import decoded_name, with_full_name
 from moundwork.operators.ranking import first_rows
+from moundwork.operators.sizing import spread_if_small
 from moundwork.schema import DECLARED, FEED_RESPONSES, PLACEMENT
 from moundwork.season import DEFAULT_SEASON, Season
 
@@ -27,16 +26,15 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``status`` ('empty', 'unparseable' or 'ok'), ``data_rows`` and ``has_pitch_name``."""
-    lines, header, shapes = F.col("_lines"), F.col("_header"), F.col("_shapes")
-    sound = (
-        (F.size(shapes) == 1)
-        & ~F.get(shapes, 0).contains('"')
-        & (F.size(F.array_except(F.lit(_REQUIRED_FIELDS), header)) == 0)
+    lines, header = F.col("_lines"), F.col("_header")
+    complete_header = F.size(F.array_except(F.lit(_REQUIRED_FIELDS), header)) == 0
+    status = (
+        F.when(F.get(lines, 0).isNull(), "empty")
+        .when(complete_header & csv_text.all_have_width(lines, F.size(header)), "ok")
+        .otherwise("unparseable")
     )
-    status = F.when(F.get(lines, 0).isNull(), "empty").when(sound, "ok").otherwise("unparseable")
     return (
-        _with_lines(responses)
-        .withColumn("_shapes", F.array_distinct(F.transform(lines, csv_text.separators)))
+        _with_lines(spread_if_small(responses, *FETCH))
         .withColumn("status", status)
         .select(
             *responses.columns,
@@ -76,22 +74,23 @@ def parse_pitches(sound: DataFrame, season: Season = DEFAULT_SEASON) -> DataFram
     Fields are found by header name. Gives ``run_date``, the declared columns and
     ``has_pitch_name``. Unreadable values become null, and rows that cannot be placed are left out.
     """
-    places = F.struct(*(F.array_position("_header", name).alias(name) for name in _FIELDS))
-    records = (
-        _with_lines(sound)
-        .select(*FETCH, places.alias("_places"), "_lines")
-        .select(*FETCH, "_places", F.explode(csv_text.after_first(F.col("_lines"))).alias("_line"))
-        .withColumn("_fields", csv_text.raw_fields(F.col("_line")))
+    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in _FIELDS))
+    # Lines are cut up before they become rows. Afterwards, Spark would repeat that work in every
+    # filter on a parsed value.
+    records = F.transform(
+        F.transform(csv_text.after_first(F.col("_lines")), csv_text.raw_fields),
+        lambda fields: F.transform("_places", lambda at: csv_text.unquoted(F.get(fields, at))),
     )
-    place = F.col("_places")
+    values = [
+        csv_text.typed(F.col("_record")[index], DECLARED[name]).alias(name)
+        for index, name in enumerate(_FIELDS)
+    ]
     return (
-        records.withColumns(
-            {name: F.get("_fields", place[name].cast("int") - 1) for name in _FIELDS}
-        )
-        .withColumns({name: csv_text.unquoted(F.col(name)) for name in _FIELDS})
-        .withColumns({name: csv_text.typed(F.col(name), DECLARED[name]) for name in _FIELDS})
-        .withColumn("has_pitch_name", place["pitch_name"] > 0)
-        .select(_evaluated_once(["run_date", *DECLARED, "has_pitch_name"]))
+        _with_lines(sound)
+        .withColumn("has_pitch_name", F.array_position("_header", "pitch_name") > 0)
+        .withColumn("_places", places)
+        .select(*FETCH, "has_pitch_name", F.explode(records).alias("_record"))
+        .select(*FETCH, *values, "has_pitch_name")
         .where(all_present(PLACEMENT) & season.covers_date())
     )
 
@@ -111,14 +110,5 @@ def _with_lines(responses: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     header = F.transform(csv_text.raw_fields(F.get("_lines", 0)), csv_text.unquoted)
-    return responses.withColumn("_lines", csv_text.nonempty_lines(unmarked)).withColumn(
-        "_header", header
-    )
-
-
-def _evaluated_once(columns: Sequence[str]) -> Column:
-    """Select the columns through a one-row generator, which later filters cannot move below.
-
-    Otherwise Spark would copy the whole parsing expression into each filter on a parsed value.
-    """
-    return F.inline(F.array(F.struct(*columns)))
+    with_lines = responses.withColumn("_lines", csv_text.nonempty_lines(unmarked))
+    return with_lines.withColumn("_header", header)

@@ -1,14 +1,15 @@
-"""Small file operations on whichever file system a path belongs to. Nothing here deletes."""
+"""Small file operations on whichever file system a path belongs to."""
 
 import json
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path, which may hold wildcards."""
-    system, path = _locate(spark, pattern)
+    system, path = locate(spark, pattern)
     return bool(system.globStatus(path))
 
 
@@ -28,7 +29,7 @@ def highest_number(spark: SparkSession, folder: str) -> int:
 
 def read_note(spark: SparkSession, location: str) -> dict:
     """Read a small JSON document."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     stream = system.open(path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -38,7 +39,7 @@ def read_note(spark: SparkSession, location: str) -> dict:
 
 def write_note(spark: SparkSession, location: str, note: dict) -> None:
     """Write a small JSON document once. It appears whole or not at all."""
-    system, path = _locate(spark, location)
+    system, path = locate(spark, location)
     draft = path.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -49,6 +50,7 @@ def write_note(spark: SparkSession, location: str, note: dict) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
-def _locate(spark: SparkSession, location: str):
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

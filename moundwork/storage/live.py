@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.operators.detail import opening_detail
+from moundwork.operators.roster import reduce_listed
 from moundwork.operators.sequence import opener_candidates
 from moundwork.operators.starts import season_pitches
 from moundwork.operators.summary import SUMMARY_KEY, with_pct
-from moundwork.schema import DECLARED, DETAIL, OUTING, SUMMARY
+from moundwork.schema import DETAIL, OUTING, SUMMARY
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage.versioned import VersionedTable
 from moundwork.storage.workspace import materialize
@@ -47,8 +48,8 @@ def adjust_counts(
 class LiveSeason:
     """The tables ``candidates``, ``detail`` and ``summary`` under ``folder``.
 
-    ``candidates`` has one row per plate appearance. That is all that has to be remembered to work
-    an outing out again when one of its pitches arrives late.
+    ``candidates`` gains one row per plate appearance from each delivery. That is all that has to
+    be remembered to work an outing out again when one of its pitches arrives late.
     """
 
     def __init__(
@@ -64,26 +65,31 @@ class LiveSeason:
         self.roster = roster
         self.codes = codes
         self.season = season
-        self.detail = VersionedTable(spark, f"{folder}/detail", DETAIL)
+        self.detail = VersionedTable(spark, f"{folder}/detail", DETAIL, clustered_by="game_date")
         self.summary = VersionedTable(spark, f"{folder}/summary", SUMMARY)
 
     def add_pitches(self, version: int, pitches: DataFrame) -> None:
         """Take in newly fetched pitches and replace the detail of the outings they belong to."""
-        layout = {name: sql_type for name, sql_type in DECLARED.items() if name in pitches.columns}
-        candidates = VersionedTable(self.spark, f"{self.folder}/candidates", layout)
-        arrived = season_pitches(pitches, self.season).select(*layout)
-        outings = materialize(arrived.select(*OUTING).distinct())
-        candidates.revise(
-            version,
-            outings,
-            lambda stored: opener_candidates(stored.unionByName(arrived), ["game_type"]),
+        reduced = reduce_listed(
+            season_pitches(pitches, self.season),
+            self.roster,
+            lambda own: opener_candidates(own, scope=["game_type"]),
         )
-        self.redo_detail(version, outings, candidates.written_by(version))
+        candidates = VersionedTable(
+            self.spark, f"{self.folder}/candidates", dict(reduced.dtypes), clustered_by="game_date"
+        )
+        candidates.append(version, reduced)
+        arrived = candidates.written_by(version)
+        outings = arrived.select(*OUTING).distinct()
+        earlier = candidates.matching(version - 1, outings)
+        self.redo_detail(version, outings, arrived.unionByName(earlier))
 
     def redo_detail(self, version: int, keys: DataFrame, pitches: DataFrame) -> None:
-        """Replace the detail of the games or outings in ``keys``; ``pitches`` holds them whole."""
-        affected = pitches.join(keys, keys.columns, "left_semi")
-        detail = opening_detail(affected, self.roster, self.codes, self.season)
+        """Replace the detail of the games or outings in ``keys``.
+
+        ``pitches`` holds just those, whole and already rid of copies, so one shuffle will do.
+        """
+        detail = opening_detail(pitches.repartition(*OUTING), self.roster, self.codes, self.season)
         self.detail.revise(version, keys, lambda _: detail)
 
     def update_summary(self, version: int) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from moundwork.operators.ranking import sum_before
 from moundwork.operators.summary import summarize
 from moundwork.schema import DETAIL_FILE, SUMMARY_FILE, Layout, ddl
+from moundwork.session import at_most
 from moundwork.storage import files
 from moundwork.storage.workspace import no_rows
 
@@ -28,6 +29,8 @@ _CSV_DIALECT = {
     "lineSep": "\n",
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class FileKind:
@@ -65,27 +68,26 @@ class PublishedFolder:
         The header travels as a record so that a pitcher without rows still gets a file. One file
         means one writing task per pitcher; it streams through a sort that can spill.
         """
-        headers = (
-            pitchers.select("pitcher")
-            .distinct()
-            .withColumns({"_record": F.lit(",".join(kind.layout)), "_is_data": F.lit(False)})
-        )
-        records = rows.withColumns(
-            {"_record": F.to_csv(F.struct(*kind.layout), _CSV_DIALECT), "_is_data": F.lit(True)}
-        )
+        header = F.lit(list(kind.layout))
+        fields = F.array(*(F.col(name).cast("string") for name in kind.layout))
+        headers = pitchers.select("pitcher").distinct().withColumn("_fields", header)
+        records = rows.withColumns({"_fields": fields, "_is_data": F.lit(True)})
         # The cost lies in the number of files, so small partitions must not be merged by size.
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = self.spark.sparkContext.defaultParallelism
         (
             records.unionByName(headers, allowMissingColumns=True)
             .repartition(tasks, "pitcher")
-            .sortWithinPartitions("pitcher", "_is_data", *kind.order())
-            .select("pitcher", "_record")
+            .sortWithinPartitions("pitcher", F.asc_nulls_first("_is_data"), *kind.order())
+            .select("pitcher", *(F.col("_fields")[index] for index in range(len(kind.layout))))
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0, **_CSV_DIALECT)
             .partitionBy("pitcher")
-            .text(f"{self.root}/{kind.name}", compression="none", lineSep="\n")
+            .csv(f"{self.root}/{kind.name}", compression="none")
         )
 
+    def has_files(self, kind: FileKind) -> bool:
+        return files.exists(self.spark, f"{self.root}/{kind.name}/pitcher=*")
+
     def read(self, kind: FileKind) -> DataFrame:
         """The typed rows of all files of a kind, with ``pitcher``. An empty name reads as null."""
         reader = self.spark.read.format("csv").options(header=True, multiLine=True, **_CSV_DIALECT)
@@ -144,7 +146,6 @@ class PublishedFolder:
         layout = {"pitcher": "bigint", **layout}
         if not self.has_files(kind):
             return no_rows(self.spark, layout)
-        return reader.schema(ddl(layout)).load(f"{self.root}/{kind.name}").select(*layout)
-
-    def has_files(self, kind: FileKind) -> bool:
-        return files.exists(self.spark, f"{self.root}/{kind.name}/pitcher=*")
+        # Spark would otherwise start a task to list each pitcher's directory of one file.
+        with at_most(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.schema(ddl(layout)).load(f"{self.root}/{kind.name}").select(*layout)

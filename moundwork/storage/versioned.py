@@ -6,6 +6,7 @@ exists, readers and a restarted job see the previous version.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,30 +17,40 @@ from moundwork.storage import files
 from moundwork.storage.workspace import no_rows, write_table
 
 
+@dataclass(frozen=True)
 class VersionedTable:
-    """Versions count from 1 without gaps; version 0 is empty. One job writes at a time."""
+    """Versions count from 1 without gaps; version 0 is empty. One job writes at a time.
 
-    def __init__(self, spark: SparkSession, folder: str, layout: Layout) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.layout = layout
+    Writing a version that exists does nothing, which makes a repeated step harmless. New rows
+    with the same ``clustered_by`` value are written together, so that an update of recent games
+    leaves the files of older ones alone.
+    """
+
+    spark: SparkSession
+    folder: str
+    layout: Layout
+    clustered_by: str | None = None
 
     def latest_version(self) -> int:
         return files.highest_number(self.spark, f"{self.folder}/versions")
 
     def has(self, version: int) -> bool:
-        return version == 0 or files.exists(self.spark, self._note(version))
+        return files.exists(self.spark, self._note(version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
         return self._scan(self._files(self.latest_version() if version is None else version))
 
+    def matching(self, version: int, keys: DataFrame) -> DataFrame:
+        """The rows of a version that match ``keys``, read only from the files that can hold any."""
+        return self._scan(self._files_with(version, keys)).join(keys, keys.columns, "left_semi")
+
     def written_by(self, version: int) -> DataFrame:
-        """The files that a version added: all rows of its keys, and their untouched neighbours."""
+        """The rows of the files that a version added."""
         return self._scan(self._files(version) - self._files(version - 1))
 
     def retired_by(self, version: int) -> DataFrame:
-        """The files that a version replaced: what ``written_by`` held before."""
+        """The rows of the files that a version replaced."""
         return self._scan(self._files(version - 1) - self._files(version))
 
     def count_changes(self, version: int, keys: Sequence[str]) -> DataFrame:
@@ -53,46 +64,50 @@ class VersionedTable:
             .where(F.col("count") != 0)
         )
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 1, unless the table has been written before."""
-        if not self.has(1):
-            self._commit(1, rows, untouched=set())
+    def append(self, version: int, rows: DataFrame) -> None:
+        """Write a version that has ``rows`` in addition to those of the one before."""
+        if not self.has(version):
+            self._commit(version, self._clustered(rows), untouched=self._files(version - 1))
 
     def revise(
         self, version: int, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the stored rows that match ``keys`` with ``rebuild(those rows)``.
+        """Write a version in which ``rebuild(rows)`` replaces the rows that match ``keys``.
 
-        Only the files that hold a value of the first key column are rewritten, and finding them
-        reads that column alone. ``keys`` is read several times, so it should be cheap to compute.
-        A version that exists is left as it is, which makes a repeated step harmless.
+        Every file that holds a value of the first key column is rewritten, and no other.
         """
         if self.has(version):
             return
-        keys = keys.distinct()
-        stored = self._files(version - 1)
-        affected = self._files_holding(stored, keys.select(keys.columns[0])) if stored else set()
-        rows = self._scan(affected)
-        kept = rows.join(keys, keys.columns, "left_anti")
-        rebuilt = rebuild(rows.join(keys, keys.columns, "left_semi"))
-        self._commit(version, kept.unionByName(rebuilt.select(*self.layout)), stored - affected)
+        affected = self._files_with(version - 1, keys)
+        stored = self._scan(affected)
+        kept = stored.join(keys, keys.columns, "left_anti")
+        rebuilt = self._clustered(rebuild(stored.join(keys, keys.columns, "left_semi")))
+        self._commit(version, rebuilt.unionByName(kept), self._files(version - 1) - affected)
 
     def superseded_files(self) -> list[str]:
         """The data files that the latest version does not use, for a retention job to expire."""
-        if not files.exists(self.spark, f"{self.folder}/data/*"):
+        if not files.exists(self.spark, self._path("*")):
             return []
         on_disk = _names(self._scan(["*"]))
         return [self._path(name) for name in sorted(on_disk - self._files(self.latest_version()))]
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.layout)
+        return rows.hint("rebalance", self.clustered_by) if self.clustered_by else rows
+
     def _commit(self, version: int, rows: DataFrame, untouched: set[str]) -> None:
-        written = write_table(rows.select(*self.layout), self._path(f"{version}-{uuid4().hex}"))
+        written = write_table(rows, self._path(f"{version}-{uuid4().hex}"))
         note = {"files": sorted(untouched | _names(written))}
         files.write_note(self.spark, self._note(version), note)
 
-    def _files_holding(self, names: Collection[str], values: DataFrame) -> set[str]:
+    def _files_with(self, version: int, keys: DataFrame) -> set[str]:
+        """The files that hold a value of the first key column, found by reading just that."""
+        if not version:
+            return set()
+        column = keys.columns[0]
         file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        contents = self._scan(names).select(*values.columns, file_name).distinct()
-        holding = contents.join(values, values.columns, "left_semi").select("file").distinct()
+        contents = self.read(version).select(column, file_name).distinct()
+        holding = contents.join(keys.select(column), column, "left_semi").select("file").distinct()
         return {row.file for row in holding.collect()}
 
     def _files(self, version: int) -> set[str]:

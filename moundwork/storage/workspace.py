@@ -2,15 +2,22 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.schema import Layout
+from moundwork.storage import files
 
 _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 
+# The folders that materialize has made inside the innermost temporary_steps block.
+_own_steps: ContextVar[list[str]] = ContextVar("own_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -43,7 +50,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is a Parquet table, so each consumer reads only its columns and joins are planned
     from its true size.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    stored = write_table(rows, folder)
+    _own_steps.get([]).append(folder)
+    return stored
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that ``materialize`` created inside the block, and only those.
+
+    A job's result may still read them, so use or save it before the block ends.
+    """
+    created: list[str] = []
+    token = _own_steps.set(created)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for folder in created:
+            system, path = files.locate(spark, folder)
+            system.delete(path, True)
 
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -9,9 +9,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from moundwork.schema import Layout, ddl
 from moundwork.sources.tables import Tables
+from moundwork.storage.workspace import temporary_steps
+
+BatchStep = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -38,28 +42,36 @@ class Arrivals:
             .parquet(location)
         )
 
-    def process(
-        self,
-        stream: DataFrame,
-        folder: str,
-        apply_batch: Callable[[DataFrame, int], None],
-    ) -> None:
-        """Call ``apply_batch(rows, number)`` for every micro-batch, numbered from 1.
+    def start(self, stream: DataFrame, folder: str, apply_batch: BatchStep) -> StreamingQuery:
+        """Begin calling ``apply_batch(rows, number)`` for every micro-batch, numbered from 1.
 
         Progress is kept in ``<folder>/checkpoint``, beside the tables that it describes.
         """
+
+        def handle(rows: DataFrame, batch_id: int) -> None:
+            with temporary_steps(rows.sparkSession):
+                apply_batch(rows, batch_id + 1)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
+            .foreachBatch(handle)
             .option("checkpointLocation", f"{folder}/checkpoint")
             .trigger(**trigger)
             .start()
         )
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+
+    def process(self, stream: DataFrame, folder: str, apply_batch: BatchStep) -> None:
+        """``start`` the stream and wait for it to end."""
+        wait_for(self.start(stream, folder, apply_batch))
+
+
+def wait_for(query: StreamingQuery) -> None:
+    """Block until the query ends. If the wait is interrupted, the query is stopped."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
 WHAT_HAS_LANDED = Arrivals()

@@ -33,8 +33,8 @@ def stream_corrected_summary(
     folder = out_dir or new_folder(spark, "corrected")
     live = LiveSeason(spark, folder, feed.roster, feed.codes, season)
     pitches = open_corrected_table(feed, folder)
-    live.detail.seed(opening_detail(pitches.read(1), feed.roster, feed.codes, season))
-    live.summary.seed(summarize(live.detail.read(1)))
+    live.detail.append(1, opening_detail(pitches.read(1), feed.roster, feed.codes, season))
+    live.summary.append(1, summarize(live.detail.read(1)))
 
     def correct(batch: DataFrame, number: int) -> None:
         version = number + 1
@@ -42,8 +42,9 @@ def stream_corrected_summary(
         valid = materialize(valid_corrections(batch))
         merge_corrections(pitches, version, valid)
         # The merge rewrites every file with a corrected game, so the new files hold those whole.
-        corrected = standing_pitches(pitches.written_by(version))
-        live.redo_detail(version, valid.select("game_pk").distinct(), corrected)
+        games = valid.select("game_pk").distinct()
+        corrected = pitches.written_by(version).join(games, "game_pk", "left_semi")
+        live.redo_detail(version, games, standing_pitches(corrected))
         live.update_summary(version)
 
     arrivals.process(arrivals.read(feed, "pitch_corrections", PITCH_CORRECTIONS), folder, correct)

@@ -9,15 +9,19 @@ from moundwork.functions.shares import share_within
 from moundwork.operators.naming import resolve_names, with_full_name
 from moundwork.schema import DECLARED, FETCHED_PITCHES, PLACEMENT
 from moundwork.season import EVERY_REGULAR_SEASON
+from moundwork.session import at_most
 from moundwork.sources.tables import Tables
 from moundwork.storage.live import adjust_counts
 from moundwork.storage.versioned import VersionedTable
 from moundwork.storage.workspace import materialize, new_folder
-from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
+from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals, wait_for
 
 LATE_AFTER_DAYS = 2
 WINDOW_WEEKS = 4
 
+# Every state partition writes a file in every batch, and a row per day does not need many.
+HEALTH_STATE_PARTITIONS = 4
+
 FRESH_PITCHES = {
     "game_pk": "bigint",
     "at_bat_number": "int",
@@ -46,7 +50,9 @@ def stream_feed_health(
         days = materialize(batch)
         health.revise(version, days.select("fetch_date"), lambda _: days)
 
-    arrivals.process(daily, folder, store)
+    with at_most(spark, "spark.sql.shuffle.partitions", HEALTH_STATE_PARTITIONS):
+        query = arrivals.start(daily, folder, store)
+    wait_for(query)
     return health.read()
 
 
@@ -82,13 +88,14 @@ def stream_rolling_fresh_mix(
     """
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "rolling")
-    seen = VersionedTable(spark, f"{folder}/seen", FRESH_PITCHES)
+    seen = VersionedTable(spark, f"{folder}/seen", FRESH_PITCHES, clustered_by="game_date")
     mix = VersionedTable(spark, f"{folder}/mix", ROLLING_MIX)
 
     def count_new(batch: DataFrame, version: int) -> None:
-        games = materialize(batch.select("game_pk").distinct())
-        seen.revise(version, games, lambda stored: stored.unionByName(batch).distinct())
-        added = _spread_over_windows(seen.count_changes(version, ["game_date", "pitch_name"]))
+        arrived = materialize(batch.distinct())
+        known = seen.matching(version - 1, arrived.select("game_pk").distinct())
+        seen.append(version, arrived.join(known, list(FRESH_PITCHES), "left_anti"))
+        added = _count_into_windows(seen.written_by(version))
         adjust_counts(mix, version, added, ["window_start"], _with_window_share)
 
     stream = fresh_pitches(arrivals.read(tables, "pitches", DECLARED), tables.codes)
@@ -104,10 +111,11 @@ def fresh_pitches(pitches: DataFrame, codes: DataFrame) -> DataFrame:
     return resolve_names(taken, codes).where(F.col("pitch_name").isNotNull()).select(*FRESH_PITCHES)
 
 
-def _spread_over_windows(daily: DataFrame) -> DataFrame:
-    monday = F.trunc("game_date", "week")
-    starts = F.array(*(F.date_sub(monday, 7 * weeks) for weeks in range(WINDOW_WEEKS)))
-    return daily.select(F.explode(starts).alias("window_start"), "pitch_name", "count")
+def _count_into_windows(pitches: DataFrame) -> DataFrame:
+    monday = F.trunc("game_date", "week").alias("monday")
+    starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(WINDOW_WEEKS)))
+    weekly = pitches.groupBy(monday, "pitch_name").count()
+    return weekly.select(F.explode(starts).alias("window_start"), "pitch_name", "count")
 
 
 def _with_window_share(counts: DataFrame) -> DataFrame:

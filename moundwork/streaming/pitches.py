@@ -27,7 +27,7 @@ def stream_pitch_ingest(
     of their identity go to ``<out_dir>/quarantine``.
     """
     folder = out_dir or new_folder(spark, "ingest")
-    table = VersionedTable(spark, f"{folder}/pitches", FETCHED_PITCHES)
+    table = VersionedTable(spark, f"{folder}/pitches", FETCHED_PITCHES, clustered_by="game_date")
 
     def upsert(batch: DataFrame, version: int) -> None:
         rejected = batch.where(~all_present(IDENTITY))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.operators.detail import opening_detail
 from moundwork.operators.ranking import first_rows
 from moundwork.operators.roster import listed_only
+from moundwork.plans.feed import run_details
 from moundwork.schema import DETAIL, FEED_RESPONSES, SUMMARY_FILE, ddl
 from moundwork.season import DEFAULT_SEASON, Season
-from moundwork.sources.responses import ATTEMPT_ORDER, FETCH, named_pitches, used_responses
+from moundwork.sources.responses import ATTEMPT_ORDER, FETCH, used_responses
 from moundwork.sources.tables import Tables
 from moundwork.storage.published import SUMMARY_CSV, PublishedFolder
 from moundwork.storage.versioned import VersionedTable
@@ -66,9 +66,8 @@ def stream_refresh_outputs(
 def _fetch_details(responses: DataFrame, tables: Tables, season: Season) -> DataFrame:
     """The listed pitchers' used responses as ``FETCHES`` rows. One response bounds each array."""
     used = materialize(listed_only(used_responses(responses), tables.roster, spread="response_id"))
-    pitches = named_pitches(used, tables.codes, season)
     details = (
-        opening_detail(pitches, tables.roster, tables.codes, season, scope=["run_date"])
+        run_details(used, tables.roster, tables.codes, season)
         .groupBy(*FETCH)
         .agg(F.collect_list(F.struct(*_DETAIL_ROW)).alias("detail"))
     )

@@ -177,7 +177,8 @@ def shares_are_shrunk_by_the_best_strength(result: pd.DataFrame, summary: pd.Dat
         )
         counts = grid.to_numpy()
         (strength,) = set(rows.strength)
-        rivals = np.clip([*np.geomspace(0.1, 1000, 60), strength * 0.999, strength * 1.001], 0.1, 1e3)
+        nearby = np.clip([strength * 0.999, strength * 1.001], 0.1, 1000)
+        rivals = [*np.geomspace(0.1, 1000, 60), *nearby]
         assert 0.1 <= strength <= 1000
         assert likelihood(counts, strength) >= max(likelihood(counts, s) for s in rivals) - 1e-9
 

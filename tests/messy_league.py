@@ -26,6 +26,9 @@ RUNS = [date(2026, 4, 13), date(2026, 6, 15), date(2026, 9, 20)]
 
 ARSENAL = [("FF", "4-Seam Fastball"), ("SI", "Sinker"), ("FS", "Split-Finger"), ("ST", "Sweeper")]
 BUCKETS = ["Batter_1", "Batter_2", "Inning_2_leadoff", "Inning_3_leadoff", "Leadoff_2nd_PA"]
+UNREADABLE_VALUES = ["1.5", "9" * 20, "2026-4-1"]
+UNREADABLE_LINES = ["1,2023-02-30,Batter_1,A", "1,2023-05-01,,A", "1,2023-05", "-1,2023-05-01,B,A"]
+ARCHIVED_NAMES = ["Sinker", "Sinker", " Sinker", "Slider", ""]
 ODD_VALUES = {
     "pitcher": PITCHERS,
     "game_date": [date(2026, 2, 28), date(2026, 3, 1), date(2026, 12, 31), date(2027, 1, 1)],
@@ -179,7 +182,7 @@ def _response_text(chance: random.Random, rows: list[dict]) -> str | None:
         if isinstance(value, str):
             return value.replace("\n", "").replace("\r", "")
         if chance.random() < 0.02:
-            return chance.choice([f"{value}.00", f" {value}", f"+{value}", "1.5", "9" * 20, "2026-4-1"])
+            return chance.choice([f"{value}.00", f" {value}", f"+{value}", *UNREADABLE_VALUES])
         return value
 
     buffer = io.StringIO()
@@ -212,7 +215,8 @@ def _corrections(chance: random.Random, clean: list[dict]) -> list[dict]:
         if kind == "delete":
             row = {name: row[name] for name in ADDRESS}
         when = datetime(2026, chance.choice([4, 5, 9]), 1)
-        corrections.append(row | {"correction_id": number, "change_kind": kind, "corrected_at": when})
+        change = {"correction_id": number, "change_kind": kind, "corrected_at": when}
+        corrections.append(row | change)
     return chance.sample(corrections + corrections[:20], 170)
 
 
@@ -240,12 +244,12 @@ def _archive(chance: random.Random, clean: list[dict]) -> list[dict]:
     for name in names:
         lines = ["game_pk,game_date,bucket,pitch_name"] + [
             f"{chance.choice(games)},{chance.choice([2023, 2024])}-05-0{chance.randint(1, 2)},"
-            f"{chance.choice(BUCKETS)},{chance.choice(['Sinker', 'Sinker', ' Sinker', 'Slider', ''])}"
+            f"{chance.choice(BUCKETS)},{chance.choice(ARCHIVED_NAMES)}"
             for _ in range(chance.choice([0, 5, 40, 40]))
         ]
         if chance.random() < 0.25:
-            faults = ["1,2023-02-30,Batter_1,A", "1,2023-05-01,,A", "1,2023-05", "-1,2023-05-01,B,A"]
-            lines.insert(chance.choice([0, len(lines), len(lines)]), chance.choice(faults))
+            place = chance.choice([0, len(lines), len(lines)])
+            lines.insert(place, chance.choice(UNREADABLE_LINES))
         text = chance.choice(["\n", "\r\n", "\n\n"]).join(lines) if chance.random() < 0.9 else ""
         modified = datetime(2024, 10, chance.randint(1, 2))
         files.append({"file_name": name, "modified_at": modified, "csv_text": text})

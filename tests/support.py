@@ -137,7 +137,7 @@ def published(root: Path | str, kind: str) -> dict[int, Path]:
     """Where each pitcher's file of one kind is. Rewriting a file changes its name."""
     paths = {}
     for folder in (Path(root) / kind).glob("pitcher=*"):
-        (paths[int(folder.name.removeprefix("pitcher="))],) = folder.glob("part-*")
+        (paths[int(folder.name.removeprefix("pitcher="))],) = folder.glob("part-*.csv")
     return paths
 
 

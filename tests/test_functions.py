@@ -48,7 +48,8 @@ def test_products_of_huge_counts_are_exact(spark):
 
 def test_only_outer_white_space_is_stripped(evaluate):
     names = ["\u3000Sinker \t", "Knuckle  Curve\n", "\u00a0\u0085", "", None, "\u200bCutter"]
-    assert evaluate(stripped, names) == ["Sinker", "Knuckle  Curve", None, None, None, "\u200bCutter"]
+    expected = ["Sinker", "Knuckle  Curve", None, None, None, "\u200bCutter"]
+    assert evaluate(stripped, names) == expected
 
 
 def test_folding_follows_unicode_for_every_character(evaluate):

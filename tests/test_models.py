@@ -139,8 +139,8 @@ def test_strength_at_the_ends_of_its_range(spark):
     counts = pd.DataFrame(counts, columns=COUNT_COLUMNS)
     result = to_pandas(shrink_towards_league(spark.createDataFrame(counts)))
 
-    strengths = result.groupby("bucket").strength.first().to_dict()
-    assert strengths == {"one name": 1000, "single pitches": 1000, "specialists": 0.1, "alike": 1000}
+    expected = {"one name": 1000, "single pitches": 1000, "specialists": 0.1, "alike": 1000}
+    assert result.groupby("bucket").strength.first().to_dict() == expected
     brute_force.shares_are_shrunk_by_the_best_strength(result, counts)
 
 

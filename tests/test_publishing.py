@@ -112,7 +112,7 @@ def test_refresh_replaces_only_pitchers_with_newer_rows(spark, tmp_path):
 
 
 def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, monkeypatch):
-    pitches = [pitch(pitcher=1), pitch(pitcher=2, pitch_name=" ", pitch_type=None), pitch(pitcher=3)]
+    pitches = [pitch(), pitch(pitcher=2, pitch_name=" ", pitch_type=None), pitch(pitcher=3)]
     data_dir = write_tables(tmp_path / "in", pitches=pitches, roster=roster_of(1, 2, 3, 4))
     out = tmp_path / "out"
     jobs.resume_season_update(spark, data_dir, str(out))
@@ -132,7 +132,7 @@ def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, monk
     # A half-written file, made up to look like what a stopped write leaves behind.
     leftover = out / "summary" / ".spark-staging-1" / "pitcher=4"
     leftover.mkdir(parents=True)
-    (leftover / "part-0.txt").write_text(SUMMARY_HEADER + "Batter_1,Sin")
+    (leftover / "part-0.csv").write_text(SUMMARY_HEADER + "Batter_1,Sin")
     details = published(out, "detail")
     problems = quality.published_pair_audit(spark, str(out))
     assert rows_of(problems, "pitcher", "problem") == [(3, "count"), (4, "missing")]

@@ -20,7 +20,8 @@ LINE = "10,2026-04-01,R,1,Top,1,1,0,0,SI,Sinker"
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
-    layout = {name: kind for name, kind in DECLARED.items() if name != "balls"} | {"inning": "double"}
+    layout = DECLARED | {"inning": "double"}
+    del layout["balls"]
     pq.write_table(arrow_table([pitch()], layout), tmp_path / "pitches.parquet")
     with pytest.raises(SchemaError, match="inning is double, expected int; balls is missing"):
         jobs.scan_pitches(spark, str(tmp_path))

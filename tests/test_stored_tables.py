@@ -12,7 +12,7 @@ from moundwork import jobs
 from moundwork.sql_specs import sql_spec
 from moundwork.storage import files
 from moundwork.storage.versioned import VersionedTable
-from moundwork.storage.workspace import materialize, shared_folder
+from moundwork.storage.workspace import materialize, shared_folder, temporary_steps
 from tests.support import add_file, assert_matches_sql, pitch, roster_of, rows_of, write_tables
 
 
@@ -64,6 +64,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with temporary_steps(spark):
+        materialize(earlier)
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     # A stand-in for a cluster session in which nothing is set.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
