@@ -1,13 +1,14 @@
 """Earlier seasons: backfilling them from the feed, and rescuing them from old detail files."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.operators.detail import opening_detail
 from moundwork.operators.summary import summarize
-from moundwork.season import EVERY_GAME
+from moundwork.season import EVERY_GAME, Season
 from moundwork.sources.archive import match_pitchers, merge_history, named_lines, parse_detail_files
 from moundwork.sources.tables import Tables
 from moundwork.storage.workspace import materialize, new_folder, write_table
@@ -29,7 +30,8 @@ def backfill_season_summaries(
         "season", F.year("game_date")
     )
     if years:
-        pitches = pitches.where(F.col("season").isin(*years))
+        span = Season(date(min(years), 1, 1), date(max(years), 12, 31))
+        pitches = pitches.where(span.covers_date() & F.col("season").isin(*years))
     detail = materialize(opening_detail(pitches, tables.roster, tables.codes, EVERY_GAME, _SCOPE))
     _replace_seasons(detail, f"{folder}/detail")
     return _replace_seasons(summarize(detail, [*_SCOPE, "pitcher"]), f"{folder}/summary")

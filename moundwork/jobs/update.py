@@ -11,14 +11,14 @@ from moundwork.operators.roster import listed_only
 from moundwork.plans.feed import run_details
 from moundwork.schema import DETAIL_FILE, ddl
 from moundwork.season import DEFAULT_SEASON, Season
-from moundwork.sources.responses import best_attempts, named_pitches, used_responses
+from moundwork.sources.responses import FETCH, best_attempts, named_pitches, used_responses
 from moundwork.sources.tables import Tables
 from moundwork.storage import files
 from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV, PublishedFolder
 from moundwork.storage.workspace import materialize, new_folder, no_rows
 
-# <root>/runs/ logs which runs published each pitcher. The latest is the one in the files.
-RUN_LOG = {"pitcher": "bigint", "run_date": "date"}
+# <root>/runs/ logs which runs published each pitcher. The last entry is the one in the files.
+RUN_LOG = {"pitcher": "bigint", "run_date": "date", "published_at": "timestamp"}
 
 
 def season_update_run(
@@ -77,7 +77,9 @@ def apply_runs(
     season: Season = DEFAULT_SEASON,
 ) -> None:
     """Publish the runs in ``responses``, oldest first. One pass works out all their details."""
-    details = materialize(run_details(used_responses(responses), roster, codes, season))
+    details = materialize(
+        run_details(used_responses(responses), roster, codes, season), partition_by=["run_date"]
+    )
     earlier = published_runs(folder)
     for run_date in _run_dates(details):
         ahead = earlier.where(F.col("run_date") > run_date).select("pitcher")
@@ -89,9 +91,9 @@ def apply_runs(
 def published_runs(folder: PublishedFolder) -> DataFrame:
     """The ``run_date`` that each pitcher's files come from, as of this call."""
     if not files.exists(folder.spark, _run_log(folder)):
-        return no_rows(folder.spark, RUN_LOG)
+        return no_rows(folder.spark, RUN_LOG).drop("published_at")
     log = folder.spark.read.schema(ddl(RUN_LOG)).parquet(_run_log(folder))
-    return log.groupBy("pitcher").agg(F.max("run_date").alias("run_date"))
+    return log.groupBy("pitcher").agg(F.max_by("run_date", "published_at").alias("run_date"))
 
 
 def _run_log(folder: PublishedFolder) -> str:
@@ -104,7 +106,8 @@ def _run_dates(details: DataFrame) -> list[date]:
 
 def _publish_and_log(folder: PublishedFolder, detail: DataFrame) -> None:
     folder.publish(detail)
-    detail.select(*RUN_LOG).distinct().write.mode("append").parquet(_run_log(folder))
+    entries = detail.select(*FETCH).distinct().withColumn("published_at", F.current_timestamp())
+    entries.write.mode("append").parquet(_run_log(folder))
 
 
 def _run_report(

@@ -113,6 +113,6 @@ def flag_first_pitches(pitches: DataFrame, row_id: Sequence[str]) -> DataFrame:
     winners = first_rows(
         pitches.where(is_identified(pitches)), APPEARANCE, [*opener_order(pitches), *row_id]
     ).select(*identity, F.lit(True).alias("first_pitch"))
-    return pitches.join(winners.hint("shuffle_hash"), identity, "left").select(
+    return pitches.join(winners.hint("merge"), identity, "left").select(
         *pitches.columns, F.col("first_pitch").isNotNull().alias("first_pitch")
     )

@@ -64,7 +64,10 @@ def rank_against_league(counts: DataFrame) -> DataFrame:
     Ranks are read off a histogram of the distinct shares, so the league is never sorted in one
     task.
     """
-    shares = materialize(counts.withColumn("share", share_within("pitcher", "bucket")))
+    own = ["pitcher", "bucket"]
+    shares = materialize(
+        counts.withColumns({"total": total_within(*own), "share": share_within(*own)})
+    )
     level = ["bucket", "pitch_name", "share"]
     ahead = sum_before("pitchers", ["bucket", "pitch_name"], [F.desc("share")])
     histogram = (
@@ -80,8 +83,7 @@ def rank_against_league(counts: DataFrame) -> DataFrame:
     others_share = F.try_divide(
         F.col("league_count") - F.col("count"), F.col("league_total") - F.col("total")
     )
-    totalled = shares.withColumn("total", total_within("pitcher", "bucket"))
-    return lookup_join(totalled, histogram, level, spread=["pitcher"]).select(
+    return lookup_join(shares, histogram, level, spread=["pitcher"]).select(
         *SUMMARY_KEY,
         "count",
         "share",

@@ -14,7 +14,7 @@ from moundwork.storage import files
 # Rules are compiled into the query plan, so their number has to stay that of a configuration.
 MAX_BUCKET_RULES = 10_000
 
-ROW_ID = ["_file", "_row"]
+ROW_ID = ["_row", "_file"]
 
 
 class SchemaError(ValueError):

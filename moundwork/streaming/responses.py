@@ -17,12 +17,13 @@ from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
 
 _DETAIL_ROW = {name: sql_type for name, sql_type in DETAIL.items() if name != "pitcher"}
 
-# The best response seen so far for each fetch, with the detail that it yields, if any.
+# Each batch's best response for a fetch, with the detail that it yields, if any.
 FETCHES = {
     "pitcher": "bigint",
     "run_date": "date",
     "attempt": "int",
     "response_id": "bigint",
+    "has_detail": "boolean",
     "detail": f"array<struct<{ddl(_DETAIL_ROW)}>>",
 }
 
@@ -45,16 +46,12 @@ def stream_refresh_outputs(
     fetches = VersionedTable(spark, f"{folder.root}/fetches", FETCHES)
 
     def republish(batch: DataFrame, version: int) -> None:
-        arrived = materialize(_fetch_details(batch, tables, season))
-        fetches.revise(
-            version,
-            arrived.select("pitcher"),
-            lambda stored: first_rows(stored.unionByName(arrived), FETCH, ATTEMPT_ORDER),
-        )
-        changed = materialize(
-            _changed_pitchers(fetches.retired_by(version), fetches.written_by(version))
-        )
-        folder.publish(changed.select("pitcher", F.inline("detail")), pitchers=changed)
+        fetches.append(version, _fetch_details(batch, tables, season))
+        arrived = fetches.written_by(version)
+        earlier = fetches.matching(version - 1, arrived.select("pitcher"))
+        changed = materialize(_changed_pitchers(earlier, earlier.unionByName(arrived)))
+        chosen = fetches.matching(version, changed.select("response_id"))
+        folder.publish(chosen.select("pitcher", F.inline("detail")), pitchers=changed)
 
     stream = arrivals.read(tables, "feed_responses", FEED_RESPONSES)
     arrivals.process(stream, folder.root, republish)
@@ -71,20 +68,20 @@ def _fetch_details(responses: DataFrame, tables: Tables, season: Season) -> Data
         .groupBy(*FETCH)
         .agg(F.collect_list(F.struct(*_DETAIL_ROW)).alias("detail"))
     )
-    return used.join(details, FETCH, "left").select(*FETCHES)
+    return used.join(details, FETCH, "left").withColumn("has_detail", F.col("detail").isNotNull())
 
 
 def _published_fetches(fetches: DataFrame) -> DataFrame:
-    yielding = fetches.where(F.col("detail").isNotNull())
+    yielding = first_rows(fetches, FETCH, ATTEMPT_ORDER).where("has_detail")
     return first_rows(yielding, ["pitcher"], [F.desc("run_date")])
 
 
 def _changed_pitchers(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The pitchers whose files now come from another response, with their new ``detail``."""
+    """The pitchers whose files now come from another ``response_id``, or from none."""
     earlier = _published_fetches(before).select("pitcher", F.col("response_id").alias("earlier"))
     return (
         _published_fetches(after)
         .join(earlier, "pitcher", "full")
         .where(~F.col("response_id").eqNullSafe(F.col("earlier")))
-        .select("pitcher", "detail")
+        .select("pitcher", "response_id")
     )
