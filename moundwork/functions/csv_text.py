@@ -1,5 +1,7 @@
 """Taking apart CSV text held in a column, where every row may have its own header."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,29 @@ def unquoted(field: Column) -> Column:
     )
 
 
+def field_values(line: Column) -> Column:
+    """All of a line's fields, unquoted."""
+    return F.transform(raw_fields(line), unquoted)
+
+
+def places_of(names: Collection[str], header: Column | str) -> Column:
+    """Where each name first occurs among a header's fields, from 0; -1 if it is absent."""
+    return F.array(*(F.array_position(header, name).cast("int") - 1 for name in names))
+
+
+def values_at(fields: Column, places: Column | str) -> Column:
+    """The unquoted ``raw_fields`` at the given places; null for an absent one."""
+    return F.transform(places, lambda place: unquoted(F.get(fields, place)))
+
+
+def typed_columns(values: Column, layout: Mapping[str, str]) -> list[Column]:
+    """An array of texts as the named and typed columns of ``layout``."""
+    return [
+        typed(values[index], sql_type).alias(name)
+        for index, (name, sql_type) in enumerate(layout.items())
+    ]
+
+
 def typed(text: Column, sql_type: str) -> Column:
     """Text read strictly as a string, a yyyy-MM-dd date or an integer; null if unreadable.
 

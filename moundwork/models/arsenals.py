@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moundwork.functions.nulls import all_present
 from moundwork.functions.shares import commonest_first, share_within
 from moundwork.models.pitch_naming import tracked_pitches
 from moundwork.plans.feed import Feed
@@ -26,7 +27,7 @@ GRID = {
 SCATTER = 3.5
 SAME_PITCH = 2.5
 
-# A group smaller than either of these is taken for mistracked throws and joins the nearest pitch.
+# A group smaller than either of these is too thin to call a pitch. Its throws become strays.
 MIN_PITCHES = 10
 MIN_SHARE = 0.01
 
@@ -39,27 +40,32 @@ def discover_pitcher_arsenals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per pitcher and discovered pitch, most used first. ``split_over_names`` marks a pitch
     that goes by two names, and ``shares_name`` one whose name another of their pitches has too.
+    Throws that fit no pitch count as ``stray_pitches`` of the nearest, without affecting it.
     """
     return describe_arsenals(group_pitches(tracked_pitches(Feed(spark, data_dir))))
 
 
 def group_pitches(tracked: DataFrame) -> DataFrame:
-    """Per pitcher, ``cluster`` and name, the ``count`` of pitches and their summed measurements."""
+    """Per pitcher, ``cluster`` and name: ``count``, summed measurements and ``stray_pitches``."""
     cells = tracked.groupBy("pitcher", "pitch_name", *map(_grid_position, GRID)).agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in GRID)
     )
-    labelled = cells.withColumn("cluster", F.lit(None).cast("bigint")).schema.toNullable()
+    labelled = cells.schema.toNullable().add("cluster", "long").add("stray", "boolean")
+    stray = F.col("stray")
     return (
         cells.groupBy("pitcher")
         .applyInArrow(_label_cells, labelled)
         .groupBy("pitcher", "cluster", "pitch_name")
-        .agg(*(F.sum(name).alias(name) for name in ("count", *GRID)))
+        .agg(
+            *(F.sum(F.when(~stray, F.col(name))).alias(name) for name in ("count", *GRID)),
+            F.sum(F.when(stray, F.col("count")).otherwise(0)).alias("stray_pitches"),
+        )
     )
 
 
 def describe_arsenals(grouped: DataFrame) -> DataFrame:
     """Each discovered pitch's use, mean measurements and two commonest names."""
-    named = F.col("pitch_name").isNotNull()
+    named = all_present(["pitch_name", "count"])
     names = F.sort_array(F.collect_list(F.when(named, commonest_first())))
     named_pitches = F.sum(F.when(named, F.col("count")))
     labels = []
@@ -71,6 +77,7 @@ def describe_arsenals(grouped: DataFrame) -> DataFrame:
         .groupBy("pitcher", "cluster")
         .agg(
             F.sum("count").alias("pitches"),
+            F.sum("stray_pitches").alias("stray_pitches"),
             *(F.round(F.sum(name) / F.sum("count"), 9).alias(name) for name in GRID),
             *labels,
         )
@@ -95,30 +102,38 @@ def _grid_position(name: str) -> Column:
 
 
 def _label_cells(cells: pa.Table) -> pa.Table:
-    """Add the ``cluster`` of each of one pitcher's grid cells."""
+    """Add the ``cluster`` of each of one pitcher's grid cells, and whether it is a ``stray``."""
     axes = [f"{name}_cell" for name in GRID]
     cells = cells.sort_by([("count", "descending"), *((axis, "ascending") for axis in axes)])
     points = np.column_stack([cells[axis].to_numpy() for axis in axes]).astype(float)
-    return cells.append_column("cluster", pa.array(_cluster(points, cells["count"].to_numpy())))
+    gaps = _squared_gaps(points, _centres(points, cells["count"].to_numpy()))
+    cells = cells.append_column("cluster", pa.array(gaps.argmin(axis=1)))
+    return cells.append_column("stray", pa.array(gaps.min(axis=1) > SCATTER**2))
 
 
-def _cluster(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Start from too many centres, then drop the redundant ones while k-means settles the rest."""
+def _centres(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Start from too many centres, then drop the redundant ones while k-means settles the rest.
+
+    A point beyond ``SCATTER`` of its nearest centre has no say in where that moves.
+    """
     centres = _seeds(points, weights)
     smallest = max(MIN_PITCHES, MIN_SHARE * weights.sum())
-    labels = None
     while True:
-        previous = labels
-        _, labels = np.unique(_squared_gaps(points, centres).argmin(axis=1), return_inverse=True)
-        sizes = np.bincount(labels, weights)
-        centres = np.column_stack([np.bincount(labels, weights * axis) for axis in points.T])
-        centres /= sizes[:, None]
-        crowded = (_squared_gaps(centres, centres) < SAME_PITCH**2).sum(axis=1) > 1
+        gaps = _squared_gaps(points, centres)
+        members = np.zeros_like(gaps)
+        members[np.arange(len(points)), gaps.argmin(axis=1)] = weights
+        members[gaps > SCATTER**2] = 0
+        members = members[:, members.any(axis=0)]
+        sizes = members.sum(axis=0)
+        means = members.T @ points / sizes[:, None]
+
+        crowded = (_squared_gaps(means, means) < SAME_PITCH**2).sum(axis=1) > 1
         redundant = np.flatnonzero(crowded | (sizes < smallest))
-        if len(redundant) and len(centres) > 1:
-            centres = np.delete(centres, redundant[sizes[redundant].argmin()], axis=0)
-        elif np.array_equal(labels, previous):
-            return labels
+        if len(redundant) and len(means) > 1:
+            means = np.delete(means, redundant[sizes[redundant].argmin()], axis=0)
+        if np.array_equal(means, centres):
+            return centres
+        centres = means
 
 
 def _seeds(points: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -35,3 +35,10 @@ def resolve_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
     """Set ``pitch_name`` to the name that reports show, which may be null."""
     name = resolved_name() if "pitch_name" in pitches.columns else decoded_name()
     return with_full_name(pitches, codes).withColumn("pitch_name", name).drop("full_name")
+
+
+def supply_absent_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
+    """Name from their codes the rows whose source had no name column (``has_pitch_name``)."""
+    name = F.when(F.col("has_pitch_name"), F.col("pitch_name")).otherwise(decoded_name())
+    named = with_full_name(pitches, codes).withColumn("pitch_name", name)
+    return named.drop("full_name", "has_pitch_name")

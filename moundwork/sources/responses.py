@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moundwork.functions import csv_text
 from moundwork.functions.nulls import all_present
-from moundwork.operators.naming import decoded_name, with_full_name
+from moundwork.operators.naming import supply_absent_names
 from moundwork.operators.ranking import first_rows
 from moundwork.operators.sizing import spread_if_small
 from moundwork.schema import DECLARED, FEED_RESPONSES, PLACEMENT
@@ -19,7 +19,7 @@ from moundwork.season import DEFAULT_SEASON, Season
 FETCH = ["run_date", "pitcher"]
 ATTEMPT_ORDER = ["attempt", "response_id"]
 
-_FIELDS = [name for name in DECLARED if name != "pitcher"]
+_FIELDS = {name: sql_type for name, sql_type in DECLARED.items() if name != "pitcher"}
 _REQUIRED_FIELDS = [name for name in _FIELDS if name != "pitch_name"]
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -27,7 +27,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add ``status`` ('empty', 'unparseable' or 'ok'), ``data_rows`` and ``has_pitch_name``."""
     lines, header = F.col("_lines"), F.col("_header")
-    complete_header = F.size(F.array_except(F.lit(_REQUIRED_FIELDS), header)) == 0
+    complete_header = F.array_min(csv_text.places_of(_REQUIRED_FIELDS, header)) >= 0
     status = (
         F.when(F.get(lines, 0).isNull(), "empty")
         .when(complete_header & csv_text.all_have_width(lines, F.size(header)), "ok")
@@ -74,32 +74,25 @@ def parse_pitches(sound: DataFrame, season: Season = DEFAULT_SEASON) -> DataFram
     Fields are found by header name. Gives ``run_date``, the declared columns and
     ``has_pitch_name``. Unreadable values become null, and rows that cannot be placed are left out.
     """
-    places = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in _FIELDS))
     # Lines are cut up before they become rows. Afterwards, Spark would repeat that work in every
     # filter on a parsed value.
     records = F.transform(
         F.transform(csv_text.after_first(F.col("_lines")), csv_text.raw_fields),
-        lambda fields: F.transform("_places", lambda at: csv_text.unquoted(F.get(fields, at))),
+        lambda fields: csv_text.values_at(fields, "_places"),
     )
-    values = [
-        csv_text.typed(F.col("_record")[index], DECLARED[name]).alias(name)
-        for index, name in enumerate(_FIELDS)
-    ]
     return (
         _with_lines(sound)
         .withColumn("has_pitch_name", F.array_position("_header", "pitch_name") > 0)
-        .withColumn("_places", places)
+        .withColumn("_places", csv_text.places_of(_FIELDS, "_header"))
         .select(*FETCH, "has_pitch_name", F.explode(records).alias("_record"))
-        .select(*FETCH, *values, "has_pitch_name")
+        .select(*FETCH, *csv_text.typed_columns(F.col("_record"), _FIELDS), "has_pitch_name")
         .where(all_present(PLACEMENT) & season.covers_date())
     )
 
 
 def named_pitches(sound: DataFrame, codes: DataFrame, season: Season = DEFAULT_SEASON) -> DataFrame:
     """``parse_pitches``, with names taken from the codes where a response has no name column."""
-    name = F.when(F.col("has_pitch_name"), F.col("pitch_name")).otherwise(decoded_name())
-    parsed = with_full_name(parse_pitches(sound, season), codes)
-    return parsed.withColumn("pitch_name", name).select("run_date", *DECLARED)
+    return supply_absent_names(parse_pitches(sound, season), codes).select("run_date", *DECLARED)
 
 
 def _is_ok() -> Column:
@@ -109,6 +102,6 @@ def _is_ok() -> Column:
 def _with_lines(responses: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    header = F.transform(csv_text.raw_fields(F.get("_lines", 0)), csv_text.unquoted)
+    header = csv_text.field_values(F.get("_lines", 0))
     with_lines = responses.withColumn("_lines", csv_text.nonempty_lines(unmarked))
     return with_lines.withColumn("_header", header)

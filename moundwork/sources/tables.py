@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moundwork import schema
 from moundwork.functions.buckets import BucketRule
 from moundwork.functions.names import PITCH_NAMES
+from moundwork.sources.csv_files import read_pitch_csv
 from moundwork.storage import files
 
 # Rules are compiled into the query plan, so their number has to stay that of a configuration.
@@ -64,8 +65,14 @@ class Tables:
 
     @cached_property
     def pitches(self) -> DataFrame:
-        """The stored feed, read with its own schema so that absent columns are noticed."""
-        return check_declared(self.spark.read.parquet(self.path("pitches")))
+        """The stored feed, read with its own schema so that absent columns are noticed.
+
+        A folder may hold it as CSV files in ``pitches.csv`` instead, which serves the season job.
+        """
+        stored, as_csv = self.path("pitches"), f"{self.data_dir}/pitches.csv"
+        if files.exists(self.spark, as_csv) and not files.exists(self.spark, stored):
+            return read_pitch_csv(self.spark, as_csv, self.codes)
+        return check_declared(self.spark.read.parquet(stored))
 
     @cached_property
     def roster(self) -> DataFrame:

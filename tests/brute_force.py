@@ -276,8 +276,10 @@ def first_pitch_swing_model(result: pd.DataFrame, data_dir: str) -> dict[str, fl
 
 
 def discover_pitcher_arsenals(result: pd.DataFrame, data_dir: str) -> None:
-    by_pitcher = tracked_pitches(data_dir).groupby("pitcher")
-    assert result.groupby("pitcher").pitches.sum().to_dict() == by_pitcher.size().to_dict()
-    mean_speed = (result.usage_share * result.release_speed).groupby(result.pitcher).sum()
-    assert mean_speed.to_dict() == approx(by_pitcher.release_speed.mean().to_dict())
+    speeds = tracked_pitches(data_dir).groupby("pitcher").release_speed
+    accounted_for = (result.pitches + result.stray_pitches).groupby(result.pitcher).sum()
+    assert accounted_for.to_dict() == speeds.size().to_dict()
+    slowest, fastest = result.pitcher.map(speeds.min()), result.pitcher.map(speeds.max())
+    assert result.release_speed.between(slowest, fastest).all()
+    assert np.allclose(result.groupby("pitcher").usage_share.sum(), 1)
     assert np.average(result.main_name_share.fillna(0), weights=result.pitches) > 0.8

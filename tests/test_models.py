@@ -187,3 +187,7 @@ def test_arsenal_exposes_split_and_shared_names(spark, tmp_path):
         (2, "Fastball", None, False, True),
         (3, "Slider", "Sweeper", True, False),
     ]
+    found = to_pandas(result).sort_values("arsenal_rank")
+    true_means = [mean for mean, _, _ in real_pitches[:3]]
+    assert (abs(found[list(TRACKED)].to_numpy() - true_means) < [0.3, 15, 0.03, 0.03]).all()
+    assert 2 <= found.stray_pitches.sum() < 10

@@ -12,6 +12,7 @@ from moundwork import jobs, plans
 from moundwork.quality.outputs import describe_archive
 from moundwork.schema import DECLARED, ROSTER
 from moundwork.sources.archive import read_flat_folder
+from moundwork.sources.csv_files import judge_files
 from moundwork.sources.tables import SchemaError
 from tests.support import arrow_table, frame, pitch, response, roster_of, rows_of, write_tables
 
@@ -78,6 +79,29 @@ def test_fields_are_bound_by_header_name(spark, tmp_path):
     ]
 
 
+def test_a_feed_of_csv_files_skips_the_broken_ones_whole(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 300)
+    sound = f"pitcher,{HEADER}\n" + f"1,{LINE}\n" * 20
+    reordered = [",".join(f"2.0,{LINE}".split(",")[-2::-1]), ",".join(list(DECLARED)[-2::-1])]
+    texts = {
+        "sound.csv": sound,
+        "no names.csv": "\ufeff" + "\r\n".join(reversed(reordered)),
+        "cut off.csv": sound + "1,10,2026",
+        "unclosed.csv": sound + f'1,{LINE}"',
+        "error.csv": "<html>Timed out</html>",
+        "empty.csv": "",
+    }
+    (tmp_path / "pitches.csv").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "pitches.csv" / name).write_text(text, encoding="utf-8")
+
+    expected = [pitch()] * 20 + [pitch(pitcher=2)]
+    found = plans.filter_regular_season(spark, str(tmp_path))
+    assert rows_of(found) == [tuple(row[name] for name in DECLARED) for row in expected]
+    verdicts = judge_files(spark, f"{tmp_path}/pitches.csv")
+    assert dict(verdicts.groupBy("sound").count().collect()) == {True: 2, False: 3}
+
+
 def test_a_flat_folder_of_old_files_can_be_audited(spark, tmp_path):
     text = "game_pk,game_date,bucket,pitch_name\n5,2024-05-01,Batter_1,Sinker\n"
     (tmp_path / "J.T. Oak_first_pitch.csv").write_text(text)
