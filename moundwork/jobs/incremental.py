@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.season import DEFAULT_SEASON, Season
-from moundwork.sources.tables import Tables
+from moundwork.sources.tables import Tables, where_by_file
 from moundwork.storage import files
 from moundwork.storage.live import LiveSeason
 from moundwork.storage.workspace import new_folder
@@ -26,7 +26,7 @@ def incremental_season_update(
 ) -> DataFrame:
     """Load the feed up to each cutoff in turn, and return the stored summary after every load.
 
-    A load reads only the pitches fetched since the one before, also across runs on the same
+    A load takes only the pitches fetched since the one before, also across runs on the same
     folder. For a daily update, pass the single cutoff ``None``.
     """
     tables = Tables(spark, data_dir)
@@ -72,5 +72,5 @@ def _apply_load(live: LiveSeason, version: int, pitches: DataFrame, span: dict[s
         return
     since, until = (F.lit(span[end]).cast("timestamp_ntz") for end in ("since", "until"))
     fetched = F.col("fetched_at")
-    live.add_pitches(version, pitches.where((fetched >= since) & (fetched < until)))
+    live.add_pitches(version, where_by_file(pitches, (fetched >= since) & (fetched < until)))
     live.update_summary(version)

@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork import schema
@@ -47,6 +47,19 @@ def with_row_id(table: DataFrame) -> DataFrame:
     )
 
 
+def where_by_file(table: DataFrame, condition: Column) -> DataFrame:
+    """Filter a Parquet scan, opening only the files in which some row meets the condition.
+
+    Spark cannot skip data by a timestamp without a time zone. Finding the files first reads just
+    the condition's columns of the others.
+    """
+    if len(table.inputFiles()) > 1:
+        file_path = F.col("_metadata.file_path")
+        found = table.where(condition).select(file_path).distinct().collect()
+        table = table.where(file_path.isin([row.file_path for row in found]))
+    return table.where(condition)
+
+
 def default_codes(spark: SparkSession) -> DataFrame:
     """The built-in code lookup as a table."""
     entries = F.map_from_arrays(F.lit(list(PITCH_NAMES)), F.lit(list(PITCH_NAMES.values())))

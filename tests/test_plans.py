@@ -1,6 +1,7 @@
 """The shape of the query plans, and their behaviour under skew and without broadcasts."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from moundwork import plans
 from moundwork.catalog import JOBS
 from moundwork.operators.joins import lookup_join
+from moundwork.sources.tables import Tables, where_by_file
 from moundwork.sql_specs import sql_spec
-from tests.support import assert_matches_sql, pitch, write_tables
+from tests.support import add_file, assert_matches_sql, pitch, rows_of, write_tables
 
 
 @pytest.fixture
@@ -56,6 +58,16 @@ def test_tie_breakers_that_cannot_matter_are_not_read(spark, sample_dir, plan_of
     assert unread not in read
 
 
+def test_files_without_newly_fetched_rows_are_not_scanned(spark, tmp_path):
+    data_dir = write_tables(tmp_path, pitches=[pitch()])
+    add_file(data_dir, "pitches", [pitch(), pitch(game_pk=11, fetched_at=datetime(2026, 6, 1))])
+    recent = where_by_file(Tables(spark, data_dir).pitches, F.col("fetched_at") > "2026-05-01")
+
+    # The older file is spoilt on purpose: scanning it would now fail.
+    (tmp_path / "pitches.parquet" / "part-000.parquet").write_text("not Parquet")
+    assert rows_of(recent, "game_pk") == [(11,)]
+
+
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, plan_of, no_broadcasts):
     rows = spark.range(20_000).withColumn("key", F.lit(7) + (F.col("id") < 5).cast("bigint"))
     table = spark.range(8).toDF("key").withColumn("value", F.col("key") * 2)
