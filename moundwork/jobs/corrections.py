@@ -25,25 +25,16 @@ def merge_pitch_corrections(
     """
     feed = Feed(spark, data_dir)
     folder = out_dir or new_folder(spark, "corrected")
-    table = open_corrected_table(feed, folder)
-    version = table.latest_version() + 1
-    set_aside(rules.invalid_corrections(feed.corrections), folder, version)
-    merge_corrections(table, version, rules.valid_corrections(feed.corrections))
-    return rules.standing_pitches(table.read())
-
-
-def open_corrected_table(feed: Feed, folder: str) -> VersionedTable:
-    """The corrected pitch table in ``folder``. Its first version is the feed's current pitches."""
-    table = VersionedTable(feed.spark, f"{folder}/pitches", PITCH_CORRECTIONS)
+    table = VersionedTable(spark, f"{folder}/pitches", PITCH_CORRECTIONS)
     table.append(1, rules.as_uncorrected(feed.current(*DECLARED)))
-    return table
 
-
-def merge_corrections(table: VersionedTable, version: int, valid: DataFrame) -> None:
-    """Write the version of the pitch table in which the ``valid`` corrections are applied."""
+    version = table.latest_version() + 1
+    set_aside(rules.invalid_corrections(feed.corrections), folder, version)
+    valid = rules.valid_corrections(feed.corrections)
     table.revise(
         version, valid.select(*ADDRESS), lambda stored: rules.apply_corrections(stored, valid)
     )
+    return rules.standing_pitches(table.read())
 
 
 def summary_changes_after_corrections(

@@ -84,13 +84,13 @@ class LiveSeason:
         earlier = candidates.matching(version - 1, outings)
         self.redo_detail(version, outings, arrived.unionByName(earlier))
 
-    def redo_detail(self, version: int, keys: DataFrame, pitches: DataFrame) -> None:
-        """Replace the detail of the games or outings in ``keys``.
+    def detail_of(self, pitches: DataFrame) -> DataFrame:
+        """The detail of pitches that are already rid of copies, for which one shuffle will do."""
+        return opening_detail(pitches.repartition(*OUTING), self.roster, self.codes, self.season)
 
-        ``pitches`` holds just those, whole and already rid of copies, so one shuffle will do.
-        """
-        detail = opening_detail(pitches.repartition(*OUTING), self.roster, self.codes, self.season)
-        self.detail.revise(version, keys, lambda _: detail)
+    def redo_detail(self, version: int, keys: DataFrame, pitches: DataFrame) -> None:
+        """Replace the detail of the games or outings in ``keys``, given all their ``pitches``."""
+        self.detail.revise(version, keys, lambda _: self.detail_of(pitches))
 
     def update_summary(self, version: int) -> None:
         """Move the summary by what this version changed in the detail, without recounting."""

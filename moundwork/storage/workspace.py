@@ -26,11 +26,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not named and not _LOCAL_MASTER.fullmatch(context.master):
+    if named:
+        return named.rstrip("/")
+    if not _LOCAL_MASTER.fullmatch(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="moundwork-"))
-    return (named or context.getCheckpointDir()).rstrip("/")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="moundwork-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

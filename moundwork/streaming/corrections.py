@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundwork.jobs.corrections import merge_corrections, open_corrected_table
-from moundwork.operators.corrections import invalid_corrections, standing_pitches, valid_corrections
-from moundwork.operators.detail import opening_detail
+from moundwork.operators import corrections as rules
 from moundwork.operators.roster import with_pitcher_name
 from moundwork.operators.summary import summarize
 from moundwork.plans.feed import Feed
-from moundwork.schema import PITCH_CORRECTIONS
+from moundwork.schema import DECLARED, PITCH_CORRECTIONS
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage.live import LiveSeason
 from moundwork.storage.quarantine import set_aside
-from moundwork.storage.workspace import materialize, new_folder
+from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.workspace import new_folder
 from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
 
 
@@ -25,27 +24,28 @@ def stream_corrected_summary(
 ) -> DataFrame:
     """Keep ``<out_dir>/summary`` current as corrections arrive, and return it.
 
-    It starts from the feed's current pitches. Each batch is merged into the pitch table and the
-    corrected games are worked out again, so counts fall as well as rise. An older correction
-    that arrives late neither undoes a newer one nor revives a withdrawn pitch.
+    The season's current pitches are stored once and never rewritten. Each batch joins a log of
+    corrections, and its games are worked out again from those pitches and the whole log. Counts
+    can therefore fall, and an older correction that arrives late undoes nothing.
     """
     feed = Feed(spark, data_dir)
     folder = out_dir or new_folder(spark, "corrected")
     live = LiveSeason(spark, folder, feed.roster, feed.codes, season)
-    pitches = open_corrected_table(feed, folder)
-    live.detail.append(1, opening_detail(pitches.read(1), feed.roster, feed.codes, season))
-    live.summary.append(1, summarize(live.detail.read(1)))
+    base = VersionedTable(spark, f"{folder}/uncorrected", DECLARED, clustered_by="game_date")
+    log = VersionedTable(spark, f"{folder}/corrections", PITCH_CORRECTIONS)
+    if not live.summary.has(1):
+        base.append(1, feed.current(*DECLARED).where(season.covers()))
+        live.detail.append(1, live.detail_of(base.read()))
+        live.summary.append(1, summarize(live.detail.read()))
 
     def correct(batch: DataFrame, number: int) -> None:
-        version = number + 1
-        set_aside(invalid_corrections(batch), folder, version)
-        valid = materialize(valid_corrections(batch))
-        merge_corrections(pitches, version, valid)
-        # The merge rewrites every file with a corrected game, so the new files hold those whole.
-        games = valid.select("game_pk").distinct()
-        corrected = pitches.written_by(version).join(games, "game_pk", "left_semi")
-        live.redo_detail(version, games, standing_pitches(corrected))
-        live.update_summary(version)
+        set_aside(rules.invalid_corrections(batch), folder, number)
+        log.append(number, rules.valid_corrections(batch))
+        games = log.written_by(number).select("game_pk").distinct()
+        corrected = rules.corrected_pitches(base.matching(1, games), log.matching(number, games))
+        # Version 1 of the detail and the summary is the uncorrected one.
+        live.redo_detail(number + 1, games, corrected)
+        live.update_summary(number + 1)
 
     arrivals.process(arrivals.read(feed, "pitch_corrections", PITCH_CORRECTIONS), folder, correct)
     return with_pitcher_name(live.summary.read(), feed.roster)
