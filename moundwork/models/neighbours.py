@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions.shares import share_within
+from moundwork.operators.ranking import first_rows
 from moundwork.plans.feed import Feed
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage.workspace import materialize
@@ -124,25 +125,26 @@ def _search_cells(visits: DataFrame, members: DataFrame, neighbours: int) -> Dat
 
 
 def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
-    best_first = Window.partitionBy("pitcher").orderBy(F.desc("similarity"), "neighbour")
+    """Both searches can find a match, so the best ones are among twice as many rows."""
+    best_first = [F.desc("similarity"), "neighbour"]
+    rank = F.row_number().over(Window.partitionBy("pitcher").orderBy(*best_first))
     return (
-        matches.repartition("pitcher")
+        first_rows(matches, ["pitcher"], best_first, 2 * neighbours)
         .groupBy("pitcher", "neighbour")
         .agg(F.max("similarity").alias("similarity"))
-        .withColumn("neighbour_rank", F.row_number().over(best_first))
+        .select("pitcher", rank.alias("neighbour_rank"), "neighbour", "similarity")
         .where(F.col("neighbour_rank") <= neighbours)
-        .select("pitcher", "neighbour_rank", "neighbour", "similarity")
     )
 
 
 def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     both = pd.concat([left[_VECTOR], right[_VECTOR]])
-    features, places = np.unique(np.concatenate(both["features"].tolist()), return_inverse=True)
+    places, features = pd.factorize(np.concatenate(both["features"].tolist()), sort=True)
     dense = np.zeros((len(both), len(features)))
     owners = np.repeat(np.arange(len(both)), both["features"].map(len))
     dense[owners, places] = np.concatenate(both["shares"].tolist())
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    return (dense[: len(left)] @ dense[len(left) :].T).round(12)
+    return dense[: len(left)] @ dense[len(left) :].T
 
 
 def _home_cells(pivots: pd.DataFrame, pitchers: pd.DataFrame) -> pd.Series:
@@ -170,12 +172,13 @@ def _best_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, neighbours: i
     seeker_ids, candidate_ids = seekers["pitcher"].to_numpy(), candidates["pitcher"].to_numpy()
     cosines = _cosines(seekers, candidates)
     cosines[seeker_ids[:, None] == candidate_ids] = -1.0
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :neighbours]
+    wanted = min(neighbours, len(candidates))
+    best = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
     matches = pd.DataFrame(
         {
             "pitcher": np.repeat(seeker_ids, best.shape[1]),
             "neighbour": candidate_ids[best].ravel(),
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
+            "similarity": np.take_along_axis(cosines, best, axis=1).ravel().round(12),
         }
     )
     return matches[matches["pitcher"] != matches["neighbour"]]
