@@ -28,13 +28,18 @@ _OPTIONS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or show the table it returns."""
-    arguments = build_parser().parse_args(argv)
+    parser = build_parser()
+    arguments = parser.parse_args(argv)
+    try:
+        options = job_options(arguments)
+    except ValueError as problem:
+        parser.error(str(problem))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("moundwork").setLevel(logging.INFO)
 
     spark = build_session()
     with temporary_steps(spark):
-        result = JOBS[arguments.job](spark, arguments.folder, **job_options(arguments))
+        result = JOBS[arguments.job](spark, arguments.folder, **options)
         if arguments.save:
             result.write.parquet(arguments.save)
         else:
