@@ -50,6 +50,14 @@ def write_note(spark: SparkSession, location: str, note: dict) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
+def require_same(spark: SparkSession, location: str, settings: dict) -> None:
+    """Note ``settings`` the first time, and refuse different ones from then on."""
+    if not exists(spark, location):
+        write_note(spark, location, settings)
+    elif (noted := read_note(spark, location)) != settings:
+        raise ValueError(f"{location} was begun with {noted}, not {settings}: use a new folder")
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

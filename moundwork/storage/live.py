@@ -5,6 +5,7 @@ that stops between two tables is finished by calling it again with the same inpu
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from moundwork.operators.starts import season_pitches
 from moundwork.operators.summary import SUMMARY_KEY, with_pct
 from moundwork.schema import DETAIL, OUTING, SUMMARY
 from moundwork.season import DEFAULT_SEASON, Season
+from moundwork.storage import files
 from moundwork.storage.versioned import VersionedTable
 from moundwork.storage.workspace import materialize
 
@@ -50,6 +52,9 @@ class LiveSeason:
 
     ``candidates`` gains one row per plate appearance from each delivery. That is all that has to
     be remembered to work an outing out again when one of its pitches arrives late.
+
+    Only the listed pitchers' season is remembered, so a folder keeps the pitchers and the season
+    that it was begun with.
     """
 
     def __init__(
@@ -67,6 +72,11 @@ class LiveSeason:
         self.season = season
         self.detail = VersionedTable(spark, f"{folder}/detail", DETAIL, clustered_by="game_date")
         self.summary = VersionedTable(spark, f"{folder}/summary", SUMMARY)
+        checksum = roster.agg(F.bit_xor(F.xxhash64("pitcher"))).first()[0]
+        coverage = {"roster_checksum": checksum, **asdict(season)}
+        files.require_same(
+            spark, f"{folder}/coverage.json", {key: str(value) for key, value in coverage.items()}
+        )
 
     def add_pitches(self, version: int, pitches: DataFrame) -> None:
         """Take in newly fetched pitches and replace the detail of the outings they belong to."""

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moundwork.schema import Layout, ddl
 from moundwork.sources.tables import Tables
+from moundwork.storage import files
 from moundwork.storage.workspace import temporary_steps
 
 BatchStep = Callable[[DataFrame, int], None]
@@ -45,18 +46,22 @@ class Arrivals:
     def start(self, stream: DataFrame, folder: str, apply_batch: BatchStep) -> StreamingQuery:
         """Begin calling ``apply_batch(rows, number)`` for every micro-batch, numbered from 1.
 
-        Progress is kept in ``<folder>/checkpoint``, beside the tables that it describes.
+        Progress is kept in ``<folder>/checkpoint``, beside the tables that it describes. A new
+        checkpoint would number its batches from 1 again and find them done, so it is refused.
         """
+        spark, checkpoint = stream.sparkSession, f"{folder}/checkpoint"
 
         def handle(rows: DataFrame, batch_id: int) -> None:
-            with temporary_steps(rows.sparkSession):
+            identity = files.read_note(spark, f"{checkpoint}/metadata")
+            files.require_same(spark, f"{folder}/stream.json", {"checkpoint": identity["id"]})
+            with temporary_steps(spark):
                 apply_batch(rows, batch_id + 1)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(handle)
-            .option("checkpointLocation", f"{folder}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )

@@ -15,6 +15,11 @@ def test_job_matches_sql_on_messy_tables(spark, messy_dir, name):
     assert_matches_sql(result, sql_spec(name), messy_dir)
 
 
+@pytest.mark.parametrize("name", ["first_pitch_summary", "sink_detail_csv", "season_update_run"])
+def test_season_job_matches_sql_on_the_sample_tables(spark, sample_dir, name):
+    assert_matches_sql(JOBS[name](spark, sample_dir), sql_spec(name), sample_dir)
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_copes_with_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == (10 if name == "filter_funnel" else 0)

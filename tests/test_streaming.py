@@ -1,11 +1,14 @@
 """The streaming jobs reach the batch result whatever the arrival order, stops included."""
 
 import random
+import shutil
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from moundwork import streaming
+from moundwork.season import Season
 from moundwork.sql_specs import sql_spec
 from moundwork.streaming.arrivals import Arrivals
 from tests.messy_league import messy_tables
@@ -65,6 +68,21 @@ def test_a_replayed_batch_quarantines_its_rows_once(spark, tmp_path, stop_at):
     assert rows_of(quarantine, "missing_columns") == [("pitch_number",)]
 
 
+def test_a_live_folder_refuses_other_pitchers_dates_or_checkpoints(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", pitches=[pitch()], roster=roster_of(1))
+    out, copy = f"{tmp_path}/out", f"{tmp_path}/copy"
+    streaming.stream_first_pitch_detail(spark, data_dir, out)
+
+    shutil.copytree(out, copy, ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(StreamingQueryException, match="use a new folder"):
+        streaming.stream_first_pitch_detail(spark, data_dir, copy)
+    with pytest.raises(ValueError, match="use a new folder"):
+        streaming.stream_first_pitch_detail(spark, data_dir, out, Season(game_type="S"))
+    add_file(data_dir, "roster", roster_of(2))
+    with pytest.raises(ValueError, match="use a new folder"):
+        streaming.stream_first_pitch_detail(spark, data_dir, out)
+
+
 def test_only_pitchers_whose_best_fetch_changed_are_republished(spark, tmp_path):
     april, may = date(2026, 4, 13), date(2026, 5, 11)
     first = [response(pitcher, [pitch()], pitcher=pitcher, attempt=2) for pitcher in (1, 2, 3)]
