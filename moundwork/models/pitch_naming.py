@@ -4,9 +4,11 @@ Each of a pitcher's pitches is a bell-shaped cloud around its own mean, and a pi
 of the likeliest cloud. Wider league-wide clouds stand by for pitches and pitchers never seen.
 """
 
+import math
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork.functions.nulls import all_present
@@ -23,6 +25,42 @@ MEASUREMENTS = ["release_speed", "release_spin_rate", "pfx_x", "pfx_z"]
 BASELINE_NAMES = 10
 
 
+@dataclass(frozen=True)
+class _Shape:
+    """The variances that a family of clouds is taken to share.
+
+    A pitch's cost under a cloud is minus twice the log of the cloud's weight times its density.
+    """
+
+    variances: dict[str, float]
+
+    @classmethod
+    def typical_of(cls, clouds: DataFrame, wider: "_Shape | None" = None) -> "_Shape":
+        """The clouds' mean variances. Where they do not vary at all, ``wider`` stands in."""
+        means = clouds.agg(*(_weighted(F.col(f"variance_{name}")) for name in MEASUREMENTS)).first()
+        fallback = wider.variances if wider else dict.fromkeys(MEASUREMENTS, 1.0)
+        found = zip(MEASUREMENTS, means, strict=True)
+        return cls(fallback | {name: value for name, value in found if value and value > 1e-6})
+
+    def candidate(self, weight: Column) -> Column:
+        """A cloud's name and means, with the part of its cost that is the same for every pitch."""
+        fixed_cost = sum(map(math.log, self.variances.values())) - 2 * F.log(weight)
+        means = (F.col(f"mean_{name}").alias(name) for name in MEASUREMENTS)
+        return F.struct(fixed_cost.alias("cost"), "pitch_name", *means)
+
+    def cheapest(self, candidates: str) -> Column:
+        """The ``cost`` and ``pitch_name`` of the candidate that suits the row's pitch best."""
+
+        def priced(cloud: Column) -> Column:
+            cost = cloud["cost"]
+            for name, variance in self.variances.items():
+                gap = F.col(name) - cloud[name]
+                cost += gap * gap / variance
+            return F.struct(cost.alias("cost"), cloud["pitch_name"].alias("pitch_name"))
+
+        return F.array_min(F.transform(candidates, priced))
+
+
 def impute_unnamed_pitches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: date = HOLDOUT_START
 ) -> DataFrame:
@@ -61,33 +99,36 @@ def name_by_measurements(training: DataFrame, pitches: DataFrame) -> DataFrame:
     """Add ``predicted_name`` and ``baseline_name`` to ``pitches``; null without training rows."""
     own = materialize(_clouds(_as_right_handed(training)))
     league = materialize(_pooled(own, "pitch_name"))
-    overall = _pooled(league).first()
+    overall_shape = _Shape.typical_of(_pooled(league))
+    league_shape = _Shape.typical_of(league, overall_shape)
+    own_shape = _Shape.typical_of(own, league_shape)
 
     # A pitcher's cloud weighs as much as its pitches; the league's clouds share the weight of one.
     own_clouds = own.groupBy("pitcher").agg(
-        F.collect_list(_candidate(F.col("count"), overall, "within")).alias("own_clouds")
+        F.collect_list(own_shape.candidate(F.col("count"))).alias("own_clouds")
+    )
+    league_clouds = (
+        league.withColumn("share", F.col("count") / league.agg(F.sum("count")).scalar())
+        .agg(F.sort_array(F.collect_list(league_shape.candidate(F.col("share")))))
+        .scalar()
     )
-    league_share = F.col("count") / F.lit(overall["count"])
-    league_clouds = league.agg(
-        F.sort_array(F.collect_list(_candidate(league_share, overall, "part")))
-    ).scalar()
     common_means = (
         league.orderBy(F.desc("count"), "pitch_name")
         .limit(BASELINE_NAMES)
-        .agg(F.collect_list(_candidate(F.lit(1), overall, "variance")))
+        .agg(F.collect_list(overall_shape.candidate(F.lit(1))))
         .scalar()
     )
 
     # No league cloud costs less than its fixed part, so a good own match ends the search.
     own_best = F.col("own_best")
     likeliest = F.when(own_best["cost"] < F.get("league_clouds", 0)["cost"], own_best).otherwise(
-        F.least(own_best, _cheapest(F.col("league_clouds"), overall, "part"))
+        F.least(own_best, league_shape.cheapest("league_clouds"))
     )
-    nearest = _cheapest(F.col("common_means"), overall, "variance")
+    nearest = overall_shape.cheapest("common_means")
     return (
         lookup_join(_as_right_handed(pitches), own_clouds, ["pitcher"], "left", spread=["game_pk"])
         .withColumns({"league_clouds": league_clouds, "common_means": common_means})
-        .withColumn("own_best", _cheapest(F.col("own_clouds"), overall, "within"))
+        .withColumn("own_best", own_shape.cheapest("own_clouds"))
         .select(
             *pitches.drop(*MEASUREMENTS).columns,
             likeliest["pitch_name"].alias("predicted_name"),
@@ -105,56 +146,23 @@ def _as_right_handed(pitches: DataFrame) -> DataFrame:
 
 def _clouds(training: DataFrame) -> DataFrame:
     """Per pitcher and name: the count, and each measurement's mean and variance."""
-    moments = []
-    for name in MEASUREMENTS:
-        moments += [F.avg(name).alias(f"mean_{name}")]
-        moments += [F.var_pop(name).alias(f"{kind}_{name}") for kind in ("variance", "within")]
-    return training.groupBy("pitcher", "pitch_name").agg(F.count("*").alias("count"), *moments)
+    return training.groupBy("pitcher", "pitch_name").agg(
+        F.count("*").alias("count"),
+        *(F.avg(name).alias(f"mean_{name}") for name in MEASUREMENTS),
+        *(F.var_pop(name).alias(f"variance_{name}") for name in MEASUREMENTS),
+    )
 
 
 def _pooled(clouds: DataFrame, *keys: str) -> DataFrame:
-    """Merge clouds, keeping three variances of each measurement.
-
-    ``variance`` is that of the merged cloud, ``part`` the mean one of the clouds that went into
-    it, and ``within`` the mean one of a single pitcher's pitch.
-    """
-
-    def weighted(value: Column) -> Column:
-        return F.sum(F.col("count") * value) / F.sum("count")
-
+    """The clouds that would result from putting together the pitches of those with equal keys."""
     moments = []
     for name in MEASUREMENTS:
-        mean, part = F.col(f"mean_{name}"), weighted(F.col(f"variance_{name}"))
-        moments += [
-            weighted(mean).alias(f"mean_{name}"),
-            (part + weighted(mean * mean) - weighted(mean) ** 2).alias(f"variance_{name}"),
-            part.alias(f"part_{name}"),
-            weighted(F.col(f"within_{name}")).alias(f"within_{name}"),
-        ]
+        mean, variance = F.col(f"mean_{name}"), F.col(f"variance_{name}")
+        pooled_variance = _weighted(variance + mean * mean) - _weighted(mean) ** 2
+        moments.append(_weighted(mean).alias(f"mean_{name}"))
+        moments.append(pooled_variance.alias(f"variance_{name}"))
     return clouds.groupBy(*keys).agg(F.sum("count").alias("count"), *moments)
 
 
-def _variance(overall: Row, kind: str, name: str) -> float:
-    """A cloud's variance, kept from collapsing when the training pitches barely vary."""
-    total = overall[f"variance_{name}"] or 0.0
-    return max(overall[f"{kind}_{name}"], total / 1000) if total > 1e-6 else 1.0
-
-
-def _candidate(weight: Column, overall: Row, kind: str) -> Column:
-    """A cloud's name and means, with the part of its cost that is the same for every pitch."""
-    volume = sum(F.log(F.lit(_variance(overall, kind, name))) for name in MEASUREMENTS)
-    means = (F.col(f"mean_{name}").alias(name) for name in MEASUREMENTS)
-    return F.struct((volume - 2 * F.log(weight)).alias("cost"), "pitch_name", *means)
-
-
-def _cheapest(candidates: Column, overall: Row, kind: str) -> Column:
-    """The candidate of least cost, which is minus twice the log of weight times density."""
-
-    def priced(cloud: Column) -> Column:
-        cost = cloud["cost"]
-        for name in MEASUREMENTS:
-            gap = F.col(name) - cloud[name]
-            cost += gap * gap / _variance(overall, kind, name)
-        return F.struct(cost.alias("cost"), cloud["pitch_name"].alias("pitch_name"))
-
-    return F.array_min(F.transform(candidates, priced))
+def _weighted(value: Column) -> Column:
+    return F.sum(F.col("count") * value) / F.sum("count")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -21,6 +22,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without it, two threads could each put back the value that the other had lowered.
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` override ``SESSION_DEFAULTS``.
@@ -34,9 +38,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 @contextmanager
 def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
     """Hold a numeric tuning setting to ``limit`` for the enclosed calls, then put it back."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(before), limit))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _SETTINGS_LOCK:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(before), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -2,12 +2,14 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import SparkSession
 
 from moundwork import build_session
 from moundwork.storage import files
+from moundwork.storage.published import SUMMARY_CSV, PublishedFolder
 from tests.messy_league import messy_tables
 from tests.support import write_tables
 
@@ -41,23 +43,30 @@ def set_conf(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, value)
 
 
+@contextmanager
+def _stopping(owner: object, function: str, when: Callable[[object], bool]) -> Iterator[None]:
+    """Make the enclosed job stop at the first call whose second argument meets ``when``."""
+    original = getattr(owner, function)
+
+    def call_or_stop(*arguments: object, **options: object) -> None:
+        if when(arguments[1]):
+            raise InterruptedError("stopped by the test")
+        original(*arguments, **options)
+
+    with patch.object(owner, function, call_or_stop), pytest.raises(Exception, match="by the test"):
+        yield
+
+
+@pytest.fixture
+def stop_at() -> Callable[[str], AbstractContextManager]:
+    """Stop a job after it has written a version's data, just before the note for it."""
+    return lambda note: _stopping(files, "write_note", lambda location: location.endswith(note))
+
+
 @pytest.fixture
-def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
-    """Make the enclosed job stop after writing a version's data, just before the note for it."""
-    write_note = files.write_note
-
-    @contextmanager
-    def stopping(note: str) -> Iterator[None]:
-        def write_or_stop(spark: SparkSession, location: str, content: dict) -> None:
-            if location.endswith(note):
-                raise InterruptedError("stopped by the test")
-            write_note(spark, location, content)
-
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(files, "write_note", write_or_stop)
-            yield
-
-    return stopping
+def stop_before_summaries() -> Callable[[], AbstractContextManager]:
+    """Stop a job between writing the detail files and the summary files."""
+    return lambda: _stopping(PublishedFolder, "write", lambda kind: kind == SUMMARY_CSV)
 
 
 @pytest.fixture(scope="session")

@@ -114,8 +114,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement, data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order. Fractions may differ by rounding noise."""
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert expected.num_rows > 0, "these tables give the job nothing to do"
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

@@ -2,10 +2,8 @@
 
 from datetime import date, datetime
 
-import pytest
-
 from moundwork import jobs, quality
-from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV, PublishedFolder
+from moundwork.storage.published import DETAIL_CSV, PublishedFolder
 from tests.support import (
     add_file,
     pitch,
@@ -111,7 +109,7 @@ def test_refresh_replaces_only_pitchers_with_newer_rows(spark, tmp_path):
     assert all(published(tmp_path, kind)[2] == before[kind][2] for kind in before)
 
 
-def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, monkeypatch):
+def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, stop_before_summaries):
     pitches = [pitch(), pitch(pitcher=2, pitch_name=" ", pitch_type=None), pitch(pitcher=3)]
     data_dir = write_tables(tmp_path / "in", pitches=pitches, roster=roster_of(1, 2, 3, 4))
     out = tmp_path / "out"
@@ -119,15 +117,7 @@ def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, monk
     finished = published(out, "summary")
 
     add_file(data_dir, "pitches", [pitch(pitcher=3, game_pk=11), pitch(pitcher=4)])
-    write = PublishedFolder.write
-
-    def stop_before_summaries(folder, kind, *arguments, **options):
-        if kind == SUMMARY_CSV:
-            raise InterruptedError
-        write(folder, kind, *arguments, **options)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(PublishedFolder, "write", stop_before_summaries)
+    with stop_before_summaries():
         jobs.resume_season_update(spark, data_dir, str(out))
     # A half-written file, made up to look like what a stopped write leaves behind.
     leftover = out / "summary" / ".spark-staging-1" / "pitcher=4"

@@ -1,25 +1,46 @@
 """Every job that SQL can describe returns exactly what its statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from moundwork.catalog import JOBS
 from moundwork.sql_specs import has_sql_spec, sql_spec
-from tests.support import assert_matches_sql
+from tests.support import assert_same_table, run_sql
+
+COMPARISONS = [
+    *((name, "messy_dir") for name in JOBS if has_sql_spec(name)),
+    ("first_pitch_summary", "sample_dir"),
+    ("season_update_run", "sample_dir"),
+    ("sink_detail_csv", "sample_dir"),
+]
+
 
-SPECIFIED = sorted(filter(has_sql_spec, JOBS))
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected tests' jobs, run four at a time because none of them fills the machine."""
 
+    def run(name: str, data_dir: str):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_sql_on_messy_tables(spark, messy_dir, name):
-    result = JOBS[name](spark, messy_dir)
-    assert_matches_sql(result, sql_spec(name), messy_dir)
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", ["first_pitch_summary", "sink_detail_csv", "season_update_run"])
-def test_season_job_matches_sql_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sql_spec(name), sample_dir)
+@pytest.mark.parametrize(("name", "tables"), COMPARISONS)
+def test_job_matches_its_sql(request, outcomes, name, tables):
+    expected = run_sql(sql_spec(name), request.getfixturevalue(tables))
+    assert_same_table(outcomes[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (10 if name == "filter_funnel" else 0)
+@pytest.mark.parametrize(("name", "tables"), [(name, "empty_dir") for name in JOBS])
+def test_job_copes_with_empty_tables(outcomes, name, tables):
+    assert outcomes[name, tables].result().num_rows == (10 if name == "filter_funnel" else 0)

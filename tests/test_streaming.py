@@ -83,7 +83,9 @@ def test_a_live_folder_refuses_other_pitchers_dates_or_checkpoints(spark, tmp_pa
         streaming.stream_first_pitch_detail(spark, data_dir, out)
 
 
-def test_only_pitchers_whose_best_fetch_changed_are_republished(spark, tmp_path):
+def test_only_pitchers_with_a_new_best_fetch_are_republished(
+    spark, tmp_path, stop_before_summaries
+):
     april, may = date(2026, 4, 13), date(2026, 5, 11)
     first = [response(pitcher, [pitch()], pitcher=pitcher, attempt=2) for pitcher in (1, 2, 3)]
     data_dir = write_tables(tmp_path / "in", feed_responses=first, roster=roster_of(1, 2, 3))
@@ -101,6 +103,8 @@ def test_only_pitchers_whose_best_fetch_changed_are_republished(spark, tmp_path)
         response(8, [], pitcher=3),
     ]
     add_file(data_dir, "feed_responses", late)
+    with stop_before_summaries():
+        streaming.stream_refresh_outputs(spark, data_dir, str(tmp_path))
     result = streaming.stream_refresh_outputs(spark, data_dir, str(tmp_path))
 
     expected = [(1, may, "Sinker"), (2, april, "Cutter")]
