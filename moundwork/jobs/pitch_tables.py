@@ -8,7 +8,7 @@ from moundwork.operators.joins import lookup_join
 from moundwork.operators.ranking import leading_ties
 from moundwork.operators.roster import listed_only
 from moundwork.plans.feed import Feed
-from moundwork.schema import DECLARED, PITCHES, PLACEMENT
+from moundwork.schema import DECLARED, PITCHES, PLACEMENT, ROW_INDEX
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources.responses import named_pitches, used_responses
 from moundwork.sources.tables import declared_columns
@@ -32,18 +32,12 @@ def scan_pitches(
     ``missing_columns`` says what they lack. They never end the run.
     """
     feed = Feed(spark, data_dir)
-    pitches = feed.pitches.select(declared_columns(feed.pitches))
-    unplaced = pitches.where(~all_present(PLACEMENT))
+    unplaced = feed.pitches.where(~all_present(PLACEMENT)).select(declared_columns(feed.pitches))
     write_table(
         unplaced.withColumn("missing_columns", missing_names(PLACEMENT)),
         f"{out_dir or new_folder(spark, 'scan')}/quarantine",
     )
-    return pitches_of(pitches, feed.roster if pitchers is None else pitchers, season)
-
-
-def pitches_of(pitches: DataFrame, pitchers: DataFrame, season: Season) -> DataFrame:
-    """The given pitchers' placeable rows within the season's dates, of every game type."""
-    return listed_only(pitches.where(all_present(PLACEMENT) & season.covers_date()), pitchers)
+    return _pitches_of(feed, feed.roster if pitchers is None else pitchers, season)
 
 
 def latest_pitches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +57,7 @@ def merge_refetched_seasons(
     feed = Feed(spark, data_dir)
     folder = out_dir or new_folder(spark, "refetched")
     table = VersionedTable(spark, f"{folder}/pitches", REFETCHED_PITCHES)
-    stored = pitches_of(feed.pitches, feed.roster, season)
+    stored = _pitches_of(feed, feed.roster, season)
     table.append(1, stored.withColumn("run_date", F.lit(None).cast("date")))
 
     responses = listed_only(used_responses(feed.responses), feed.roster, spread="response_id")
@@ -86,4 +80,11 @@ def replace_with_newest_fetch(table: VersionedTable, fetched: DataFrame) -> None
         later = dated.where(F.col("game_date") >= F.col("horizon")).drop("horizon")
         return later.unionByName(inserted)
 
-    table.revise(table.latest_version() + 1, horizons.select("pitcher"), rebuild)
+    version = table.latest_version() + 1
+    table.revise(version, horizons.select("pitcher"), rebuild, spread=["game_pk"])
+
+
+def _pitches_of(feed: Feed, pitchers: DataFrame, season: Season) -> DataFrame:
+    """The given pitchers' placeable rows within the season's dates, of every game type."""
+    placed = feed.pitches.where(all_present(PLACEMENT) & season.covers_date())
+    return listed_only(placed, pitchers, spread=ROW_INDEX).select(declared_columns(placed))

@@ -27,6 +27,9 @@ GRID = {
 SCATTER = 3.5
 SAME_PITCH = 2.5
 
+# The centres have settled when none moves by this many grid steps.
+SETTLED = 0.05
+
 # A group smaller than either of these is too thin to call a pitch. Its throws become strays.
 MIN_PITCHES = 10
 MIN_SHARE = 0.01
@@ -120,18 +123,18 @@ def _centres(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
     smallest = max(MIN_PITCHES, MIN_SHARE * weights.sum())
     while True:
         gaps = _squared_gaps(points, centres)
-        members = np.zeros_like(gaps)
-        members[np.arange(len(points)), gaps.argmin(axis=1)] = weights
-        members[gaps > SCATTER**2] = 0
-        members = members[:, members.any(axis=0)]
-        sizes = members.sum(axis=0)
-        means = members.T @ points / sizes[:, None]
+        inside = gaps.min(axis=1) <= SCATTER**2
+        labels = np.unique(gaps.argmin(axis=1)[inside], return_inverse=True)[1]
+        sizes = np.bincount(labels, weights[inside])
+        sums = [np.bincount(labels, (weights * axis)[inside]) for axis in points.T]
+        means = np.column_stack(sums) / sizes[:, None]
 
         crowded = (_squared_gaps(means, means) < SAME_PITCH**2).sum(axis=1) > 1
-        redundant = np.flatnonzero(crowded | (sizes < smallest))
-        if len(redundant) and len(means) > 1:
-            means = np.delete(means, redundant[sizes[redundant].argmin()], axis=0)
-        if np.array_equal(means, centres):
+        redundant = sorted(np.flatnonzero(crowded | (sizes < smallest)), key=sizes.__getitem__)
+        if redundant and len(means) > 1:
+            # Only the smallest third goes at a time: the others may inherit their points.
+            means = np.delete(means, redundant[: max(len(redundant) // 3, 1)], axis=0)
+        if means.shape == centres.shape and np.abs(means - centres).max() < SETTLED:
             return centres
         centres = means
 
@@ -146,4 +149,4 @@ def _seeds(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def _squared_gaps(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+    return sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T, strict=True))

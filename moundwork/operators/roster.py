@@ -30,14 +30,14 @@ def reduce_listed(
     return with_pitcher_name(reduced, roster).select(*reduced.columns)
 
 
-def with_pitcher_name(rows: DataFrame, roster: DataFrame) -> DataFrame:
+def with_pitcher_name(rows: DataFrame, roster: DataFrame, spread: str = "game_pk") -> DataFrame:
     """The rows of listed pitchers, led by ``pitcher`` and ``pitcher_name``.
 
-    Rows that carry a game can be skewed towards one pitcher. Per-pitcher aggregates cannot, so
-    they take a plain join.
+    A busy pitcher's rows are divided by the ``spread`` column. Rows without it are taken to be
+    per-pitcher aggregates, which cannot be skewed.
     """
-    if "game_pk" in rows.columns:
-        named = lookup_join(rows, roster, ["pitcher"], spread=["game_pk"])
+    if spread in rows.columns:
+        named = lookup_join(rows, roster, ["pitcher"], spread=[spread])
     else:
         named = rows.join(roster, "pitcher")
     return named.select("pitcher", "pitcher_name", *rows.drop("pitcher").columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.functions.nulls import all_present
+from moundwork.operators.joins import lookup_join
 from moundwork.schema import APPEARANCE, OUTING, PLACEMENT
 from moundwork.season import Season
 
@@ -22,9 +23,10 @@ def start_keys(pitches: DataFrame) -> DataFrame:
     return pitches.where(F.col("inning") == 1).select(*OUTING).distinct()
 
 
-def pitches_in_starts(pitches: DataFrame) -> DataFrame:
-    """Every row of every start, as often as it occurs."""
-    return pitches.join(start_keys(pitches), OUTING, "left_semi").select(*pitches.columns)
+def pitches_in_starts(pitches: DataFrame, spread: str = "at_bat_number") -> DataFrame:
+    """Every row of every start, as often as it occurs. ``spread`` divides a swollen start."""
+    in_starts = lookup_join(pitches, start_keys(pitches), OUTING, "left_semi", spread=[spread])
+    return in_starts.select(*pitches.columns)
 
 
 def measure_starts(pitches: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moundwork.operators.appearances import FACT_SOURCES
 from moundwork.operators.starts import measure_starts, pitches_in_starts, season_pitches
 from moundwork.plans.feed import Feed
+from moundwork.schema import ROW_INDEX
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources import responses
 from moundwork.sources.tables import declared_columns
@@ -26,8 +27,8 @@ def semi_join_starts(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
     """Extract every pitch thrown in a start of the season, leaving out relief outings."""
-    pitches = Feed(spark, data_dir).pitches
-    return pitches_in_starts(season_pitches(pitches, season).select(declared_columns(pitches)))
+    pitches = season_pitches(Feed(spark, data_dir).pitches, season)
+    return pitches_in_starts(pitches, spread=ROW_INDEX).select(declared_columns(pitches))
 
 
 def opening_pitches(spark: SparkSession, data_dir: str) -> DataFrame:

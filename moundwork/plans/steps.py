@@ -13,9 +13,9 @@ from moundwork.operators.ranking import first_rows, number_by_date
 from moundwork.operators.roster import with_pitcher_name
 from moundwork.operators.starts import season_pitches
 from moundwork.plans.feed import Feed
-from moundwork.schema import APPEARANCE, DETAIL_FILE
+from moundwork.schema import APPEARANCE, DETAIL_FILE, ROSTER, ROW_ID, ROW_INDEX
 from moundwork.season import DEFAULT_SEASON, EVERY_GAME, Season
-from moundwork.sources.tables import ROW_ID, declared_columns, with_row_id
+from moundwork.sources.tables import declared_columns
 from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV
 from moundwork.storage.workspace import materialize
 
@@ -31,7 +31,8 @@ def filter_regular_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the pitches of listed pitchers and attach their names."""
     feed = Feed(spark, data_dir)
-    return with_pitcher_name(_declared(feed), feed.roster)
+    named = with_pitcher_name(feed.pitches, feed.roster, spread=ROW_INDEX)
+    return named.select(*ROSTER, *declared_columns(named.drop(*ROSTER)))
 
 
 def filter_identified_pitch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def pa_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_pitch_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the earliest identified pitch of every plate appearance, keeping all rows."""
-    pitches = with_row_id(Feed(spark, data_dir).pitches).where(all_present(_KEY))
+    pitches = Feed(spark, data_dir).pitches.where(all_present(_KEY))
     flagged = sequence.flag_first_pitches(pitches, ROW_ID)
     return flagged.select(*_pitch_columns(pitches), "first_pitch")
 

@@ -102,6 +102,10 @@ APPEARANCE = [*OUTING, "at_bat_number"]
 HALF_INNING = [*OUTING, "inning", "inning_topbot"]
 ADDRESS = ["game_pk", "at_bat_number", "pitch_number"]
 
+# Where a feed row is stored. It tells exact copies apart, the same way in a retried task.
+ROW_INDEX = "_row"
+ROW_ID = [ROW_INDEX, "_file"]
+
 # A pitch that lacks one of these cannot be placed in an outing.
 PLACEMENT = ["pitcher", "game_pk", "game_date", "inning", "inning_topbot", "at_bat_number"]
 

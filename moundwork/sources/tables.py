@@ -11,12 +11,11 @@ from moundwork.functions.buckets import BucketRule
 from moundwork.functions.names import PITCH_NAMES
 from moundwork.sources.csv_files import read_pitch_csv
 from moundwork.storage import files
+from moundwork.storage.workspace import materialize
 
 # Rules are compiled into the query plan, so their number has to stay that of a configuration.
 MAX_BUCKET_RULES = 10_000
 
-ROW_ID = ["_row", "_file"]
-
 
 class SchemaError(ValueError):
     """A table does not have the columns that the jobs need."""
@@ -40,13 +39,6 @@ def declared_columns(pitches: DataFrame) -> list[str]:
     return [name for name in schema.DECLARED if name in pitches.columns]
 
 
-def with_row_id(table: DataFrame) -> DataFrame:
-    """Add ``ROW_ID`` to a Parquet scan. It comes from the files, so a retried task repeats it."""
-    return table.withColumns(
-        {"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
-    )
-
-
 def where_by_file(table: DataFrame, condition: Column) -> DataFrame:
     """Filter a Parquet scan, opening only the files in which some row meets the condition.
 
@@ -78,14 +70,17 @@ class Tables:
 
     @cached_property
     def pitches(self) -> DataFrame:
-        """The stored feed, read with its own schema so that absent columns are noticed.
+        """The stored feed and its ``ROW_ID``, read with its own schema so that gaps are noticed.
 
         A folder may hold it as CSV files in ``pitches.csv`` instead, which serves the season job.
         """
         stored, as_csv = self.path("pitches"), f"{self.data_dir}/pitches.csv"
         if files.exists(self.spark, as_csv) and not files.exists(self.spark, stored):
-            return read_pitch_csv(self.spark, as_csv, self.codes)
-        return check_declared(self.spark.read.parquet(stored))
+            pitches = materialize(read_pitch_csv(self.spark, as_csv, self.codes))
+        else:
+            pitches = check_declared(self.spark.read.parquet(stored))
+        place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
+        return pitches.withColumns(dict(zip(schema.ROW_ID, place, strict=True)))
 
     @cached_property
     def roster(self) -> DataFrame:

@@ -7,11 +7,13 @@ exists, readers and a restarted job see the previous version.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.operators.joins import lookup_join
 from moundwork.schema import Layout, ddl
 from moundwork.storage import files
 from moundwork.storage.workspace import no_rows, write_table
@@ -70,18 +72,24 @@ class VersionedTable:
             self._commit(version, self._clustered(rows), untouched=self._files(version - 1))
 
     def revise(
-        self, version: int, keys: DataFrame, rebuild: Callable[[DataFrame], DataFrame]
+        self,
+        version: int,
+        keys: DataFrame,
+        rebuild: Callable[[DataFrame], DataFrame],
+        spread: Sequence[str] = (),
     ) -> None:
         """Write a version in which ``rebuild(rows)`` replaces the rows that match ``keys``.
 
-        Every file that holds a value of the first key column is rewritten, and no other.
+        Every file that holds a value of the first key column is rewritten, and no other. If one
+        key can have very many rows, name columns to ``spread`` them by.
         """
         if self.has(version):
             return
         affected = self._files_with(version - 1, keys)
         stored = self._scan(affected)
-        kept = stored.join(keys, keys.columns, "left_anti")
-        rebuilt = self._clustered(rebuild(stored.join(keys, keys.columns, "left_semi")))
+        join = partial(lookup_join, stored, spread=spread) if spread else stored.join
+        kept = join(keys, keys.columns, "left_anti")
+        rebuilt = self._clustered(rebuild(join(keys, keys.columns, "left_semi")))
         self._commit(version, rebuilt.unionByName(kept), self._files(version - 1) - affected)
 
     def superseded_files(self) -> list[str]:

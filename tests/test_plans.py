@@ -12,7 +12,7 @@ from moundwork.catalog import JOBS
 from moundwork.operators.joins import lookup_join
 from moundwork.sources.tables import Tables, where_by_file
 from moundwork.sql_specs import sql_spec
-from tests.support import add_file, assert_matches_sql, pitch, rows_of, write_tables
+from tests.support import add_file, assert_matches_sql, pitch, roster_of, rows_of, write_tables
 
 
 @pytest.fixture
@@ -84,6 +84,14 @@ def test_copies_of_one_pitch_are_flagged_once_and_spread_out(spark, tmp_path, no
     assert largest_partition_share(flagged) < 0.2
 
 
+@pytest.mark.parametrize("name", ["join_roster", "scan_pitches", "semi_join_starts"])
+def test_joins_that_keep_every_copy_spread_them_out(spark, tmp_path, no_broadcasts, name):
+    data_dir = write_tables(tmp_path, pitches=[pitch()] * 20_000, roster=roster_of(1))
+    result = JOBS[name](spark, data_dir)
+    assert result.count() == 20_000
+    assert largest_partition_share(result) < 0.4
+
+
 @pytest.mark.parametrize(
     "name",
     [
