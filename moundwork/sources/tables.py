@@ -70,7 +70,7 @@ class Tables:
 
     @cached_property
     def pitches(self) -> DataFrame:
-        """The stored feed and its ``ROW_ID``, read with its own schema so that gaps are noticed.
+        """The stored feed, checked for the declared columns, with its ``ROW_ID``.
 
         A folder may hold it as CSV files in ``pitches.csv`` instead, which serves the season job.
         """

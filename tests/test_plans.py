@@ -59,12 +59,13 @@ def test_tie_breakers_that_cannot_matter_are_not_read(spark, sample_dir, plan_of
 
 
 def test_files_without_newly_fetched_rows_are_not_scanned(spark, tmp_path):
-    data_dir = write_tables(tmp_path, pitches=[pitch()])
+    folder = tmp_path / "a feed, 100% new"
+    data_dir = write_tables(folder, pitches=[pitch()])
     add_file(data_dir, "pitches", [pitch(), pitch(game_pk=11, fetched_at=datetime(2026, 6, 1))])
     recent = where_by_file(Tables(spark, data_dir).pitches, F.col("fetched_at") > "2026-05-01")
 
     # The older file is spoilt on purpose: scanning it would now fail.
-    (tmp_path / "pitches.parquet" / "part-000.parquet").write_text("not Parquet")
+    (folder / "pitches.parquet" / "part-000.parquet").write_text("not Parquet")
     assert rows_of(recent, "game_pk") == [(11,)]
 
 
