@@ -6,6 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 # The folders that materialize has made inside the innermost temporary_steps block.
 _own_steps: ContextVar[list[str]] = ContextVar("own_steps")
 
+# The folder behind each table that materialize has returned.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -54,9 +58,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     folder = new_folder(rows.sparkSession, "step")
     stored = write_table(rows, folder, partition_by)
     _own_steps.get([]).append(folder)
+    _step_folders[stored] = folder
     return stored
 
 
+def release(*steps: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so a loop need not treat its first input specially.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            _remove_step(step.sparkSession, folder)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """On leaving, remove the tables that ``materialize`` created inside the block, and only those.
@@ -70,11 +85,15 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     finally:
         _own_steps.reset(token)
         for folder in created:
-            system, path = files.locate(spark, folder)
-            system.delete(path, True)
+            _remove_step(spark, folder)
 
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty table with the given columns."""
     columns = [F.lit(None).cast(sql_type).alias(name) for name, sql_type in layout.items()]
     return spark.range(0).select(*columns).where(F.lit(False))
+
+
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    system, path = files.locate(spark, folder)
+    system.delete(path, True)
