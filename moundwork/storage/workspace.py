@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -73,15 +73,23 @@ def release(*steps: DataFrame) -> None:
 
 
 @contextmanager
-def temporary_steps(spark: SparkSession) -> Iterator[None]:
+def temporary_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """On leaving, remove the tables that ``materialize`` created inside the block, and only those.
 
-    A job's result may still read them, so use or save it before the block ends.
+    A job's result may still read them, so use or save it before the block ends. The block gets a
+    function with which to spare one of the tables, which then belongs to the enclosing block.
     """
     created: list[str] = []
+    enclosing = _own_steps.get([])
+
+    def keep(step: DataFrame) -> DataFrame:
+        created.remove(_step_folders[step])
+        enclosing.append(_step_folders[step])
+        return step
+
     token = _own_steps.set(created)
     try:
-        yield
+        yield keep
     finally:
         _own_steps.reset(token)
         for folder in created:
