@@ -9,9 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.llm.support.tasks import map_texts, ship_package
+from moundwork.llm.support.hash_filter import HashFilter
+from moundwork.llm.support.tasks import map_batches, map_texts, ship_package, whole_text
 from moundwork.llm.support.words import Kind, count_kinds, gram_hashes, split_words
-from moundwork.operators.sizing import fits_broadcast
+from moundwork.storage.workspace import materialize, release
 
 # The statistics, each with its rough value in prose. A few words say little, so the ratios count
 # some words of such prose beside the text's own.
@@ -98,20 +99,28 @@ def train_quality_model(
     once, and a repeated document as often as it occurs.
     """
     label = F.col(label_col).cast("int")
-    known = (
+    known = materialize(
         labels.where(label.isin(0, 1))
-        .groupBy(F.col(id_col).alias("id"))
+        .groupBy(F.col(id_col).cast("string").alias("id"))
         .agg(F.min(label).alias("label"), F.max(label).alias("highest"))
         .where(F.col("label") == F.col("highest"))
+        .withColumn("id_hash", F.xxhash64("id"))
     )
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    statistics = text_statistics(F.col("text")).alias("statistics")
-    # Few labels pick their texts where they lie. With many, shuffling statistics beats texts.
-    if fits_broadcast(labels):
-        examples = texts.join(F.broadcast(known), "id").select("label", statistics)
-    else:
-        examples = texts.select("id", statistics).join(known, "id")
-    return fit_discriminant(examples, shrinkage)
+    # A filter of fixed size picks the labelled texts where they lie. Only statistics are shuffled.
+    labelled = docs.sparkSession.sparkContext.broadcast(HashFilter.of(known, "id_hash"))
+
+    def describe(batch: pa.RecordBatch) -> list:
+        picked = batch.take(labelled.value.candidates(batch["id_hash"].to_numpy()))
+        return [picked["id"], [_statistics(text.as_py()) for text in picked["text"]]]
+
+    texts = docs.select(
+        F.col(id_col).cast("string").alias("id"), whole_text(F.col(text_col)).alias("text")
+    ).withColumn("id_hash", F.xxhash64("id"))
+    examples = map_batches(texts, describe, "id string, statistics array<double>")
+    model = fit_discriminant(examples.join(known, "id"), shrinkage)
+    release(known)
+    labelled.unpersist()
+    return model
 
 
 def fit_discriminant(examples: DataFrame, shrinkage: float) -> QualityModel:
