@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from moundwork.llm.support.batch_encoder import id_type, load_batch_encoder
 from moundwork.llm.support.hilbert import hilbert_keys
 from moundwork.llm.support.tasks import map_batches, whole_text
-from moundwork.llm.support.vocabularies import id_type, load_packed_encoder, load_vocabulary
+from moundwork.llm.support.vocabularies import load_vocabulary
 from moundwork.llm.support.words import scramble
 from moundwork.storage.workspace import materialize
 
@@ -97,15 +98,16 @@ def _joined(parts: Column) -> Column:
 
 
 def _encode(vocabulary_file: str, end_id: int, texts: pa.RecordBatch) -> list:
-    encoder = load_packed_encoder(vocabulary_file)
+    encoder = load_batch_encoder(vocabulary_file)
     buckets, directions = _projection(encoder.vocabulary.size)
     end = np.array(end_id, encoder.dtype).tobytes()
-    packed = [encoder.encode(text.as_py()) + end for text in texts["text"]]
+    packed = pc.binary_join_element_wise(encoder.encode(texts["text"]), end, b"")
 
-    sizes = np.array([len(ids) for ids in packed]) // encoder.dtype.itemsize
+    sizes = pc.binary_length(packed).to_numpy().astype(np.int64) // encoder.dtype.itemsize
     points = np.empty((len(packed), _DIMENSIONS))
     for row, ids in enumerate(packed):
-        counts = np.bincount(buckets[np.frombuffer(ids, encoder.dtype)], minlength=_HASH_BUCKETS)
+        tokens = np.frombuffer(ids.as_buffer(), encoder.dtype)
+        counts = np.bincount(buckets.take(tokens), minlength=_HASH_BUCKETS)
         # Roots of shares make a unit vector in which the commonest tokens do not drown the rest.
         points[row] = np.sqrt(counts / sizes[row]) @ directions
 

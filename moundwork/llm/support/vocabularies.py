@@ -1,12 +1,9 @@
 """Public tokenizers behind one interface. Each worker loads a vocabulary file once."""
 
 import os
-import re
-from collections.abc import Callable
 from functools import cached_property, lru_cache
 from itertools import pairwise
 
-import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -96,74 +93,3 @@ def load_vocabulary(path: str) -> Vocabulary:
     if path.endswith(".json"):
         return JsonVocabulary(path)
     raise ValueError(f"a vocabulary is a .model or a .json file, not {path}")
-
-
-class _Memo(dict):
-    """A function's results for short keys. It starts afresh when full, which bounds its memory."""
-
-    def __init__(self, function: Callable, capacity: int) -> None:
-        self.function, self.capacity = function, capacity
-
-    def __missing__(self, key: bytes | str) -> bytes:
-        value = self.function(key)
-        if len(key) <= 40:
-            if len(self) >= self.capacity:
-                self.clear()
-            self[key] = value
-        return value
-
-
-class PackedEncoder:
-    """Encodes texts to the bytes of their ids, in the narrowest type that holds the vocabulary.
-
-    A tokenizer that lower-cases, drops white space and cuts letters from punctuation gives a word
-    the same ids wherever it stands. For such a one, words are encoded once and remembered, which
-    is several times faster and gives the same ids.
-    """
-
-    _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!\"#$%&)*,.:;?]*)")
-    _PROBE = " Two\tWords,\r\n\x0b\x0cÉté!?  x "
-    _PROBE_PARTS = ("two", "words", ",", "été", "!?", "x")
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self.dtype = id_type(vocabulary)
-        self.by_word = self._splits_words()
-        self._parts = _Memo(self._encode_whole, 690_000)
-        self._words = _Memo(self._encode_word, 340_000)
-
-    def encode(self, text: str) -> bytes:
-        if self.by_word:
-            return b"".join(map(self._words.__getitem__, text.encode().split()))
-        return self._encode_whole(text)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        if plain := self._PLAIN_WORD.fullmatch(text):
-            return self._parts[plain[1].lower()] + self._parts[plain[2]]
-        return self._encode_whole(text)
-
-    def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.vocabulary.ids(text), self.dtype).tobytes()
-
-    def _splits_words(self) -> bool:
-        if not isinstance(self.vocabulary, JsonVocabulary):
-            return False
-        steps = self.vocabulary.tokenizer
-        if steps.normalizer is None or steps.pre_tokenizer is None:
-            return False
-        text = steps.normalizer.normalize_str(self._PROBE)
-        parts = tuple(text[start:end] for _, (start, end) in steps.pre_tokenizer.pre_tokenize_str(text))
-        apart = b"".join(map(self._encode_whole, self._PROBE_PARTS))
-        return parts == self._PROBE_PARTS and apart == self._encode_whole(self._PROBE)
-
-
-def id_type(vocabulary: Vocabulary) -> np.dtype:
-    """The narrowest little-endian type for the vocabulary's ids."""
-    return np.dtype("<u2" if vocabulary.size <= 2**16 else "<u4")
-
-
-@lru_cache(maxsize=1)
-def load_packed_encoder(path: str) -> PackedEncoder:
-    """The worker's encoder for a vocabulary file, with what it remembers from earlier tasks."""
-    return PackedEncoder(load_vocabulary(path))

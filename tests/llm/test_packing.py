@@ -4,6 +4,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 
 from moundwork.llm.packing import assemble_sequences, pack_documents
 from moundwork.llm.queries import PACKING_VOCABULARY, packed_pieces
-from moundwork.llm.support.vocabularies import PackedEncoder, load_vocabulary, vocabulary_path
+from moundwork.llm.support.batch_encoder import BatchEncoder
+from moundwork.llm.support.vocabularies import load_vocabulary, vocabulary_path
 from tests.llm.corpus import ODD_ROWS, documents, prose, tally, with_clashes
 
 AWKWARD = [*"aJÀÖ×ßÿİΣ \t\n\x0b\x1c\x85\xa0.,!'s1\u030c漢", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
@@ -29,10 +31,13 @@ def path():
 @pytest.mark.parametrize("name", [PACKING_VOCABULARY, "byte_bpe_50k.json", "piece_bpe_32k.model"])
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(AWKWARD) | st.characters(max_codepoint=0x17F)))
-def test_remembered_words_give_the_tokenizers_own_ids(name, parts):
-    encoder, text = PackedEncoder(load_vocabulary(vocabulary_path(name))), "".join(parts)
+def test_words_encoded_apart_give_the_tokenizers_own_ids(name, parts):
+    encoder = BatchEncoder(load_vocabulary(vocabulary_path(name)))
+    texts = ["".join(parts), "", " ".join(parts), "".join(parts[::-1])]
+    encoded = encoder.encode(pa.array(["sliced off", *texts])[1:]).to_pylist()
     assert encoder.by_word == (name == PACKING_VOCABULARY)
-    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.vocabulary.ids(text)
+    for text, ids in zip(texts, encoded, strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == encoder.vocabulary.ids(text)
 
 
 def test_pieces_fill_the_sequences_and_give_back_every_document(spark, path, tiny_batches):
