@@ -43,20 +43,24 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once for several consumers, in a way that survives lost executors.
 
     The result is a Parquet table, so each consumer reads only its columns and joins are planned
     from its true size.
     """
     folder = new_folder(rows.sparkSession, "step")
-    stored = write_table(rows, folder, partition_by)
+    stored = write_table(rows, folder, partition_by, compression)
     _own_steps.get([]).append(folder)
     _step_folders[stored] = folder
     return stored
