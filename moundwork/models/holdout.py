@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.storage.workspace import write_table
+from moundwork.storage.results import write_result
 
 # The first day that models are scored on instead of trained on.
 HOLDOUT_START = date(2026, 8, 1)
@@ -25,6 +25,6 @@ def write_report(held_out: DataFrame, folder: str, **metrics: Column) -> None:
         F.count("*").alias("held_out_rows"),
         *(metric.alias(name) for name, metric in metrics.items()),
     )
-    report = write_table(figures, f"{folder}/report")
+    report = write_result(figures, f"{folder}/report")
     if _log.isEnabledFor(logging.INFO):
         _log.info("held-out results in %s: %s", folder, report.first().asDict())

@@ -1,22 +1,24 @@
 """Finding the starters whose opening mixes are most alike, without comparing all pairs.
 
-Pitchers are divided into cells, each around a pivot pitcher. A first search inside the pitcher's
-own cell gives a similarity to beat. The second visits another cell only if the wall between the
-two is near enough for someone behind it to beat that by more than ``SLACK``. Every rank is
-therefore within ``SLACK`` of the true best, and no candidate is dropped for any other reason.
-
-Searches are matrix products over tiles of about ``TILE`` pitchers a side, however crowded a cell
-is, and only the best few matches leave a tile.
+Equal mixes are searched once. The distinct ones are divided into a tree of cells, level by level,
+until no cell has more than ``CELL_SIZE``. A search of the mix's own cell gives a similarity to
+beat. Other cells are visited, the nearest first, only if a member could beat that by more than
+``SLACK``. Every rank is therefore within ``SLACK`` of the true best, and no candidate is dropped
+for any other reason. The tree is a table, and a task sees one cell and one ``TILE`` of visitors.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moundwork.functions.shares import share_within
+from moundwork.functions.shares import share_within, total_within
+from moundwork.models import mix_geometry
+from moundwork.operators.joins import lookup_join
 from moundwork.operators.ranking import first_rows
 from moundwork.plans.feed import Feed
 from moundwork.season import DEFAULT_SEASON, Season
@@ -25,14 +27,17 @@ from moundwork.storage.workspace import materialize
 NEIGHBOURS = 5
 SLACK = 0.049
 
-CELL_SIZE = 512
+CELL_SIZE = 64
 TILE = 2048
 
-# The pivots travel with every task. Beyond this many, cells grow and are cut into more tiles.
-MAX_PIVOTS = 1024
+# A cell has at most this many children, whose centres are fitted to this many members each.
+_BRANCHES = 64
+_SAMPLE_PER_BRANCH = 15
+# This many other cells are searched first, to raise the similarity that the rest must beat.
+_NEAREST_CELLS = 3
 
-_VECTOR = ["pitcher", "features", "shares"]
-_MATCHES = "pitcher bigint, neighbour bigint, similarity double"
+_VECTOR = ["mix", "features", "weights"]
+_CENTRES = "cell string, child string, features array<bigint>, weights array<double>"
 
 
 def similar_pitchers(
@@ -50,135 +55,182 @@ def nearest_mixes(
     tile: int = TILE,
 ) -> DataFrame:
     """Each pitcher's ``neighbours`` by the cosine of their shares. A ``slack`` of 0 is exact."""
-    vectors = materialize(_share_vectors(counts))
-    cells = min(math.ceil(vectors.count() / cell_size), MAX_PIVOTS)
-    if cells <= 1:
-        return _ranked(_search_own_tile(vectors, [F.lit(True)], neighbours), neighbours)
-
-    pivots = vectors.orderBy(F.xxhash64("pitcher"), "pitcher").limit(cells).toPandas()
-    home = F.pandas_udf(lambda pitchers: _home_cells(pivots, pitchers), "int")
-    located = materialize(vectors.withColumn("cell", home(F.struct(*_VECTOR))))
-    members = _deal(located, "column", tile)
-    nearby = materialize(_search_own_tile(members, ["cell", "column"], neighbours))
-
-    to_beat = nearby.groupBy("pitcher").agg(
-        F.when(F.count("*") == neighbours, F.min("similarity") + slack).alias("to_beat")
-    )
-    unsure = members.join(to_beat, "pitcher", "left").fillna(-1.0, "to_beat").where("to_beat < 1")
-    promising = F.pandas_udf(lambda pitchers: _promising_cells(pivots, pitchers), "array<int>")
-    visits = materialize(
-        unsure.withColumn("visited", F.explode(promising(F.struct(*_VECTOR, "to_beat"))))
-        .where((F.col("visited") != F.col("cell")) | (F.col("columns") > 1))
-        .select(*_VECTOR, F.col("visited").alias("cell"))
+    pitchers = materialize(_share_vectors(counts))
+    # A mix is among its own matches, which takes up one more place.
+    wanted = neighbours + 1
+    mixes = first_rows(pitchers, ["mix"], ["pitcher"]).select(*_VECTOR)
+    matches = _Tree(mixes, cell_size, tile).search(wanted, slack)
+
+    holders = first_rows(pitchers.select("mix", "pitcher"), ["mix"], ["pitcher"], wanted)
+    best_first = [F.desc("similarity"), "neighbour"]
+    named = matches.join(holders.toDF("other", "neighbour"), "other")
+    best = first_rows(named, ["mix"], best_first, wanted)
+    rank = F.row_number().over(Window.partitionBy("pitcher").orderBy(*best_first))
+    return (
+        pitchers.join(best, "mix")
+        .where(F.col("neighbour") != F.col("pitcher"))
+        .select("pitcher", rank.alias("neighbour_rank"), "neighbour", "similarity")
+        .where(F.col("neighbour_rank") <= neighbours)
     )
-    further = _search_cells(_deal(visits, "row", tile), members, neighbours)
-    return _ranked(nearby.unionByName(further), neighbours)
 
 
 def _share_vectors(counts: DataFrame) -> DataFrame:
-    """Per pitcher, sparse ``features`` (a bucket and name each) and their ``shares``."""
-    entry = F.struct(F.xxhash64("bucket", "pitch_name").alias("feature"), "share")
-    entries = F.sort_array(F.collect_list(entry))
+    """Per pitcher, a sparse unit vector over buckets and names, and an id for that ``mix``.
+
+    Vectors that agree to seven decimals are one mix.
+    """
+    weight = F.col("share") / F.sqrt(total_within("pitcher", of=F.col("share") ** 2))
+    entries = F.sort_array(F.collect_list(F.struct("feature", "weight")))
+    rounded = F.transform("weights", lambda weight: F.round(weight, 7))
     return (
         counts.repartition("pitcher")
         .withColumn("share", share_within("pitcher", "bucket"))
+        .withColumns({"feature": F.xxhash64("bucket", "pitch_name"), "weight": weight})
         .groupBy("pitcher")
-        .agg(entries["feature"].alias("features"), entries["share"].alias("shares"))
+        .agg(entries["feature"].alias("features"), entries["weight"].alias("weights"))
+        .withColumn("mix", F.xxhash64("features", rounded))
     )
 
 
-def _deal(pitchers: DataFrame, side: str, tile: int) -> DataFrame:
-    """Deal each cell's pitchers to the rows or columns of its tiles.
-
-    For the side 'row' this adds ``row`` and the cell's number of them, ``rows``.
-    """
-    sizes = pitchers.groupBy("cell").agg(F.ceil(F.count("*") / tile).alias(f"{side}s"))
-    place = F.pmod(F.hash("pitcher"), F.col(f"{side}s"))
-    return _with_cell_facts(pitchers, sizes).withColumn(side, place)
-
-
-def _with_cell_facts(pitchers: DataFrame, per_cell: DataFrame) -> DataFrame:
-    """Broadcast a table that has a row per cell, and so at most ``MAX_PIVOTS`` rows."""
-    return pitchers.join(F.broadcast(per_cell), "cell")
-
-
-def _search_own_tile(members: DataFrame, tile: list[Column | str], neighbours: int) -> DataFrame:
-    return members.groupBy(*tile).applyInPandas(
-        lambda group: _best_matches(group, group, neighbours), _MATCHES
+class _Tree:
+    """The ``members`` of the smallest cells, and per level each cell's children."""
+
+    def __init__(self, mixes: DataFrame, cell_size: int, tile: int) -> None:
+        self.tile = tile
+        self.levels: list[DataFrame] = []
+        settled, crowded = [], mixes.withColumn("cell", F.lit(""))
+        while not self.levels or not self.levels[-1].where(~F.col("is_leaf")).isEmpty():
+            centres = materialize(_child_centres(crowded, cell_size))
+            placed = materialize(self._by_cell(crowded, centres, _place, crowded.schema))
+            children = materialize(centres.join(_describe_cells(placed, cell_size), "child"))
+            self.levels.append(children)
+            kinds = children.select(F.col("child").alias("cell"), "is_leaf")
+            placed = lookup_join(placed, kinds, ["cell"], spread=["mix"], sized_like=children)
+            settled.append(placed.where("is_leaf").drop("is_leaf"))
+            crowded = placed.where(~F.col("is_leaf")).drop("is_leaf")
+        self.members = reduce(DataFrame.unionByName, settled)
+
+    def search(self, wanted: int, slack: float) -> DataFrame:
+        """Each ``mix`` with its best ``other`` mixes and their ``similarity``."""
+        matches = materialize(self._matches(self.members, wanted))
+        visits = materialize(self._promising_leaves(self._seekers(matches, wanted, slack)))
+        for wave in (F.col("is_near"), ~F.col("is_near")):
+            due = visits.where(wave).join(self._seekers(matches, wanted, slack), "mix")
+            found = matches.union(self._matches(due.where("at_best > to_beat"), wanted))
+            matches = materialize(first_rows(found, ["mix"], [F.desc("similarity"), "other"], wanted))
+        return matches
+
+    def _seekers(self, matches: DataFrame, wanted: int, slack: float) -> DataFrame:
+        """The mixes whose matches could still be bettered, with the similarity ``to_beat``."""
+        to_beat = F.when(F.count("*") == wanted, F.min("similarity") + slack).otherwise(-1.0)
+        unsure = matches.groupBy("mix").agg(to_beat.alias("to_beat")).where("to_beat < 1")
+        return self.members.withColumnRenamed("cell", "home").join(unsure, "mix")
+
+    def _promising_leaves(self, seekers: DataFrame) -> DataFrame:
+        layout = "mix bigint, cell string, is_leaf boolean, closeness double, at_best double"
+        visitors, leaves = seekers.withColumn("cell", F.lit("")), []
+        for children in self.levels:
+            visits = materialize(self._by_cell(visitors, children, _promising_children, layout))
+            leaves.append(visits.where("is_leaf"))
+            visitors = visits.where(~F.col("is_leaf")).select("mix", "cell").join(seekers, "mix")
+        order = F.row_number().over(Window.partitionBy("mix").orderBy(F.desc("closeness"), "cell"))
+        return reduce(DataFrame.union, leaves).withColumn("is_near", order <= _NEAREST_CELLS)
+
+    def _matches(self, visitors: DataFrame, wanted: int) -> DataFrame:
+        layout = "mix bigint, other bigint, similarity double"
+        search = partial(_best_matches, wanted)
+        return self._by_cell(visitors.select(*_VECTOR, "cell"), self.members, search, layout)
+
+    def _by_cell(
+        self, visitors: DataFrame, contents: DataFrame, work: Callable, layout: object
+    ) -> DataFrame:
+        """Apply ``work`` to each tile of a cell's visitors and the cell's few rows of ``contents``."""
+        counted = visitors.groupBy("cell").agg(F.ceil(F.count("*") / self.tile).alias("tiles"))
+        tiles = materialize(counted)
+        dealt = lookup_join(visitors, tiles, ["cell"], spread=["mix"]).select(
+            *visitors.columns, F.pmod("mix", "tiles").alias("tile")
+        )
+        copies = contents.join(tiles, "cell").select(
+            *(F.col(name).alias(name) for name in contents.columns),
+            F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        )
+
+        def of_tile(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame() if left.empty else work(left.drop(columns="tile"), right)
+
+        pairs = dealt.groupBy("cell", "tile").cogroup(copies.groupBy("cell", "tile"))
+        return pairs.applyInPandas(of_tile, layout)
+
+
+def _child_centres(crowded: DataFrame, cell_size: int) -> DataFrame:
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        cell, size = sample[["cell", "count"]].iloc[0]
+        wanted = min(math.ceil(3 * size / cell_size), _BRANCHES)
+        found = mix_geometry.centres(sample.sort_values("mix"), wanted)
+        return found.assign(cell=cell, child=[f"{cell}/{number}" for number in found.index])
+
+    sample = first_rows(crowded, ["cell"], ["mix"], _BRANCHES * _SAMPLE_PER_BRANCH)
+    sized = sample.join(crowded.groupBy("cell").count(), "cell")
+    return sized.groupBy("cell").applyInPandas(fit, _CENTRES)
+
+
+def _describe_cells(placed: DataFrame, cell_size: int) -> DataFrame:
+    """Per cell, as ``child``: whether it is small enough, and the range of each of its features."""
+    entries = F.arrays_zip("features", "weights")
+    ranges = (
+        placed.select(F.col("cell").alias("child"), F.posexplode(entries).alias("place", "entry"))
+        .groupBy("child", F.col("entry.features").alias("features"))
+        .agg(
+            F.min("entry.weights").alias("lows"),
+            F.max("entry.weights").alias("highs"),
+            F.count("*").alias("having"),
+            F.count_if(F.col("place") == 0).alias("count"),
+        )
+        .withColumn("size", total_within("child"))
+        .withColumn("lows", F.when(F.col("having") == F.col("size"), F.col("lows")).otherwise(0.0))
     )
-
-
-def _search_cells(visits: DataFrame, members: DataFrame, neighbours: int) -> DataFrame:
-    """Match every visitor of a cell against all its members, one tile at a time."""
-
-    def across(pitchers: DataFrame, own: str, others: DataFrame, side: str) -> DataFrame:
-        extents = others.select("cell", f"{side}s").distinct()
-        places = F.explode(F.sequence(F.lit(0), F.col(f"{side}s") - 1)).alias(side)
-        return _with_cell_facts(pitchers, extents).select(*_VECTOR, "cell", own, places)
-
-    tile = ["cell", "row", "column"]
-    seekers = across(visits, "row", members, "column").groupBy(*tile)
-    candidates = across(members, "column", visits, "row").groupBy(*tile)
-    return seekers.cogroup(candidates).applyInPandas(
-        lambda left, right: _best_matches(left, right, neighbours), _MATCHES
-    )
-
-
-def _ranked(matches: DataFrame, neighbours: int) -> DataFrame:
-    """Both searches can find a match, so the best ones are among twice as many rows."""
-    best_first = [F.desc("similarity"), "neighbour"]
-    rank = F.row_number().over(Window.partitionBy("pitcher").orderBy(*best_first))
-    return (
-        first_rows(matches, ["pitcher"], best_first, 2 * neighbours)
-        .groupBy("pitcher", "neighbour")
-        .agg(F.max("similarity").alias("similarity"))
-        .select("pitcher", rank.alias("neighbour_rank"), "neighbour", "similarity")
-        .where(F.col("neighbour_rank") <= neighbours)
+    parts = ["features", "lows", "highs"]
+    ordered = F.sort_array(F.collect_list(F.struct(*parts)))
+    return ranges.groupBy("child").agg(
+        (F.max("size") <= cell_size).alias("is_leaf"),
+        F.struct(*(ordered[part].alias(part) for part in parts)).alias("box"),
     )
 
 
-def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    both = pd.concat([left[_VECTOR], right[_VECTOR]])
-    places, features = pd.factorize(np.concatenate(both["features"].tolist()), sort=True)
-    dense = np.zeros((len(both), len(features)))
-    owners = np.repeat(np.arange(len(both)), both["features"].map(len))
-    dense[owners, places] = np.concatenate(both["shares"].tolist())
-    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    return dense[: len(left)] @ dense[len(left) :].T
-
+def _place(members: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+    """Move each member to the nearest child. A hash decides among equally near ones."""
+    children = children.sort_values("child")
+    closeness = mix_geometry.cosines(members, children)
+    names = pd.util.hash_array(children["child"].to_numpy(object))
+    lots = pd.util.hash_array((members[["mix"]].to_numpy().view(np.uint64) ^ names).ravel())
+    is_nearest = closeness >= closeness.max(axis=1, keepdims=True) - 1e-13
+    chosen = np.where(is_nearest, lots.reshape(closeness.shape) | 1, 0).argmax(axis=1)
+    return members.assign(cell=children["child"].to_numpy()[chosen])
 
-def _home_cells(pivots: pd.DataFrame, pitchers: pd.DataFrame) -> pd.Series:
-    return pd.Series(_cosines(pitchers, pivots).argmax(axis=1))
 
+def _promising_children(seekers: pd.DataFrame, children: pd.DataFrame) -> pd.DataFrame:
+    closeness, at_best = mix_geometry.reach(seekers, children)
+    rows, columns = (at_best > seekers[["to_beat"]].to_numpy()).nonzero()
+    visits = pd.DataFrame(
+        {
+            "mix": seekers["mix"].to_numpy()[rows],
+            "cell": children["child"].to_numpy()[columns],
+            "is_leaf": children["is_leaf"].to_numpy()[columns],
+            "closeness": closeness[rows, columns],
+            "at_best": at_best[rows, columns],
+        }
+    )
+    return visits[visits["cell"] != seekers["home"].to_numpy()[rows]]
 
-def _promising_cells(pivots: pd.DataFrame, pitchers: pd.DataFrame) -> pd.Series:
-    """The cells that could hold someone more similar to each pitcher than their ``to_beat``.
 
-    A cell's members lie beyond the plane halfway between its pivot and the pitcher's own pivot,
-    so none is at a smaller angle from the pitcher than that plane.
-    """
-    to_pivots = _cosines(pitchers, pivots)
-    pivot_gaps = np.sqrt(np.maximum(2 - 2 * _cosines(pivots, pivots), 1e-9))
-    lead = to_pivots.max(axis=1, keepdims=True) - to_pivots
-    sine = np.minimum(lead / pivot_gaps[to_pivots.argmax(axis=1)], 1.0)
-    promising = np.sqrt(1 - sine**2) > pitchers[["to_beat"]].to_numpy()
-    return pd.Series([np.flatnonzero(cells) for cells in promising])
-
-
-def _best_matches(seekers: pd.DataFrame, candidates: pd.DataFrame, neighbours: int) -> pd.DataFrame:
-    if seekers.empty or candidates.empty:
-        return pd.DataFrame()
-    candidates = candidates.sort_values("pitcher")
-    seeker_ids, candidate_ids = seekers["pitcher"].to_numpy(), candidates["pitcher"].to_numpy()
-    cosines = _cosines(seekers, candidates)
-    cosines[seeker_ids[:, None] == candidate_ids] = -1.0
-    wanted = min(neighbours, len(candidates))
-    best = np.argpartition(cosines, -wanted, axis=1)[:, -wanted:]
-    matches = pd.DataFrame(
+def _best_matches(wanted: int, seekers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+    members = members.sort_values("mix")
+    similarity = mix_geometry.cosines(seekers, members).round(12)
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :wanted]
+    return pd.DataFrame(
         {
-            "pitcher": np.repeat(seeker_ids, best.shape[1]),
-            "neighbour": candidate_ids[best].ravel(),
-            "similarity": np.take_along_axis(cosines, best, axis=1).ravel().round(12),
+            "mix": np.repeat(seekers["mix"].to_numpy(), best.shape[1]),
+            "other": members["mix"].to_numpy()[best].ravel(),
+            "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
         }
     )
-    return matches[matches["pitcher"] != matches["neighbour"]]

@@ -15,7 +15,8 @@ from moundwork.functions.shares import commonest_first, share_within, total_with
 from moundwork.models.holdout import HOLDOUT_START, accuracy, write_report
 from moundwork.operators.joins import lookup_join
 from moundwork.plans.feed import Feed
-from moundwork.storage.workspace import materialize, new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import materialize, new_folder
 
 HALF_LIFE_DAYS = 120
 
@@ -40,8 +41,8 @@ class OpenerModel:
         """Learn from the openers before ``as_of`` and save the model in ``folder``."""
         usage = materialize(_weighted_usage(openers, as_of))
         return cls(
-            write_table(_pitcher_table(usage), f"{folder}/pitchers"),
-            write_table(_situation_table(usage), f"{folder}/situations"),
+            write_result(_pitcher_table(usage), f"{folder}/pitchers"),
+            write_result(_situation_table(usage), f"{folder}/situations"),
         )
 
     @classmethod
@@ -92,7 +93,7 @@ def predict_opening_pitch(
         "probability",
         "baseline_name",
     )
-    predictions = write_table(predicted, f"{folder}/predictions")
+    predictions = write_result(predicted, f"{folder}/predictions")
     write_report(
         predictions,
         folder,

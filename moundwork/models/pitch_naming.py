@@ -17,7 +17,8 @@ from moundwork.operators.joins import lookup_join
 from moundwork.operators.naming import resolve_names
 from moundwork.plans.feed import Feed
 from moundwork.schema import ADDRESS
-from moundwork.storage.workspace import materialize, new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import materialize, new_folder
 
 MEASUREMENTS = ["release_speed", "release_spin_rate", "pfx_x", "pfx_z"]
 
@@ -74,7 +75,7 @@ def impute_unnamed_pitches(
     for_training = F.col("pitch_name").isNotNull() & (F.col("game_date") < as_of)
     predicted = name_by_measurements(pitches.where(for_training), pitches.where(~for_training))
     known = F.col("pitch_name").alias("known_name")
-    predictions = write_table(
+    predictions = write_result(
         predicted.select(*ADDRESS, "pitcher", known, "predicted_name", "baseline_name"),
         f"{folder}/predictions",
     )

@@ -13,7 +13,7 @@ from moundwork.functions.nulls import all_present
 from moundwork.functions.outcomes import is_strike
 from moundwork.operators.joins import lookup_join
 from moundwork.plans.feed import Feed
-from moundwork.storage.workspace import materialize
+from moundwork.storage.workspace import materialize, release
 
 # The ridge penalty: as if every player had this many more pitches, all at the league's rate.
 PENALTY = 50.0
@@ -112,7 +112,7 @@ def _solve(matchups: _Matchups, right_side: DataFrame) -> DataFrame:
     state = right_side.select("player", F.lit(0.0), "value", "value").toDF(
         "player", "solution", "residual", "direction"
     )
-    goal = None
+    goal, stored = None, state
     for _ in range(MAX_STEPS):
         to_batters = matchups.pass_on(state.withColumnRenamed("direction", "value"), "pitcher")
         echo = matchups.pass_on(to_batters, "batter")
@@ -128,7 +128,8 @@ def _solve(matchups: _Matchups, right_side: DataFrame) -> DataFrame:
                 F.sum(image * image).alias("reach"),
             )
         )
-        sums = products.get
+        release(stored)
+        stored, sums = state, products.get
         error = sums.get("error")
         if not error:
             return state.select("player", solution.alias("value"))

@@ -1,48 +1,30 @@
 """Grouping pitchers into styles by the mix with which they open plate appearances.
 
-This is k-means with no randomness. It starts from one group, and each pass over the pitchers both
-moves the means and splits the group that gains most from being cut at one name's mean share. Only
-sums per group and name leave the cluster.
+This is k-means with no randomness. It starts from one group and keeps splitting the group that
+gains most from being cut at one name's mean share. Pitchers then move to their nearest mean until
+that settles. Mixes and means are sparse tables with a row per name, so the feed may have any number
+of names. Only a few numbers per group leave the cluster.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moundwork.functions.shares import total_within
+from moundwork.operators.joins import lookup_join
+from moundwork.operators.ranking import first_rows
 from moundwork.operators.summary import pitch_mix
 from moundwork.plans.feed import Feed
-from moundwork.storage.workspace import materialize, new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import materialize, new_folder, release
 
 STYLES = 5
 MIN_OPENERS = 30
 
-# Once no mean moves further than this, no other style is nearer to anyone by more than twice it.
-SETTLED = 0.005
-
-# Means are dense vectors with an entry per pitch name; a feed with more names needs cleaning first.
-MAX_NAMES = 1000
-
-# Shares are added as whole multiples of this, so that the order of addition cannot matter.
-_UNIT = 2.0**-40
-_WHOLE_GROUP = -1
-
-
-@dataclass(frozen=True)
-class _Part:
-    """Some pitchers of one group: how many, and the sum of their mixes."""
+# The groups have settled when no other mean is nearer to anyone by more than this.
+SETTLED = 0.015
 
-    size: int
-    total: np.ndarray
-    first_pitcher: int
-
-    @property
-    def mean(self) -> np.ndarray:
-        return self.total / self.size
+# Shares that are closer than this differ only by rounding.
+_SAME_SHARE = 1e-12
 
 
 def cluster_opening_styles(
@@ -50,7 +32,7 @@ def cluster_opening_styles(
 ) -> DataFrame:
     """Group pitchers into five styles, and save each style's mean mix in ``<out_dir>/styles``."""
     members, mean_mixes = find_styles(Feed(spark, data_dir).openers())
-    write_table(mean_mixes, f"{out_dir or new_folder(spark, 'styles')}/styles")
+    write_result(mean_mixes, f"{out_dir or new_folder(spark, 'styles')}/styles")
     return members
 
 
@@ -60,118 +42,135 @@ def find_styles(
     """Each pitcher's ``style`` and ``distance`` from its mean, and the styles' mean mixes.
 
     Styles are numbered from 1 by their smallest pitcher id. There are fewer than ``styles`` only
-    if there are fewer distinct mixes.
+    if there are fewer distinct mixes. Every step lowers the sum of squared distances, so the steps
+    come to an end.
     """
-    mixes, names = _mix_vectors(openers, min_openers)
-    centres, groups = _settle(mixes, len(names), styles) if names else ([np.zeros(0)], {})
-
-    by_style = sorted(groups, key=lambda group: groups[group].first_pitcher)
-    style = F.array_position(F.lit(by_style).cast("array<int>"), _nearest(centres)).cast("int")
-    means = _vectors([groups[group].mean for group in by_style])
-    distance = F.sqrt(_squared_distance(F.element_at(means, F.col("style"))))
-    members = mixes.withColumn("style", style).withColumn("distance", distance)
-
-    shares = F.map_from_arrays(F.lit(names).cast("array<string>"), "mix")
-    mean_mixes = (
-        members.select("style", F.explode(shares).alias("pitch_name", "share"))
-        .groupBy("style", "pitch_name")
-        .agg(F.count("*").alias("pitchers"), F.avg("share").alias("mean_share"))
-        .where(F.col("mean_share") > 0)
-    )
-    return members.drop("mix"), mean_mixes
-
-
-def _mix_vectors(openers: DataFrame, min_openers: int) -> tuple[DataFrame, list[str]]:
-    """Each qualifying pitcher's shares as the array ``mix``, and the names of its entries."""
-    shares = F.map_from_entries(F.collect_list(F.struct("pitch_name", "share")))
-    mixes = materialize(
+    leads = F.col("pitch_name") == F.min("pitch_name").over(Window.partitionBy("pitcher"))
+    mixes = (
         pitch_mix(openers, ["pitcher"])
-        .groupBy("pitcher")
-        .agg(F.sum("count").alias("openers"), shares.alias("shares"))
+        .withColumns({"openers": total_within("pitcher"), "leads": leads, "group": F.lit(0)})
         .where(F.col("openers") >= min_openers)
     )
-    used = mixes.select(F.explode(F.map_keys("shares"))).distinct().take(MAX_NAMES + 1)
-    if len(used) > MAX_NAMES:
-        raise ValueError(f"cannot form styles over more than {MAX_NAMES} pitch names")
-    names = sorted(name for (name,) in used)
-    dense = F.transform(
-        F.lit(names).cast("array<string>"),
-        lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)),
+    grouping = _Grouping(materialize(mixes), styles)
+    while True:
+        while len(grouping.sizes) < styles and (cut := grouping.best_cut()):
+            grouping = grouping.followed_by(materialize(grouping.split(cut)))
+        moved = materialize(grouping.reassigned())
+        if moved.where(F.col("distance") - F.col("nearest") > SETTLED).isEmpty():
+            break
+        grouping = grouping.followed_by(moved)
+
+    by_style = sorted(grouping.sizes, key=grouping.first_pitchers.get)
+    style = F.array_position(F.lit(by_style).cast("array<int>"), F.col("own")).cast("int")
+    members = moved.where("leads").select("pitcher", "openers", style.alias("style"), "distance")
+    mean_mixes = (
+        grouping.means.select("pitch_name", F.posexplode("means").alias("own", "mean_share"))
+        .where(F.col("mean_share") > 0)
+        .withColumn("pitchers", grouping.per_group(grouping.sizes, "own").cast("bigint"))
+        .select(style.alias("style"), "pitch_name", "pitchers", "mean_share")
     )
-    return materialize(mixes.select("pitcher", "openers", dense.alias("mix"))), names
+    return members, mean_mixes
 
 
-def _settle(mixes: DataFrame, width: int, styles: int) -> tuple[list[np.ndarray], dict[int, _Part]]:
-    """The final centres, and the group of pitchers nearest to each.
+class _Grouping:
+    """Mixes in which every pitcher has a ``group``, and the groups' means.
 
-    Every pass lowers the sum of squared distances, so the passes come to an end.
+    A mix is a row per name, and one of each pitcher's rows ``leads`` it.
     """
-    centres = [_tally(mixes, [np.zeros(width)], with_cuts=False)[0][_WHOLE_GROUP].mean]
-    while True:
-        growing = len(centres) < styles
-        parts = _tally(mixes, centres, with_cuts=growing)
-        groups = {group: cuts[_WHOLE_GROUP] for group, cuts in parts.items()}
-        means = {group: [part.mean] for group, part in groups.items()}
-        moved = max(math.dist(centres[group], part.mean) for group, part in groups.items())
-        split = _best_split(parts)
-        if len(groups) == styles and moved <= SETTLED or growing and not split and moved == 0:
-            return centres, groups
-        centres = [mean for halves in (means | split).values() for mean in halves]
-
-
-def _tally(
-    mixes: DataFrame, centres: Sequence[np.ndarray], with_cuts: bool
-) -> dict[int, dict[int, _Part]]:
-    """Sum up each centre's group and, per name, its members above the centre's share of it."""
-    centre = F.get(_vectors(centres), "group")
-    above = F.transform("mix", lambda share, index: F.when(share > F.get(centre, index), index))
-    cuts = F.array_append(F.array_compact(above) if with_cuts else F.array(), _WHOLE_GROUP)
-    units = (F.col("share") / _UNIT).cast("bigint").cast("decimal(28,0)")
-    sums = (
-        mixes.withColumn("group", _nearest(centres))
-        .withColumn("cut", F.explode(cuts))
-        .select("group", "cut", "pitcher", F.posexplode("mix").alias("index", "share"))
-        .groupBy("group", "cut", "index")
-        .agg(F.count("*").alias("size"), F.min("pitcher").alias("first"), F.sum(units).alias("sum"))
-    )
-    entries = defaultdict(list)
-    for row in sorted(sums.collect()):
-        entries[row.group, row.cut].append(row)
-    parts = defaultdict(dict)
-    for (group, cut), rows in entries.items():
-        total = np.array([float(row.sum) for row in rows]) * _UNIT
-        parts[group][cut] = _Part(rows[0].size, total, rows[0].first)
-    return parts
-
-
-def _best_split(parts: dict[int, dict[int, _Part]]) -> dict[int, list[np.ndarray]]:
-    """The group whose cut lowers the squared distances most, with the means of its two halves."""
-    best, best_gain = {}, 0.0
-    for group, cuts in parts.items():
-        whole = cuts[_WHOLE_GROUP]
-        for upper in cuts.values():
-            rest = whole.size - upper.size
-            if rest == 0:
-                continue
-            lower_mean = (whole.total - upper.total) / rest
-            gain = upper.size * rest / whole.size * math.dist(upper.mean, lower_mean) ** 2
-            if gain > best_gain:
-                best, best_gain = {group: [upper.mean, lower_mean]}, gain
-    return best
-
-
-def _vectors(vectors: Sequence[np.ndarray]) -> Column:
-    as_json = F.lit(str([vector.tolist() for vector in vectors]))
-    return F.from_json(as_json, "array<array<double>>")
-
-
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with("mix", centre, lambda share, mean: share - mean)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-
-
-def _nearest(centres: Sequence[np.ndarray]) -> Column:
-    def measured(centre: Column, index: Column) -> Column:
-        return F.struct(_squared_distance(centre), index.alias("index"))
-
-    return F.array_min(F.transform(_vectors(centres), measured))["index"]
+
+    def __init__(self, stored: DataFrame, styles: int) -> None:
+        self.groups = range(styles)
+        self.rows = stored.select("pitcher", "openers", "pitch_name", "share", "leads", "group")
+
+        def part(group: int) -> Column:
+            own = F.col("group") == group
+            return F.struct(
+                _exact_sum(F.when(own, F.col("share")).otherwise(0)).alias("total"),
+                F.count_if(own & F.col("leads")).alias("size"),
+                F.min(F.when(own, F.col("pitcher"))).alias("first"),
+            )
+
+        def whole(part: Column) -> Column:
+            return F.struct(F.sum(part["size"]), F.min(part["first"]), _exact_sum(part.total**2))
+
+        sums = materialize(
+            self.rows.groupBy("pitch_name").agg(F.array(*map(part, self.groups)).alias("parts"))
+        )
+        wholes = sums.agg(*(whole(F.col("parts")[group]) for group in self.groups)).first()
+        self.sizes, self.first_pitchers, self.squared_norms = {}, {}, {}
+        for group, (size, first, squares) in enumerate(wholes):
+            if size:
+                self.sizes[group], self.first_pitchers[group] = size, first
+                self.squared_norms[group] = squares / size**2
+        means = [F.col("parts")[group].total / self.sizes.get(group, 1) for group in self.groups]
+        self.means = sums.select("pitch_name", F.array(*means).alias("means"))
+        self.with_means = lookup_join(
+            self.rows, self.means, ["pitch_name"], spread=["pitcher"], sized_like=sums
+        )
+        self._steps = [stored, sums]
+
+    def followed_by(self, stored: DataFrame) -> "_Grouping":
+        release(*self._steps)
+        return _Grouping(stored, len(self.groups))
+
+    def per_group(self, values: dict[int, float], group: str = "group") -> Column:
+        return F.get(F.lit([float(values.get(each, 0)) for each in self.groups]), F.col(group))
+
+    def reassigned(self) -> DataFrame:
+        """Every pitcher in the ``nearest`` mean's group, with the ``distance`` to their ``own``."""
+        pitcher, share = Window.partitionBy("pitcher"), F.col("share")
+
+        def distance(group: int) -> Column:
+            beyond_norm = _exact_sum(share * (share - 2 * F.col("means")[group]), pitcher)
+            squared = beyond_norm + self.squared_norms.get(group, float("inf"))
+            return F.sqrt(F.greatest(squared, F.lit(0.0)))
+
+        nearest = F.array_min("distances")
+        measured = self.with_means.withColumn("distances", F.array(*map(distance, self.groups)))
+        return measured.select(
+            *self.rows.drop("group").columns,
+            F.col("group").alias("own"),
+            F.get("distances", F.col("group")).alias("distance"),
+            nearest.alias("nearest"),
+            (F.array_position("distances", nearest) - 1).cast("int").alias("group"),
+        )
+
+    def best_cut(self) -> Row | None:
+        """The ``group`` and the name, ``cut``, whose split lowers the squared distances most."""
+        rows = self.with_means.withColumn("mean", F.get("means", F.col("group")))
+        upper = rows.where(_is_above_mean()).select("group", F.col("pitch_name").alias("cut"), "pitcher")
+        described = upper.groupBy("group", "cut").agg(
+            F.count("*").alias("upper"), F.bit_xor(F.xxhash64("pitcher")).alias("who")
+        )
+        # Names that set the same pitchers apart, like one pitcher's many misspellings, are one cut.
+        size = self.per_group(self.sizes)
+        cuts = first_rows(described.where(F.col("upper") < size), ["group", "who"], ["cut"])
+        totals = (
+            upper.join(cuts, ["group", "cut"])
+            .join(rows.drop("group"), "pitcher")
+            .groupBy("group", "cut", "upper", "pitch_name", "mean")
+            .agg((_exact_sum(F.col("share")) / F.col("upper")).alias("upper_mean"))
+        )
+        shift = _exact_sum(F.col("upper_mean") * (F.col("upper_mean") - 2 * F.col("mean")))
+        squared_shift = shift + self.per_group(self.squared_norms)
+        gain = squared_shift * F.col("upper") * size / (size - F.col("upper"))
+        gains = totals.groupBy("group", "cut", "upper").agg(gain.alias("gain"))
+        return gains.orderBy(F.desc("gain"), "group", "cut").first()
+
+    def split(self, cut: Row) -> DataFrame:
+        """The mixes with the pitchers above a cut moved to an unused group."""
+        unused = min(set(self.groups) - set(self.sizes))
+        at_cut = (F.col("group") == cut.group) & (F.col("pitch_name") == cut.cut)
+        moves = F.bool_or(at_cut & _is_above_mean()).over(Window.partitionBy("pitcher"))
+        group = F.when(moves, unused).otherwise(F.col("group"))
+        return self.with_means.withColumn("group", group).drop("means")
+
+
+def _is_above_mean() -> Column:
+    return F.col("share") > F.get("means", F.col("group")) + _SAME_SHARE
+
+
+def _exact_sum(value: Column, window: Window | None = None) -> Column:
+    """A sum in decimals, so that the order of addition cannot matter."""
+    total = F.sum(value.cast("decimal(38,20)"))
+    return (total if window is None else total.over(window)).cast("double")

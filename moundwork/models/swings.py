@@ -16,7 +16,8 @@ from moundwork.functions.outcomes import is_swing
 from moundwork.models.holdout import HOLDOUT_START, write_report
 from moundwork.operators.joins import lookup_join
 from moundwork.plans.feed import Feed
-from moundwork.storage.workspace import materialize, new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import materialize, new_folder
 
 # The strike zone in feet: sideways from the middle of the plate, and above the ground.
 ZONE_HALF_WIDTH = 0.83
@@ -49,7 +50,7 @@ class SwingModel:
                 .groupBy(feature)
                 .agg((_log_odds(steadied) - _log_odds(expected)).alias("offset"))
             )
-            offsets[feature] = write_table(fitted, f"{folder}/{feature}")
+            offsets[feature] = write_result(fitted, f"{folder}/{feature}")
         return cls(offsets)
 
     @classmethod
@@ -81,7 +82,7 @@ def first_pitch_swing_model(
     if tallies.isEmpty():
         predicted = predicted.withColumn("swing_probability", F.lit(None).cast("double"))
     columns = ["pitcher", "game_pk", "at_bat_number", "batter", "swung", "swing_probability"]
-    predictions = write_table(predicted.select(*columns, "in_zone"), f"{folder}/predictions")
+    predictions = write_result(predicted.select(*columns, "in_zone"), f"{folder}/predictions")
 
     zone_rates = tallies.groupBy("in_zone").agg((F.sum("swings") / F.sum("seen")).alias("rate"))
     write_report(

@@ -1,6 +1,8 @@
 """Small file operations on whichever file system a path belongs to."""
 
 import json
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -58,6 +60,16 @@ def require_same(spark: SparkSession, location: str, settings: dict) -> None:
         raise ValueError(f"{location} was begun with {noted}, not {settings}: use a new folder")
 
 
+def lies_within(spark: SparkSession, uris: Iterable[str], folder: str) -> bool:
+    """Whether any of the files, named as Spark names its input, is the folder or is below it."""
+    system, path = locate(spark, folder)
+    wanted = urlsplit(system.makeQualified(path).toUri().toString())
+    return any(
+        found.netloc == wanted.netloc and f"{found.path}/".startswith(f"{wanted.path}/")
+        for found in map(urlsplit, uris)
+    )
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -164,6 +164,16 @@ def test_there_are_no_more_styles_than_distinct_mixes(spark):
     assert first_style == [("A", 2, pytest.approx(2 / 3)), ("B", 2, pytest.approx(1 / 3))]
 
 
+def test_styles_over_five_thousand_names(spark):
+    sloppy = spark.range(5000).select(F.lit(1), F.col("id").cast("string"))
+    tidy = spark.range(60).select(F.col("id") % 2 + 2, F.lit("Sinker"))
+    members, means = find_styles(sloppy.union(tidy).toDF("pitcher", "pitch_name"))
+
+    assert rows_of(members, "pitcher", "openers", "style") == [(1, 5000, 1), (2, 30, 2), (3, 30, 2)]
+    assert members.agg(F.max("distance")).first()[0] < 1e-6
+    assert means.count() == 5001
+
+
 def test_arsenal_exposes_split_and_shared_names(spark, tmp_path):
     chance = np.random.default_rng(5)
     real_pitches = [
