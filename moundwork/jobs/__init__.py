@@ -7,8 +7,9 @@ from moundwork.jobs.history import (
     summary_from_detail_files,
 )
 from moundwork.jobs.incremental import incremental_season_update
-from moundwork.jobs.pitch_tables import latest_pitches, merge_refetched_seasons, scan_pitches
+from moundwork.jobs.pitch_tables import latest_pitches, scan_pitches
 from moundwork.jobs.publish import resume_season_update, sink_detail_csv, sink_summary_csv
+from moundwork.jobs.refetch import merge_refetched_seasons
 from moundwork.jobs.roster import merge_roster_edits
 from moundwork.jobs.update import refresh_outputs, season_update_run
 

@@ -2,16 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundwork.functions.nulls import all_present
+from moundwork.jobs.publish import folder_from_pitches
 from moundwork.operators import corrections as rules
 from moundwork.operators.detail import opening_detail
 from moundwork.operators.roster import listed_only
 from moundwork.operators.summary import SUMMARY_KEY, summarize, summary_differences
+from moundwork.operators.versions import IDENTITY
 from moundwork.plans.feed import Feed
-from moundwork.schema import ADDRESS, DECLARED, PITCH_CORRECTIONS
+from moundwork.schema import FETCHED_PITCHES
 from moundwork.season import DEFAULT_SEASON, Season
+from moundwork.sources.tables import with_name_column
+from moundwork.storage.intake import Intake, Load
 from moundwork.storage.published import SUMMARY_CSV, PublishedFolder
 from moundwork.storage.quarantine import set_aside
-from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.versioned import table_of_games
 from moundwork.storage.workspace import materialize, new_folder
 
 
@@ -20,20 +25,30 @@ def merge_pitch_corrections(
 ) -> DataFrame:
     """Insert, replace and withdraw single pitches without fetching the season again.
 
-    The table in ``<out_dir>/pitches`` starts from the feed's current pitches. Corrections that
+    The table in ``<out_dir>/pitches`` takes in the pitch files and the correction files that are
+    new since the last merge, and only files that hold their games are rewritten. Corrections that
     cannot be applied go to ``<out_dir>/quarantine``. Returns what the table then holds.
     """
     feed = Feed(spark, data_dir)
     folder = out_dir or new_folder(spark, "corrected")
-    table = VersionedTable(spark, f"{folder}/pitches", PITCH_CORRECTIONS)
-    table.append(1, rules.as_uncorrected(feed.current(*DECLARED)))
+    table = table_of_games(spark, f"{folder}/pitches", rules.CORRECTED_PITCHES)
 
-    version = table.latest_version() + 1
-    set_aside(rules.invalid_corrections(feed.corrections), folder, version)
-    valid = rules.valid_corrections(feed.corrections)
-    table.revise(
-        version, valid.select(*ADDRESS), lambda stored: rules.apply_corrections(stored, valid)
-    )
+    def merge(load: Load) -> None:
+        corrections = load.new_rows("pitch_corrections", feed.corrections)
+        set_aside(rules.invalid_corrections(corrections), folder, load.number)
+        arrived = (
+            with_name_column(load.new_rows("pitches", feed.pitches))
+            .where(all_present(IDENTITY))
+            .select(*FETCHED_PITCHES)
+            .unionByName(rules.valid_corrections(corrections), allowMissingColumns=True)
+        )
+        table.revise(
+            load.number,
+            arrived.select("game_pk").distinct(),
+            lambda stored: rules.merge_versions(stored.unionByName(arrived)),
+        )
+
+    Intake(feed, folder, ["pitches", "pitch_corrections"]).take_in(table.latest_version(), merge)
     return rules.standing_pitches(table.read())
 
 
@@ -46,8 +61,8 @@ def summary_changes_after_corrections(
     another pitcher. None of that reaches beyond its game, so only corrected games are redone.
     """
     feed = Feed(spark, data_dir)
-    folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
-    current = materialize(feed.current(*DECLARED).where(season.covers()))
+    folder = folder_from_pitches(spark, out_dir)
+    current = materialize(feed.current_named().where(season.covers()))
     old_detail = materialize(opening_detail(current, feed.roster, feed.codes, season))
     folder.write(SUMMARY_CSV, summarize(old_detail), pitchers=old_detail)
 

@@ -11,7 +11,8 @@ from moundwork.operators.summary import summarize
 from moundwork.season import EVERY_GAME, Season
 from moundwork.sources.archive import match_pitchers, merge_history, named_lines, parse_detail_files
 from moundwork.sources.tables import Tables
-from moundwork.storage.workspace import materialize, new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import materialize, new_folder
 
 _SCOPE = ["season", "game_type"]
 
@@ -22,7 +23,8 @@ def backfill_season_summaries(
     """Build the detail and summary of every calendar year and game type in one pass.
 
     Writes ``<out_dir>/detail`` and ``<out_dir>/summary`` with a folder per season, and returns
-    the stored summary. Given ``years``, it rewrites those seasons and leaves the others alone.
+    the stored summary. Given ``years``, it rewrites those seasons, even ones that no longer have
+    any rows, and leaves the others alone.
     """
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "backfill")
@@ -33,8 +35,8 @@ def backfill_season_summaries(
         span = Season(date(min(years), 1, 1), date(max(years), 12, 31))
         pitches = pitches.where(span.covers_date() & F.col("season").isin(*years))
     detail = materialize(opening_detail(pitches, tables.roster, tables.codes, EVERY_GAME, _SCOPE))
-    _replace_seasons(detail, f"{folder}/detail")
-    return _replace_seasons(summarize(detail, [*_SCOPE, "pitcher"]), f"{folder}/summary")
+    _replace_seasons(detail, f"{folder}/detail", years)
+    return _replace_seasons(summarize(detail, [*_SCOPE, "pitcher"]), f"{folder}/summary", years)
 
 
 def summary_from_detail_files(
@@ -46,7 +48,7 @@ def summary_from_detail_files(
     """
     detail_files = parse_detail_files(Tables(spark, data_dir).archived_files)
     summaries = summarize(named_lines(detail_files), ["file_name"])
-    return write_table(summaries, f"{out_dir or new_folder(spark, 'rebuilt')}/summaries")
+    return write_result(summaries, f"{out_dir or new_folder(spark, 'rebuilt')}/summaries")
 
 
 def migrate_archived_files(
@@ -66,15 +68,19 @@ def migrate_archived_files(
         .when(F.col("name_match") == "ambiguous", "ambiguous")
     )
     left_behind = matched.where(problem.isNotNull()).select("file_name", problem.alias("problem"))
-    write_table(left_behind, f"{folder}/left_behind")
+    write_result(left_behind, f"{folder}/left_behind")
 
     order = ["pitcher", "game_date", "game_pk"]
     history = merge_history(matched).repartitionByRange(*order).sortWithinPartitions(*order)
-    return write_table(history, f"{folder}/history")
+    return write_result(history, f"{folder}/history")
 
 
-def _replace_seasons(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the seasons that ``rows`` has, and return the whole stored table."""
+def _replace_seasons(rows: DataFrame, path: str, years: Collection[int]) -> DataFrame:
+    """Replace ``years`` and the seasons that ``rows`` has, and return the whole stored table."""
+    if years:
+        present = {row.season for row in rows.select("season").distinct().collect()}
+        for year in set(years) - present:
+            rows.drop("season").limit(0).write.parquet(f"{path}/season={year}", mode="overwrite")
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

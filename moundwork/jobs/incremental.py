@@ -1,17 +1,18 @@
 """Bringing the stored detail and summary up to date from newly fetched pitches alone."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundwork.operators.roster import listed_only
 from moundwork.season import DEFAULT_SEASON, Season
-from moundwork.sources.tables import Tables, where_by_file
-from moundwork.storage import files
+from moundwork.sources.tables import Tables
+from moundwork.storage.intake import Intake, Load
 from moundwork.storage.live import LiveSeason
-from moundwork.storage.workspace import new_folder
+from moundwork.storage.workspace import new_folder, temporary_steps
 
 # Where the loads end: after April, after July, and with whatever the feed holds now.
 SEASON_MILESTONES = (datetime(2026, 5, 1), datetime(2026, 8, 1), None)
@@ -26,51 +27,21 @@ def incremental_season_update(
 ) -> DataFrame:
     """Load the feed up to each cutoff in turn, and return the stored summary after every load.
 
-    A load takes only the pitches fetched since the one before, also across runs on the same
-    folder. For a daily update, pass the single cutoff ``None``.
+    A load takes only the pitches that no load before it has, also across runs on the same folder
+    and whatever their stamps. For a daily update, pass the single cutoff ``None``.
     """
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "incremental")
-    live = LiveSeason(spark, folder, tables.roster, tables.codes, season)
+    live = LiveSeason(spark, folder, tables.codes, season)
+    intake = Intake(tables, folder, ["pitches"])
+
+    def apply(load: Load) -> None:
+        with temporary_steps(spark):
+            live.add_pitches(load.number, load.new_rows("pitches", tables.pitches))
+            live.update_summary(load.number)
+
     states = []
     for number, cutoff in enumerate(cutoffs, start=1):
-        version = load_until(live, tables.pitches, cutoff)
+        version = intake.take_in(live.summary.latest_version(), apply, cutoff)
         states.append(live.summary.read(version).select(F.lit(number).alias("load_number"), "*"))
-    return reduce(DataFrame.unionByName, states)
-
-
-def load_until(live: LiveSeason, pitches: DataFrame, cutoff: datetime | None = None) -> int:
-    """Take in the new pitches fetched before ``cutoff``, or all new ones. Returns the version.
-
-    A load's span of ``fetched_at`` is noted before it begins, so that a stopped load is finished
-    over the same rows even if the feed has grown since.
-    """
-    loads = f"{live.folder}/loads"
-    version = files.highest_number(live.spark, loads)
-    loaded_until = datetime.min
-    if version:
-        last_span = files.read_note(live.spark, f"{loads}/{version}.json")
-        _apply_load(live, version, pitches, last_span)
-        loaded_until = datetime.fromisoformat(last_span["until"])
-
-    cutoff = cutoff or _end_of_feed(pitches)
-    if cutoff <= loaded_until:
-        return version
-    span = {"since": loaded_until.isoformat(), "until": cutoff.isoformat()}
-    files.write_note(live.spark, f"{loads}/{version + 1}.json", span)
-    _apply_load(live, version + 1, pitches, span)
-    return version + 1
-
-
-def _end_of_feed(pitches: DataFrame) -> datetime:
-    newest = pitches.agg(F.max("fetched_at")).first()[0]
-    return newest + timedelta(microseconds=1) if newest else datetime.min
-
-
-def _apply_load(live: LiveSeason, version: int, pitches: DataFrame, span: dict[str, str]) -> None:
-    if live.summary.has(version):
-        return
-    since, until = (F.lit(span[end]).cast("timestamp_ntz") for end in ("since", "until"))
-    fetched = F.col("fetched_at")
-    live.add_pitches(version, where_by_file(pitches, (fetched >= since) & (fetched < until)))
-    live.update_summary(version)
+    return listed_only(reduce(DataFrame.unionByName, states), tables.roster, spread="pitch_name")

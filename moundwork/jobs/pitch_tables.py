@@ -1,22 +1,15 @@
-"""Loading, compacting and refreshing the pitch table."""
+"""Loading and compacting the pitch table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from moundwork.functions.nulls import all_present, missing_names
-from moundwork.operators.joins import lookup_join
-from moundwork.operators.ranking import leading_ties
 from moundwork.operators.roster import listed_only
 from moundwork.plans.feed import Feed
-from moundwork.schema import DECLARED, PITCHES, PLACEMENT, ROW_INDEX
+from moundwork.schema import PITCHES, PLACEMENT, ROW_INDEX
 from moundwork.season import DEFAULT_SEASON, Season
-from moundwork.sources.responses import named_pitches, used_responses
 from moundwork.sources.tables import declared_columns
-from moundwork.storage.versioned import VersionedTable
-from moundwork.storage.workspace import materialize, new_folder, write_table
-
-# run_date is the run that supplied a row, and null for rows from the stored feed.
-REFETCHED_PITCHES = DECLARED | {"run_date": "date"}
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import new_folder
 
 
 def scan_pitches(
@@ -33,58 +26,21 @@ def scan_pitches(
     """
     feed = Feed(spark, data_dir)
     unplaced = feed.pitches.where(~all_present(PLACEMENT)).select(declared_columns(feed.pitches))
-    write_table(
+    write_result(
         unplaced.withColumn("missing_columns", missing_names(PLACEMENT)),
         f"{out_dir or new_folder(spark, 'scan')}/quarantine",
     )
-    return _pitches_of(feed, feed.roster if pitchers is None else pitchers, season)
+    return pitches_of(feed.pitches, feed.roster if pitchers is None else pitchers, season)
 
 
 def latest_pitches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the feed into ``<out_dir>/pitches.parquet``: one row per pitch, the newest fetch."""
     feed = Feed(spark, data_dir)
     current = feed.current(*(name for name in PITCHES if name in feed.pitches.columns))
-    return write_table(current, f"{out_dir or new_folder(spark, 'compacted')}/pitches.parquet")
-
-
-def merge_refetched_seasons(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, season: Season = DEFAULT_SEASON
-) -> DataFrame:
-    """Replace each listed pitcher's stored season so far with their newest good fetch.
-
-    The table in ``<out_dir>/pitches`` starts from the stored feed. Returns what it then holds.
-    """
-    feed = Feed(spark, data_dir)
-    folder = out_dir or new_folder(spark, "refetched")
-    table = VersionedTable(spark, f"{folder}/pitches", REFETCHED_PITCHES)
-    stored = _pitches_of(feed, feed.roster, season)
-    table.append(1, stored.withColumn("run_date", F.lit(None).cast("date")))
-
-    responses = listed_only(used_responses(feed.responses), feed.roster, spread="response_id")
-    replace_with_newest_fetch(table, named_pitches(responses, feed.codes, season))
-    return table.read()
-
-
-def replace_with_newest_fetch(table: VersionedTable, fetched: DataFrame) -> None:
-    """Swap in each pitcher's latest run in ``fetched`` for the days before that run.
-
-    A fetch says nothing about its own day or later ones, so those stored rows stay, as do all
-    rows of pitchers for whom nothing was fetched.
-    """
-    newest = materialize(leading_ties(fetched, ["pitcher"], [F.desc("run_date")]))
-    horizons = newest.select("pitcher", F.col("run_date").alias("horizon")).distinct()
-    inserted = newest.where(F.col("game_date") < F.col("run_date"))
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        dated = lookup_join(stored, horizons, ["pitcher"], spread=["game_pk"])
-        later = dated.where(F.col("game_date") >= F.col("horizon")).drop("horizon")
-        return later.unionByName(inserted)
-
-    version = table.latest_version() + 1
-    table.revise(version, horizons.select("pitcher"), rebuild, spread=["game_pk"])
+    return write_result(current, f"{out_dir or new_folder(spark, 'compacted')}/pitches.parquet")
 
 
-def _pitches_of(feed: Feed, pitchers: DataFrame, season: Season) -> DataFrame:
+def pitches_of(pitches: DataFrame, pitchers: DataFrame, season: Season) -> DataFrame:
     """The given pitchers' placeable rows within the season's dates, of every game type."""
-    placed = feed.pitches.where(all_present(PLACEMENT) & season.covers_date())
+    placed = pitches.where(all_present(PLACEMENT) & season.covers_date())
     return listed_only(placed, pitchers, spread=ROW_INDEX).select(declared_columns(placed))

@@ -15,7 +15,7 @@ def sink_detail_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
     """Publish one ordered detail CSV per pitcher, and return the records that the files hold."""
-    folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
+    folder = folder_from_pitches(spark, out_dir)
     detail = materialize(Feed(spark, data_dir).detail(season))
     folder.write(DETAIL_CSV, detail, pitchers=detail)
     return folder.records(DETAIL_CSV)
@@ -28,7 +28,7 @@ def sink_summary_csv(
 
     A pitcher whose opening pitches are all unnamed gets a file with only the header.
     """
-    folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
+    folder = folder_from_pitches(spark, out_dir)
     detail = materialize(Feed(spark, data_dir).detail(season))
     folder.write(SUMMARY_CSV, summarize(detail), pitchers=detail)
     return folder.records(SUMMARY_CSV)
@@ -40,13 +40,21 @@ def resume_season_update(
     """Finish a season update that stopped at any point, and count what the files then hold.
 
     It needs no record of the stopped run: whatever on disk is missing or out of date is written,
-    and finished files are not touched. On an empty folder it is a whole update.
+    and finished files are not touched. On an empty folder it is a whole update. It refuses a folder
+    that was published from responses; finish such a one by running the same job again.
     """
-    folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
+    folder = folder_from_pitches(spark, out_dir)
     complete_folder(folder, materialize(Feed(spark, data_dir).detail(season)))
     return count_published(folder)
 
 
+def folder_from_pitches(spark: SparkSession, out_dir: str | None) -> PublishedFolder:
+    """The folder, by default a new one, into which the stored pitches are published."""
+    folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
+    folder.claim_for("stored pitches")
+    return folder
+
+
 def complete_folder(folder: PublishedFolder, detail: DataFrame) -> None:
     """Write just the files that do not yet hold what ``detail`` calls for."""
     for kind, rows in ((DETAIL_CSV, detail), (SUMMARY_CSV, summarize(detail))):

@@ -7,7 +7,8 @@ from moundwork.functions.names import stripped
 from moundwork.operators.ranking import first_rows
 from moundwork.schema import ROSTER
 from moundwork.sources.tables import Tables
-from moundwork.storage.workspace import new_folder, write_table
+from moundwork.storage.results import write_result
+from moundwork.storage.workspace import new_folder
 
 
 def merge_roster_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -19,9 +20,9 @@ def merge_roster_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "roster")
     edits = tables.roster_edits.withColumn("problem", edit_problem())
-    write_table(edits.where("problem IS NOT NULL"), f"{folder}/quarantine")
+    write_result(edits.where("problem IS NOT NULL"), f"{folder}/quarantine")
     merged = apply_edits(tables.roster, edits.where("problem IS NULL"))
-    return compare_rosters(tables.roster, write_table(merged, f"{folder}/roster.parquet"))
+    return compare_rosters(tables.roster, write_result(merged, f"{folder}/roster.parquet"))
 
 
 def edit_problem() -> Column:

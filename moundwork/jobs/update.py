@@ -17,9 +17,11 @@ from moundwork.storage import files
 from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV, PublishedFolder
 from moundwork.storage.workspace import materialize, new_folder, no_rows
 
-# <root>/runs/ logs which runs published each pitcher. The last entry is the one in the files.
+# <root>/runs/ logs which runs published each pitcher. The newest run is the one in the files.
 RUN_LOG = {"pitcher": "bigint", "run_date": "date", "published_at": "timestamp"}
 
+SOURCE = "runs of responses"
+
 
 def season_update_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, season: Season = DEFAULT_SEASON
@@ -28,7 +30,8 @@ def season_update_run(
 
     Gives one row per listed pitcher. ``status`` is 'written', or names the step at which nothing
     was left: 'not_fetched', 'fetch_failed', 'no_pitches', 'no_starts' or 'no_buckets'. Skipped
-    pitchers get no files and keep any they had.
+    pitchers get no files and keep any they had. So does one who is 'superseded': the folder
+    already has their files from a later run.
     """
     tables = Tables(spark, data_dir)
     folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
@@ -45,11 +48,16 @@ def publish_run(
     season: Season = DEFAULT_SEASON,
 ) -> DataFrame:
     """Publish the responses of one ``run`` and return its report."""
-    attempts = materialize(listed_only(best_attempts(run), roster, spread="response_id"))
-    pitches = materialize(named_pitches(attempts, codes, season))
-    detail = materialize(opening_detail(pitches, roster, codes, season, scope=["run_date"]))
-    _publish_and_log(folder, detail)
-    return _run_report(folder, roster, attempts, pitches, detail, season)
+    folder.claim_for(SOURCE)
+    attempts = listed_only(best_attempts(run), roster, spread="response_id")
+    # One stored table has each pitcher's verdict and pitches, and none of the texts.
+    verdicts = attempts.select(*FETCH, F.col("csv_text").isNotNull().alias("fetched"))
+    parsed = materialize(
+        named_pitches(attempts, codes, season).unionByName(verdicts, allowMissingColumns=True)
+    )
+    detail = materialize(opening_detail(parsed, roster, codes, season, scope=["run_date"]))
+    due = _publish_unless_superseded(folder, detail)
+    return _run_report(roster, parsed, detail, due, season)
 
 
 def refresh_outputs(
@@ -77,15 +85,12 @@ def apply_runs(
     season: Season = DEFAULT_SEASON,
 ) -> None:
     """Publish the runs in ``responses``, oldest first. One pass works out all their details."""
+    folder.claim_for(SOURCE)
     details = materialize(
         run_details(used_responses(responses), roster, codes, season), partition_by=["run_date"]
     )
-    earlier = published_runs(folder)
     for run_date in _run_dates(details):
-        ahead = earlier.where(F.col("run_date") > run_date).select("pitcher")
-        detail = details.where(F.col("run_date") == run_date)
-        due = lookup_join(detail, ahead, ["pitcher"], "left_anti", spread=["game_pk"])
-        _publish_and_log(folder, due)
+        _publish_unless_superseded(folder, details.where(F.col("run_date") == run_date))
 
 
 def published_runs(folder: PublishedFolder) -> DataFrame:
@@ -93,7 +98,7 @@ def published_runs(folder: PublishedFolder) -> DataFrame:
     if not files.exists(folder.spark, _run_log(folder)):
         return no_rows(folder.spark, RUN_LOG).drop("published_at")
     log = folder.spark.read.schema(ddl(RUN_LOG)).parquet(_run_log(folder))
-    return log.groupBy("pitcher").agg(F.max_by("run_date", "published_at").alias("run_date"))
+    return log.groupBy("pitcher").agg(F.max("run_date").alias("run_date"))
 
 
 def _run_log(folder: PublishedFolder) -> str:
@@ -104,29 +109,33 @@ def _run_dates(details: DataFrame) -> list[date]:
     return sorted(row.run_date for row in details.select("run_date").distinct().collect())
 
 
-def _publish_and_log(folder: PublishedFolder, detail: DataFrame) -> None:
+def _publish_unless_superseded(folder: PublishedFolder, detail: DataFrame) -> DataFrame:
+    """Publish one run's detail for the pitchers with no later run's files, and return that part."""
+    if files.exists(folder.spark, _run_log(folder)):
+        earlier = materialize(published_runs(folder).withColumnRenamed("run_date", "published"))
+        dated = lookup_join(detail, earlier, ["pitcher"], "left", spread=["game_pk"])
+        superseded = (F.col("published") > F.col("run_date")).eqNullSafe(True)
+        detail = dated.where(~superseded).drop("published")
     folder.publish(detail)
     entries = detail.select(*FETCH).distinct().withColumn("published_at", F.current_timestamp())
     entries.write.mode("append").parquet(_run_log(folder))
+    return detail
 
 
 def _run_report(
-    folder: PublishedFolder,
-    roster: DataFrame,
-    attempts: DataFrame,
-    pitches: DataFrame,
-    detail: DataFrame,
-    season: Season,
+    roster: DataFrame, parsed: DataFrame, detail: DataFrame, published: DataFrame, season: Season
 ) -> DataFrame:
-    fetched = attempts.select("pitcher", F.col("csv_text").isNotNull().alias("fetched"))
     start = F.when(season.covers_game_type() & (F.col("inning") == 1), F.col("game_pk"))
-    scanned = pitches.groupBy("pitcher").agg(
-        F.count("*").alias("pitch_rows"), F.count_distinct(start).alias("starts")
+    scanned = parsed.groupBy("pitcher").agg(
+        F.max("fetched").alias("fetched"),
+        F.count("game_pk").alias("pitch_rows"),
+        F.count_distinct(start).alias("starts"),
+    )
+    written = published.groupBy("pitcher").agg(
+        F.count("*").alias("detail_rows"),
+        F.count_distinct("bucket", "pitch_name").alias("summary_rows"),
     )
-    written = detail.select("pitcher").distinct()
-    for kind in (DETAIL_CSV, SUMMARY_CSV):
-        records = folder.read(kind).groupBy("pitcher").agg(F.count("*").alias(f"{kind.name}_rows"))
-        written = written.join(records, "pitcher", "left")
+    bucketed = detail.select("pitcher", F.lit(True).alias("bucketed")).distinct()
 
     counts = ["pitch_rows", "starts", "detail_rows", "summary_rows"]
     status = (
@@ -134,12 +143,13 @@ def _run_report(
         .when(~F.col("fetched"), "fetch_failed")
         .when(F.col("pitch_rows") == 0, "no_pitches")
         .when(F.col("starts") == 0, "no_starts")
-        .when(F.col("detail_rows") == 0, "no_buckets")
+        .when(F.col("bucketed").isNull(), "no_buckets")
+        .when(F.col("detail_rows") == 0, "superseded")
         .otherwise("written")
     )
     return (
-        roster.join(fetched, "pitcher", "left")
-        .join(scanned, "pitcher", "left")
+        roster.join(scanned, "pitcher", "left")
+        .join(bucketed, "pitcher", "left")
         .join(written, "pitcher", "left")
         .fillna(0, counts)
         .select("pitcher", "pitcher_name", status.alias("status"), *counts)

@@ -7,9 +7,12 @@ as marked rows. Corrections can therefore be applied in any order and any number
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.functions.nulls import all_present
+from moundwork.functions.nulls import all_present, nulls_last
 from moundwork.operators.ranking import first_rows
-from moundwork.schema import ADDRESS, DECLARED, PITCH_CORRECTIONS, PLACEMENT
+from moundwork.schema import ADDRESS, DECLARED, FETCHED_PITCHES, PITCH_CORRECTIONS, PLACEMENT
+
+# A row of a corrected table is either a correction or a fetched pitch.
+CORRECTED_PITCHES = PITCH_CORRECTIONS | FETCHED_PITCHES
 
 
 def correction_problem() -> Column:
@@ -31,24 +34,15 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("problem", correction_problem()).where("problem IS NOT NULL")
 
 
-def as_uncorrected(current: DataFrame) -> DataFrame:
-    """Current pitches in the layout of a corrected table, which is that of the corrections."""
-    unset = {
-        name: F.lit(None).cast(sql_type)
-        for name, sql_type in PITCH_CORRECTIONS.items()
-        if name not in DECLARED
-    }
-    return current.withColumns(unset).select(*PITCH_CORRECTIONS)
-
-
-def apply_corrections(stored: DataFrame, valid: DataFrame) -> DataFrame:
-    """One row per address: the latest correction, or the stored row if there is none."""
-    return _deciding(stored.unionByName(valid))
+def merge_versions(versions: DataFrame) -> DataFrame:
+    """One of the ``CORRECTED_PITCHES`` per address: the latest correction, else the newest fetch."""
+    newest_fetch = [F.desc_nulls_last("change_kind"), F.desc("fetched_at"), *nulls_last(DECLARED)]
+    return _deciding(versions, *newest_fetch)
 
 
 def corrected_pitches(current: DataFrame, valid: DataFrame) -> DataFrame:
     """The declared columns of uncorrected ``current`` pitches once ``valid`` is applied."""
-    untouched = current.join(valid, ADDRESS, "left_anti")
+    untouched = current.join(valid.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
     return standing_pitches(_deciding(valid)).select(*DECLARED).unionByName(untouched)
 
 
@@ -58,6 +52,6 @@ def standing_pitches(corrected: DataFrame) -> DataFrame:
     return corrected.where(~withdrawn).select(*DECLARED, "correction_id")
 
 
-def _deciding(versions: DataFrame) -> DataFrame:
+def _deciding(versions: DataFrame, *then: Column) -> DataFrame:
     precedence = [F.desc_nulls_last("corrected_at"), F.desc_nulls_last("correction_id")]
-    return first_rows(versions, ADDRESS, precedence)
+    return first_rows(versions, ADDRESS, [*precedence, *then])

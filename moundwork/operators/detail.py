@@ -34,18 +34,27 @@ def bucketed(sequenced: DataFrame, rules: Sequence[BucketRule] = STANDARD_BUCKET
     return with_bucket(sequenced, rules).where(F.col("bucket").isNotNull())
 
 
-def opening_detail(
+def league_detail(
     pitches: DataFrame,
-    roster: DataFrame,
     codes: DataFrame,
     season: Season = DEFAULT_SEASON,
     scope: Sequence[str] = (),
     rules: Sequence[BucketRule] = STANDARD_BUCKETS,
 ) -> DataFrame:
-    """From pitch rows to the detail of every listed pitcher, separately for each ``scope``."""
+    """From pitch rows to the detail of every pitcher in them, separately for each ``scope``."""
+    labelled = bucketed(season_starts(pitches, season, scope), rules)
+    return resolve_names(labelled, codes).select(*scope, *DETAIL)
 
-    def detail_of(own: DataFrame) -> DataFrame:
-        labelled = bucketed(season_starts(own, season, scope), rules)
-        return resolve_names(labelled, codes).select(*scope, *DETAIL)
 
-    return reduce_listed(pitches, roster, detail_of)
+def opening_detail(
+    pitches: DataFrame,
+    roster: DataFrame,
+    codes: DataFrame,
+    season: Season = DEFAULT_SEASON,
+    scope: Sequence[str] = (),
+    rules: Sequence[BucketRule] = STANDARD_BUCKETS,
+) -> DataFrame:
+    """``league_detail`` for the listed pitchers."""
+    return reduce_listed(
+        pitches, roster, lambda own: league_detail(own, codes, season, scope, rules)
+    )

@@ -37,6 +37,11 @@ def resolve_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
     return with_full_name(pitches, codes).withColumn("pitch_name", name).drop("full_name")
 
 
+def named_by_codes(pitches: DataFrame, codes: DataFrame) -> DataFrame:
+    """Give a feed without a name column one, so that it can be mixed with rows that have names."""
+    return pitches if "pitch_name" in pitches.columns else resolve_names(pitches, codes)
+
+
 def supply_absent_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
     """Name from their codes the rows whose source had no name column (``has_pitch_name``)."""
     name = F.when(F.col("has_pitch_name"), F.col("pitch_name")).otherwise(decoded_name())

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 
 from moundwork.operators.appearances import plate_appearances
 from moundwork.operators.detail import listed_starts, opening_detail
+from moundwork.operators.naming import named_by_codes
 from moundwork.operators.summary import count_openers
 from moundwork.operators.versions import current_pitches, fresh_openers
 from moundwork.schema import APPEARANCE
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources.responses import named_pitches
-from moundwork.sources.tables import Tables
+from moundwork.sources.tables import Tables, declared_columns, with_name_column
 
 
 class Feed(Tables):
@@ -28,8 +29,12 @@ class Feed(Tables):
         return count_openers(self.detail(season))
 
     def current(self, *columns: str) -> DataFrame:
-        """The newest version of every pitch."""
-        return current_pitches(self.pitches, columns)
+        """The newest version of every pitch. A feed without names gives null ones."""
+        return current_pitches(with_name_column(self.pitches), columns)
+
+    def current_named(self) -> DataFrame:
+        """The declared columns of ``current``, named from the codes if the feed has no names."""
+        return named_by_codes(self.current(*declared_columns(self.pitches)), self.codes)
 
     def openers(self, *context: str) -> DataFrame:
         """The 0-0 opening pitch of every regular-season plate appearance."""

@@ -1,15 +1,10 @@
 """The season reports: which pitch each listed starter opens each situation with."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from moundwork.functions.buckets import BucketRule, first_matching_label
 from moundwork.operators.detail import opening_detail
-from moundwork.operators.naming import resolve_names
 from moundwork.operators.roster import with_pitcher_name
-from moundwork.operators.sequence import is_fresh_opener
+from moundwork.operators.rule_sets import summarize_rule_sets
 from moundwork.operators.summary import summarize
 from moundwork.plans.feed import Feed
 from moundwork.season import DEFAULT_SEASON, Season
@@ -47,25 +42,9 @@ def summary_by_code_only(
     return with_pitcher_name(summarize(detail), feed.roster)
 
 
-def summarize_rule_sets(
-    starts: DataFrame, codes: DataFrame, rule_sets: Mapping[str, Sequence[BucketRule]]
-) -> DataFrame:
-    """One summary of the sequenced ``starts`` per rule set, all from one pass."""
-    labels = F.map_from_arrays(
-        F.lit(list(rule_sets)).cast("array<string>"),
-        F.array(*map(first_matching_label, rule_sets.values())).cast("array<string>"),
-    )
-    labelled = (
-        resolve_names(starts.where(is_fresh_opener()), codes)
-        .select("pitcher", "pitch_name", F.explode(labels).alias("rule_set", "bucket"))
-        .where(F.col("bucket").isNotNull())
-    )
-    return summarize(labelled, ["rule_set", "pitcher"])
-
-
 def custom_bucket_summary(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
     """Give the summary under every set of situation rules in the ``bucket_rules`` table."""
     feed = Feed(spark, data_dir)
-    return summarize_rule_sets(feed.starts(season), feed.codes, feed.rule_sets())
+    return summarize_rule_sets(feed.starts(season), feed.codes, feed.bucket_rules)

@@ -15,7 +15,7 @@ from moundwork.operators.starts import season_pitches
 from moundwork.plans.feed import Feed
 from moundwork.schema import APPEARANCE, DETAIL_FILE, ROSTER, ROW_ID, ROW_INDEX
 from moundwork.season import DEFAULT_SEASON, EVERY_GAME, Season
-from moundwork.sources.tables import declared_columns
+from moundwork.sources.tables import declared_columns, with_name_column
 from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV
 from moundwork.storage.workspace import materialize
 
@@ -95,7 +95,7 @@ def drop_unbucketed(
 
 def strip_pitch_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what is left of each name in the feed without its outer white space."""
-    names = Feed(spark, data_dir).pitches.groupBy("pitch_name").count()
+    names = with_name_column(Feed(spark, data_dir).pitches).groupBy("pitch_name").count()
     return names.select(
         "pitch_name",
         stripped("pitch_name").alias("stripped_name"),

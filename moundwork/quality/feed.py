@@ -8,13 +8,14 @@ from moundwork.functions.outcomes import ADDS_BALL, ADDS_STRIKE, fresh_count, le
 from moundwork.operators.ranking import sum_before
 from moundwork.plans.feed import Feed
 from moundwork.schema import ADDRESS, DECLARED
+from moundwork.sources.tables import with_name_column
 
 MIN_OUTAGE_PITCHES = 5
 
 
 def pitch_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report pitches stored more than once, telling harmless repeats from conflicting versions."""
-    return repeated_pitches(Feed(spark, data_dir).pitches)
+    return repeated_pitches(with_name_column(Feed(spark, data_dir).pitches))
 
 
 def repeated_pitches(pitches: DataFrame) -> DataFrame:

@@ -7,13 +7,13 @@ from moundwork.functions.names import folded, stripped
 from moundwork.functions.shares import commonest_first
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.naming import resolved_name, with_full_name
-from moundwork.sources.tables import Tables
+from moundwork.sources.tables import Tables, with_name_column
 
 
 def resolve_pitch_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each code and name in the feed resolves, and where the lookup falls short."""
     tables = Tables(spark, data_dir)
-    return explain_names(tables.pitches, tables.codes)
+    return explain_names(with_name_column(tables.pitches), tables.codes)
 
 
 def explain_names(pitches: DataFrame, codes: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def suggest_pitch_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     counted under two names, such as 'ST' and 'Sweeper'.
     """
     tables = Tables(spark, data_dir)
-    return compare_lookup_with_feed(tables.pitches, tables.codes)
+    return compare_lookup_with_feed(with_name_column(tables.pitches), tables.codes)
 
 
 def compare_lookup_with_feed(pitches: DataFrame, codes: DataFrame) -> DataFrame:

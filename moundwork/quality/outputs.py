@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moundwork.operators.summary import SUMMARY_KEY, summarize, summary_differences
 from moundwork.sources.archive import match_pitchers, parse_detail_files
 from moundwork.sources.tables import Tables
+from moundwork.storage import files
 from moundwork.storage.published import DETAIL_CSV, SUMMARY_CSV, PublishedFolder
 
 # Today's rules never give one game all three of these buckets.
@@ -18,8 +19,10 @@ def published_pair_audit(spark: SparkSession, published_dir: str) -> DataFrame:
     """Check a published folder for summaries that no longer match their detail files.
 
     It reads nothing but the files. A consistent folder gives no rows; otherwise ``problem`` is
-    'missing', 'surplus', 'count' or 'pct'.
+    'missing', 'surplus', 'count' or 'pct'. A folder that does not exist is an error.
     """
+    if not files.exists(spark, published_dir):
+        raise FileNotFoundError(f"there is no published folder at {published_dir}")
     folder = PublishedFolder(spark, published_dir)
     differences = summary_differences(
         published=folder.read(SUMMARY_CSV).where(F.col("pitch_name").isNotNull()),

@@ -35,6 +35,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other ``settings``, which no other query will inherit."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 @contextmanager
 def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
     """Hold a numeric tuning setting to ``limit`` for the enclosed calls, then put it back."""

@@ -1,21 +1,16 @@
 """The input tables, each a Parquet file or folder named ``<table>.parquet`` in one folder."""
 
-from collections import defaultdict
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundwork import schema
-from moundwork.functions.buckets import BucketRule
 from moundwork.functions.names import PITCH_NAMES
 from moundwork.sources.csv_files import read_pitch_csv
 from moundwork.storage import files
 from moundwork.storage.workspace import materialize
 
-# Rules are compiled into the query plan, so their number has to stay that of a configuration.
-MAX_BUCKET_RULES = 10_000
-
 
 class SchemaError(ValueError):
     """A table does not have the columns that the jobs need."""
@@ -39,17 +34,20 @@ def declared_columns(pitches: DataFrame) -> list[str]:
     return [name for name in schema.DECLARED if name in pitches.columns]
 
 
-def where_by_file(table: DataFrame, condition: Column) -> DataFrame:
-    """Filter a Parquet scan, opening only the files in which some row meets the condition.
+def with_name_column(pitches: DataFrame) -> DataFrame:
+    """Give a feed without names a null ``pitch_name``, for reports that show the stored columns.
 
-    Spark cannot skip data by a timestamp without a time zone. Finding the files first reads just
-    the condition's columns of the others.
+    Do not look for openers in the result: a null name marks a pitch as unidentified.
     """
-    if len(table.inputFiles()) > 1:
-        file_path = F.col("_metadata.file_path")
-        found = table.where(condition).select(file_path).distinct().collect()
-        table = table.where(file_path.isin([row.file_path for row in found]))
-    return table.where(condition)
+    if "pitch_name" in pitches.columns:
+        return pitches
+    return pitches.withColumn("pitch_name", F.lit(None).cast(schema.DECLARED["pitch_name"]))
+
+
+def with_row_id(scan: DataFrame) -> DataFrame:
+    """Add the ``ROW_ID`` columns to a scan of Parquet files."""
+    place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
+    return scan.withColumns(dict(zip(schema.ROW_ID, place, strict=True)))
 
 
 def default_codes(spark: SparkSession) -> DataFrame:
@@ -79,8 +77,7 @@ class Tables:
             pitches = materialize(read_pitch_csv(self.spark, as_csv, self.codes))
         else:
             pitches = check_declared(self.spark.read.parquet(stored))
-        place = [F.col("_metadata.row_index"), F.xxhash64("_metadata.file_path")]
-        return pitches.withColumns(dict(zip(schema.ROW_ID, place, strict=True)))
+        return with_row_id(pitches)
 
     @cached_property
     def roster(self) -> DataFrame:
@@ -109,22 +106,9 @@ class Tables:
     def archived_files(self) -> DataFrame:
         return self._read("archived_files", schema.ARCHIVED_FILES)
 
-    def rule_sets(self) -> dict[str, list[BucketRule]]:
-        """The bucket rules of each set, in order of precedence."""
-        rows = self._read("bucket_rules", schema.BUCKET_RULES).take(MAX_BUCKET_RULES + 1)
-        if len(rows) > MAX_BUCKET_RULES:
-            raise ValueError(f"bucket_rules has more than {MAX_BUCKET_RULES} rules")
-        sets = defaultdict(list)
-        for row in sorted(rows, key=lambda rule: rule.rule_id):
-            sets[row.rule_set].append(
-                BucketRule(
-                    row.bucket_label,
-                    innings=(row.inning_min, row.inning_max),
-                    pa_orders=(row.pa_order_min, row.pa_order_max),
-                    slot=row.slot_wanted,
-                )
-            )
-        return dict(sets)
+    @cached_property
+    def bucket_rules(self) -> DataFrame:
+        return self._read("bucket_rules", schema.BUCKET_RULES)
 
     def _read(self, table: str, layout: schema.Layout) -> DataFrame:
         return self.spark.read.schema(schema.ddl(layout)).parquet(self.path(table))

@@ -10,18 +10,23 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.operators.detail import opening_detail
-from moundwork.operators.roster import reduce_listed
+from moundwork.operators.detail import league_detail
 from moundwork.operators.sequence import opener_candidates
 from moundwork.operators.starts import season_pitches
 from moundwork.operators.summary import SUMMARY_KEY, with_pct
 from moundwork.schema import DETAIL, OUTING, SUMMARY
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage import files
-from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.versioned import VersionedTable, table_of_games
 from moundwork.storage.workspace import materialize
 
 
+def require_season(spark: SparkSession, folder: str, season: Season) -> None:
+    """Refuse to carry on in a folder that was begun for another season."""
+    coverage = {key: str(value) for key, value in asdict(season).items()}
+    files.require_same(spark, f"{folder}/coverage.json", coverage)
+
+
 def adjust_counts(
     table: VersionedTable,
     version: int,
@@ -53,41 +58,28 @@ class LiveSeason:
     ``candidates`` gains one row per plate appearance from each delivery. That is all that has to
     be remembered to work an outing out again when one of its pitches arrives late.
 
-    Only the listed pitchers' season is remembered, so a folder keeps the pitchers and the season
-    that it was begun with.
+    The tables cover every starter, and readers apply the roster. It can therefore change at any
+    time without anything being worked out again. The season has to stay the same.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        roster: DataFrame,
-        codes: DataFrame,
-        season: Season = DEFAULT_SEASON,
+        self, spark: SparkSession, folder: str, codes: DataFrame, season: Season = DEFAULT_SEASON
     ) -> None:
         self.spark = spark
         self.folder = folder
-        self.roster = roster
         self.codes = codes
         self.season = season
-        self.detail = VersionedTable(spark, f"{folder}/detail", DETAIL, clustered_by="game_date")
-        self.summary = VersionedTable(spark, f"{folder}/summary", SUMMARY)
-        checksum = roster.agg(F.bit_xor(F.xxhash64("pitcher"))).first()[0]
-        coverage = {"roster_checksum": checksum, **asdict(season)}
-        files.require_same(
-            spark, f"{folder}/coverage.json", {key: str(value) for key, value in coverage.items()}
-        )
+        self.detail = table_of_games(spark, f"{folder}/detail", DETAIL)
+        self.summary = VersionedTable(spark, f"{folder}/summary", SUMMARY, "pitcher", "pitcher")
+        require_season(spark, folder, season)
 
     def add_pitches(self, version: int, pitches: DataFrame) -> None:
         """Take in newly fetched pitches and replace the detail of the outings they belong to."""
-        reduced = reduce_listed(
-            season_pitches(pitches, self.season),
-            self.roster,
-            lambda own: opener_candidates(own, scope=["game_type"]),
-        )
-        candidates = VersionedTable(
-            self.spark, f"{self.folder}/candidates", dict(reduced.dtypes), clustered_by="game_date"
-        )
+        reduced = opener_candidates(season_pitches(pitches, self.season), scope=["game_type"])
+        layout = dict(reduced.dtypes)
+        # Pitches are identified by name or by code, and one folder cannot mix the two.
+        files.require_same(self.spark, f"{self.folder}/columns.json", layout)
+        candidates = table_of_games(self.spark, f"{self.folder}/candidates", layout)
         candidates.append(version, reduced)
         arrived = candidates.written_by(version)
         outings = arrived.select(*OUTING).distinct()
@@ -96,7 +88,7 @@ class LiveSeason:
 
     def detail_of(self, pitches: DataFrame) -> DataFrame:
         """The detail of pitches that are already rid of copies, for which one shuffle will do."""
-        return opening_detail(pitches.repartition(*OUTING), self.roster, self.codes, self.season)
+        return league_detail(pitches.repartition(*OUTING), self.codes, self.season)
 
     def redo_detail(self, version: int, keys: DataFrame, pitches: DataFrame) -> None:
         """Replace the detail of the games or outings in ``keys``, given all their ``pitches``."""

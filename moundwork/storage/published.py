@@ -56,6 +56,13 @@ class PublishedFolder:
         self.spark = spark
         self.root = root
 
+    def claim_for(self, source: str) -> None:
+        """Refuse to publish into a folder that was begun from another ``source``.
+
+        Sources differ in how recent they are, so one could silently undo what another published.
+        """
+        files.require_same(self.spark, f"{self.root}/source.json", {"source": source})
+
     def publish(self, detail: DataFrame, pitchers: DataFrame | None = None) -> None:
         """Write both files of every pitcher in ``detail``, or of all ``pitchers`` if given."""
         pitchers = detail if pitchers is None else pitchers
@@ -73,7 +80,8 @@ class PublishedFolder:
         headers = pitchers.select("pitcher").distinct().withColumn("_fields", header)
         records = rows.withColumns({"_fields": fields, "_is_data": F.lit(True)})
         # The cost lies in the number of files, so small partitions must not be merged by size.
-        tasks = self.spark.sparkContext.defaultParallelism
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(partitions, self.spark.sparkContext.defaultParallelism)
         (
             records.unionByName(headers, allowMissingColumns=True)
             .repartition(tasks, "pitcher")
@@ -124,12 +132,15 @@ class PublishedFolder:
         started = F.count_if(F.col("parity") == F.col("entry_parity")).over(
             Window.partitionBy(*split).orderBy("line")
         )
+        is_whole = (F.col("parity") == F.col("entry_parity")) & (F.col("quotes") % 2 == 0)
+        numbered = lines.join(splits, split).withColumn("record_number", F.col("earlier") + started)
         pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
+        # Only the rare record with a line break in it has to be shuffled to be put together.
         return (
-            lines.join(splits, split)
-            .withColumn("record_number", F.col("earlier") + started)
+            numbered.where(~is_whole)
             .groupBy("pitcher", "record_number")
             .agg(F.array_join(pieces["value"], "\n").alias("record"))
+            .union(numbered.where(is_whole).select("pitcher", "record_number", "value"))
         )
 
     def _lines(self, kind: FileKind) -> DataFrame:

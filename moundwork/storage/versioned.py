@@ -24,14 +24,17 @@ class VersionedTable:
     """Versions count from 1 without gaps; version 0 is empty. One job writes at a time.
 
     Writing a version that exists does nothing, which makes a repeated step harmless. New rows
-    with the same ``clustered_by`` value are written together, so that an update of recent games
-    leaves the files of older ones alone.
+    with the same ``clustered_by`` value are written together, and each write lists which of its
+    files hold which values of ``indexed_by``. An update of recent games therefore neither opens
+    nor rewrites the files of older ones. A table without an index, which should be a small one, is
+    always read and rewritten whole.
     """
 
     spark: SparkSession
     folder: str
     layout: Layout
     clustered_by: str | None = None
+    indexed_by: str | None = None
 
     def latest_version(self) -> int:
         return files.highest_number(self.spark, f"{self.folder}/versions")
@@ -80,7 +83,7 @@ class VersionedTable:
     ) -> None:
         """Write a version in which ``rebuild(rows)`` replaces the rows that match ``keys``.
 
-        Every file that holds a value of the first key column is rewritten, and no other. If one
+        Every file that holds one of their indexed values is rewritten, and no other. If one
         key can have very many rows, name columns to ``spread`` them by.
         """
         if self.has(version):
@@ -104,19 +107,24 @@ class VersionedTable:
         return rows.hint("rebalance", self.clustered_by) if self.clustered_by else rows
 
     def _commit(self, version: int, rows: DataFrame, untouched: set[str]) -> None:
-        written = write_table(rows, self._path(f"{version}-{uuid4().hex}"))
+        write = f"{version}-{uuid4().hex}"
+        written = write_table(rows, self._path(write))
+        if self.indexed_by:
+            file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+            written.select(self.indexed_by, file_name).distinct().write.parquet(self._index(write))
         note = {"files": sorted(untouched | _names(written))}
         files.write_note(self.spark, self._note(version), note)
 
     def _files_with(self, version: int, keys: DataFrame) -> set[str]:
-        """The files that hold a value of the first key column, found by reading just that."""
-        if not version:
-            return set()
-        column = keys.columns[0]
-        file_name = F.substring_index("_metadata.file_path", "/", -2).alias("file")
-        contents = self.read(version).select(column, file_name).distinct()
-        holding = contents.join(keys.select(column), column, "left_semi").select("file").distinct()
-        return {row.file for row in holding.collect()}
+        """The files of a version that can hold any of ``keys``, found without opening one."""
+        live, column = self._files(version), self.indexed_by
+        if not live or column is None:
+            return live
+        writes = sorted({name.partition("/")[0] for name in live})
+        layout = ddl({column: self.layout[column], "file": "string"})
+        index = self.spark.read.schema(layout).parquet(*map(self._index, writes))
+        holding = index.join(keys.select(column), column, "left_semi").select("file").distinct()
+        return live & {row.file for row in holding.collect()}
 
     def _files(self, version: int) -> set[str]:
         return set(files.read_note(self.spark, self._note(version))["files"]) if version else set()
@@ -129,10 +137,18 @@ class VersionedTable:
     def _note(self, version: int) -> str:
         return f"{self.folder}/versions/{version}.json"
 
+    def _index(self, write: str) -> str:
+        return f"{self.folder}/index/{write}"
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/data/{name}"
 
 
+def table_of_games(spark: SparkSession, folder: str, layout: Layout) -> VersionedTable:
+    """A table that is updated game by game, mostly for recent dates."""
+    return VersionedTable(spark, folder, layout, clustered_by="game_date", indexed_by="game_pk")
+
+
 def _names(table: DataFrame) -> set[str]:
     """The table's files as '<folder>/<file>'."""
     return {"/".join(path.split("/")[-2:]) for path in table.inputFiles()}

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from moundwork.schema import Layout, ddl
-from moundwork.sources.tables import Tables
+from moundwork.sources.tables import Tables, check_declared
 from moundwork.storage import files
 from moundwork.storage.workspace import temporary_steps
 
@@ -34,15 +34,21 @@ class Arrivals:
 
     def read(self, tables: Tables, table: str, layout: Layout) -> DataFrame:
         """The arriving rows of ``table`` as a stream with the declared ``layout``."""
-        # The braces make a pattern of the name, which lets the table be a single file too.
-        location = self.landing_dir or f"{tables.data_dir}/{{{table}.parquet}}"
         return (
             tables.spark.readStream.schema(ddl(layout))
             .option("maxBytesPerTrigger", self.bytes_per_batch)
             .option("maxFileAge", "36500d")
-            .parquet(location)
+            .parquet(self._location(tables, table))
         )
 
+    def as_landed(self, tables: Tables, batch: DataFrame) -> DataFrame:
+        """A batch of pitches, without ``pitch_name`` if the landed files have no such column.
+
+        The declared layout would show it as null, which would mark every pitch as unidentified.
+        """
+        landed = check_declared(tables.spark.read.parquet(self._location(tables, "pitches")))
+        return batch if "pitch_name" in landed.columns else batch.drop("pitch_name")
+
     def start(self, stream: DataFrame, folder: str, apply_batch: BatchStep) -> StreamingQuery:
         """Begin calling ``apply_batch(rows, number)`` for every micro-batch, numbered from 1.
 
@@ -70,6 +76,10 @@ class Arrivals:
         """``start`` the stream and wait for it to end."""
         wait_for(self.start(stream, folder, apply_batch))
 
+    def _location(self, tables: Tables, table: str) -> str:
+        # The braces make a pattern of the name, which lets the table be a single file too.
+        return self.landing_dir or f"{tables.data_dir}/{{{table}.parquet}}"
+
 
 def wait_for(query: StreamingQuery) -> None:
     """Block until the query ends. If the wait is interrupted, the query is stopped."""

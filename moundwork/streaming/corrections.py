@@ -10,7 +10,7 @@ from moundwork.schema import DECLARED, PITCH_CORRECTIONS
 from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.storage.live import LiveSeason
 from moundwork.storage.quarantine import set_aside
-from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.versioned import table_of_games
 from moundwork.storage.workspace import new_folder
 from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
 
@@ -30,11 +30,11 @@ def stream_corrected_summary(
     """
     feed = Feed(spark, data_dir)
     folder = out_dir or new_folder(spark, "corrected")
-    live = LiveSeason(spark, folder, feed.roster, feed.codes, season)
-    base = VersionedTable(spark, f"{folder}/uncorrected", DECLARED, clustered_by="game_date")
-    log = VersionedTable(spark, f"{folder}/corrections", PITCH_CORRECTIONS)
+    live = LiveSeason(spark, folder, feed.codes, season)
+    base = table_of_games(spark, f"{folder}/uncorrected", DECLARED)
+    log = table_of_games(spark, f"{folder}/corrections", PITCH_CORRECTIONS)
     if not live.summary.has(1):
-        base.append(1, feed.current(*DECLARED).where(season.covers()))
+        base.append(1, feed.current_named().where(season.covers()))
         live.detail.append(1, live.detail_of(base.read()))
         live.summary.append(1, summarize(live.detail.read()))
 

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from moundwork.functions.nulls import all_present
 from moundwork.functions.outcomes import fresh_count
 from moundwork.functions.shares import share_within
-from moundwork.operators.naming import resolve_names, with_full_name
+from moundwork.operators.naming import named_by_codes, resolve_names, with_full_name
 from moundwork.schema import DECLARED, FETCHED_PITCHES, PLACEMENT
 from moundwork.season import EVERY_REGULAR_SEASON
-from moundwork.session import at_most
+from moundwork.session import session_with
 from moundwork.sources.tables import Tables
 from moundwork.storage.live import adjust_counts
-from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.versioned import VersionedTable, table_of_games
 from moundwork.storage.workspace import materialize, new_folder
-from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals, wait_for
+from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
 
 LATE_AFTER_DAYS = 2
 WINDOW_WEEKS = 4
@@ -41,7 +41,8 @@ def stream_feed_health(
 
     The running totals are streaming state: one row per calendar day, however large the feed.
     """
-    tables = Tables(spark, data_dir)
+    own = session_with(spark, {"spark.sql.shuffle.partitions": str(HEALTH_STATE_PARTITIONS)})
+    tables = Tables(own, data_dir)
     folder = out_dir or new_folder(spark, "health")
     daily = daily_health(arrivals.read(tables, "pitches", FETCHED_PITCHES), tables.codes)
     health = VersionedTable(spark, f"{folder}/health", dict(daily.dtypes))
@@ -50,9 +51,7 @@ def stream_feed_health(
         days = materialize(batch)
         health.revise(version, days.select("fetch_date"), lambda _: days)
 
-    with at_most(spark, "spark.sql.shuffle.partitions", HEALTH_STATE_PARTITIONS):
-        query = arrivals.start(daily, folder, store)
-    wait_for(query)
+    arrivals.process(daily, folder, store)
     return health.read()
 
 
@@ -88,18 +87,20 @@ def stream_rolling_fresh_mix(
     """
     tables = Tables(spark, data_dir)
     folder = out_dir or new_folder(spark, "rolling")
-    seen = VersionedTable(spark, f"{folder}/seen", FRESH_PITCHES, clustered_by="game_date")
-    mix = VersionedTable(spark, f"{folder}/mix", ROLLING_MIX)
+    seen = table_of_games(spark, f"{folder}/seen", FRESH_PITCHES)
+    mix = VersionedTable(spark, f"{folder}/mix", ROLLING_MIX, "window_start", "window_start")
 
     def count_new(batch: DataFrame, version: int) -> None:
-        arrived = materialize(batch.distinct())
+        pitches = named_by_codes(arrivals.as_landed(tables, batch), tables.codes)
+        arrived = materialize(fresh_pitches(pitches, tables.codes).distinct())
         known = seen.matching(version - 1, arrived.select("game_pk").distinct())
         seen.append(version, arrived.join(known, list(FRESH_PITCHES), "left_anti"))
         added = _count_into_windows(seen.written_by(version))
         adjust_counts(mix, version, added, ["window_start"], _with_window_share)
 
-    stream = fresh_pitches(arrivals.read(tables, "pitches", DECLARED), tables.codes)
-    arrivals.process(stream, folder, count_new)
+    # Filtered here as well, because a filter inside a micro-batch no longer reaches the scan.
+    wanted = EVERY_REGULAR_SEASON.covers() & fresh_count()
+    arrivals.process(arrivals.read(tables, "pitches", DECLARED).where(wanted), folder, count_new)
     return mix.read()
 
 

@@ -10,7 +10,7 @@ from moundwork.season import DEFAULT_SEASON, Season
 from moundwork.sources.tables import Tables
 from moundwork.storage.live import LiveSeason
 from moundwork.storage.quarantine import set_aside
-from moundwork.storage.versioned import VersionedTable
+from moundwork.storage.versioned import table_of_games
 from moundwork.storage.workspace import materialize, new_folder
 from moundwork.streaming.arrivals import WHAT_HAS_LANDED, Arrivals
 
@@ -27,7 +27,7 @@ def stream_pitch_ingest(
     of their identity go to ``<out_dir>/quarantine``.
     """
     folder = out_dir or new_folder(spark, "ingest")
-    table = VersionedTable(spark, f"{folder}/pitches", FETCHED_PITCHES, clustered_by="game_date")
+    table = table_of_games(spark, f"{folder}/pitches", FETCHED_PITCHES)
 
     def upsert(batch: DataFrame, version: int) -> None:
         rejected = batch.where(~all_present(IDENTITY))
@@ -60,7 +60,7 @@ def stream_first_pitch_detail(
     arrivals.process(
         _season_stream(tables, season, arrivals),
         live.folder,
-        lambda batch, version: live.add_pitches(version, batch),
+        lambda batch, version: live.add_pitches(version, arrivals.as_landed(tables, batch)),
     )
     return with_pitcher_name(live.detail.read(), tables.roster)
 
@@ -77,7 +77,7 @@ def stream_first_pitch_summary(
     live = _live_season(tables, out_dir, season)
 
     def take_in(batch: DataFrame, version: int) -> None:
-        live.add_pitches(version, batch)
+        live.add_pitches(version, arrivals.as_landed(tables, batch))
         live.update_summary(version)
 
     arrivals.process(_season_stream(tables, season, arrivals), live.folder, take_in)
@@ -86,7 +86,7 @@ def stream_first_pitch_summary(
 
 def _live_season(tables: Tables, out_dir: str | None, season: Season) -> LiveSeason:
     folder = out_dir or new_folder(tables.spark, "live")
-    return LiveSeason(tables.spark, folder, tables.roster, tables.codes, season)
+    return LiveSeason(tables.spark, folder, tables.codes, season)
 
 
 def _season_stream(tables: Tables, season: Season, arrivals: Arrivals) -> DataFrame:

@@ -43,14 +43,15 @@ def stream_refresh_outputs(
     """
     tables = Tables(spark, data_dir)
     folder = PublishedFolder(spark, out_dir or new_folder(spark, "published"))
-    fetches = VersionedTable(spark, f"{folder.root}/fetches", FETCHES)
+    folder.claim_for("streamed responses")
+    fetches = VersionedTable(spark, f"{folder.root}/fetches", FETCHES, "pitcher", "pitcher")
 
     def republish(batch: DataFrame, version: int) -> None:
         fetches.append(version, _fetch_details(batch, tables, season))
         arrived = fetches.written_by(version)
         earlier = fetches.matching(version - 1, arrived.select("pitcher"))
         changed = materialize(_changed_pitchers(earlier, earlier.unionByName(arrived)))
-        chosen = fetches.matching(version, changed.select("response_id"))
+        chosen = fetches.matching(version, changed)
         folder.publish(chosen.select("pitcher", F.inline("detail")), pitchers=changed)
 
     stream = arrivals.read(tables, "feed_responses", FEED_RESPONSES)

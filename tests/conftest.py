@@ -11,7 +11,7 @@ from moundwork import build_session
 from moundwork.storage import files
 from moundwork.storage.published import SUMMARY_CSV, PublishedFolder
 from tests.messy_league import messy_tables
-from tests.support import write_tables
+from tests.support import drop_names, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -72,6 +72,8 @@ def stop_before_summaries() -> Callable[[], AbstractContextManager]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, about 60,000 pitches."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -80,6 +82,11 @@ def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def nameless_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return drop_names(write_tables(tmp_path_factory.mktemp("nameless"), **messy_tables(seed=1)))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), pitch_codes=[])

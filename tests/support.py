@@ -98,6 +98,13 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def drop_names(data_dir: str) -> str:
+    """Turn the folder's pitches into a feed that has no name column."""
+    for path in Path(data_dir).glob("pitches.parquet/*"):
+        pq.write_table(pq.read_table(path).drop_columns("pitch_name"), path)
+    return data_dir
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows as sorted tuples."""
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())

@@ -1,7 +1,6 @@
 """The shape of the query plans, and their behaviour under skew and without broadcasts."""
 
 import re
-from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,9 +9,8 @@ from pyspark.sql import functions as F
 from moundwork import plans
 from moundwork.catalog import JOBS
 from moundwork.operators.joins import lookup_join
-from moundwork.sources.tables import Tables, where_by_file
 from moundwork.sql_specs import sql_spec
-from tests.support import add_file, assert_matches_sql, pitch, roster_of, rows_of, write_tables
+from tests.support import assert_matches_sql, pitch, roster_of, rows_of, write_tables
 
 
 @pytest.fixture
@@ -58,17 +56,6 @@ def test_tie_breakers_that_cannot_matter_are_not_read(spark, sample_dir, plan_of
     assert unread not in read
 
 
-def test_files_without_newly_fetched_rows_are_not_scanned(spark, tmp_path):
-    folder = tmp_path / "a feed, 100% new"
-    data_dir = write_tables(folder, pitches=[pitch()])
-    add_file(data_dir, "pitches", [pitch(), pitch(game_pk=11, fetched_at=datetime(2026, 6, 1))])
-    recent = where_by_file(Tables(spark, data_dir).pitches, F.col("fetched_at") > "2026-05-01")
-
-    # The older file is spoilt on purpose: scanning it would now fail.
-    (folder / "pitches.parquet" / "part-000.parquet").write_text("not Parquet")
-    assert rows_of(recent, "game_pk") == [(11,)]
-
-
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, plan_of, no_broadcasts):
     rows = spark.range(20_000).withColumn("key", F.lit(7) + (F.col("id") < 5).cast("bigint"))
     table = spark.range(8).toDF("key").withColumn("value", F.col("key") * 2)
@@ -107,3 +94,18 @@ def test_joins_that_keep_every_copy_spread_them_out(spark, tmp_path, no_broadcas
 )
 def test_results_do_not_depend_on_broadcasts(spark, messy_dir, no_broadcasts, name):
     assert_matches_sql(JOBS[name](spark, messy_dir), sql_spec(name), messy_dir)
+
+
+def test_twenty_thousand_rules_stay_a_table(spark, tmp_path, plan_of):
+    rules = [
+        {"rule_id": n, "rule_set": f"set {n % 2}", "bucket_label": f"rule {n}", "inning_min": 2}
+        for n in range(20_000)
+    ]
+    rules[-1]["inning_min"] = None
+    pitches = [pitch(), pitch(at_bat_number=90, inning=14)]
+    data_dir = write_tables(tmp_path, pitches=pitches, roster=roster_of(1), bucket_rules=rules)
+    summary = plans.custom_bucket_summary(spark, data_dir)
+
+    expected = [("set 0", "rule 0"), ("set 1", "rule 1"), ("set 1", "rule 19999")]
+    assert rows_of(summary, "rule_set", "bucket") == expected
+    assert "rule 0" not in plan_of(summary)

@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from moundwork import jobs, quality
 from moundwork.storage.published import DETAIL_CSV, PublishedFolder
 from tests.support import (
@@ -109,6 +111,26 @@ def test_refresh_replaces_only_pitchers_with_newer_rows(spark, tmp_path):
     assert all(published(tmp_path, kind)[2] == before[kind][2] for kind in before)
 
 
+def test_neither_an_older_run_nor_another_source_replaces_a_run(spark, tmp_path):
+    def publish(run: date, game: int) -> list[tuple]:
+        responses = [response(1, [pitch(game_pk=game)], run_date=run)]
+        tables = {"feed_responses": responses, "pitches": [pitch()], "roster": roster_of(1)}
+        data_dir = write_tables(tmp_path / str(run), **tables)
+        return rows_of(jobs.season_update_run(spark, data_dir, str(tmp_path)), "status")
+
+    assert publish(JUNE, 11) == [("written",)]
+    newest = published(tmp_path, "detail")
+    assert publish(MAY, 12) == [("superseded",)]
+    with pytest.raises(ValueError, match="was begun with .*responses"):
+        jobs.resume_season_update(spark, f"{tmp_path}/{MAY}", str(tmp_path))
+    assert published(tmp_path, "detail") == newest
+
+
+def test_auditing_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        quality.published_pair_audit(spark, f"{tmp_path}/misspelt")
+
+
 def test_resume_finishes_a_stopped_update_and_nothing_more(spark, tmp_path, stop_before_summaries):
     pitches = [pitch(), pitch(pitcher=2, pitch_name=" ", pitch_type=None), pitch(pitcher=3)]
     data_dir = write_tables(tmp_path / "in", pitches=pitches, roster=roster_of(1, 2, 3, 4))

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
 from moundwork.catalog import JOBS
+from moundwork.sources.tables import SchemaError
 from moundwork.sql_specs import has_sql_spec, sql_spec
 from tests.support import assert_same_table, run_sql
 
@@ -19,13 +21,13 @@ COMPARISONS = [
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected tests' jobs, run four at a time because none of them fills the machine."""
+    """The selected tests' jobs, run six at a time because none of them fills the machine."""
 
     def run(name: str, data_dir: str):
         return JOBS[name](spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["tables"]): pool.submit(
             run, case["name"], request.getfixturevalue(case["tables"])
@@ -44,3 +46,13 @@ def test_job_matches_its_sql(request, outcomes, name, tables):
 @pytest.mark.parametrize(("name", "tables"), [(name, "empty_dir") for name in JOBS])
 def test_job_copes_with_empty_tables(outcomes, name, tables):
     assert outcomes[name, tables].result().num_rows == (10 if name == "filter_funnel" else 0)
+
+
+@pytest.mark.parametrize(("name", "tables"), [(name, "nameless_dir") for name in JOBS])
+def test_job_answers_a_feed_without_names_or_says_why_not(outcomes, messy_dir, name, tables):
+    if name in ("first_pitch_summary", "stream_first_pitch_summary"):
+        expected = run_sql(sql_spec("summary_by_code_only"), messy_dir)
+        assert_same_table(outcomes[name, tables].result(), expected)
+    with suppress(SchemaError):
+        found = outcomes[name, tables].result().num_rows
+        assert found or name in ("published_pair_audit", "suggest_pitch_codes")

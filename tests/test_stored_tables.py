@@ -1,31 +1,52 @@
 """The tables that jobs keep between runs, and the working space they use."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from moundwork import jobs
 from moundwork.sql_specs import sql_spec
 from moundwork.storage import files
 from moundwork.storage.versioned import VersionedTable
-from moundwork.storage.workspace import materialize, shared_folder, temporary_steps
-from tests.support import add_file, assert_matches_sql, pitch, roster_of, rows_of, write_tables
+from moundwork.storage.workspace import materialize, release, shared_folder, temporary_steps
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    pitch,
+    response,
+    roster_of,
+    rows_of,
+    write_tables,
+)
+
+UPDATES = {
+    "load": lambda *folders: jobs.incremental_season_update(*folders, cutoffs=[None]),
+    "corrections": jobs.merge_pitch_corrections,
+    "refetch": jobs.merge_refetched_seasons,
+}
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
     """Key 1 from a first version and key 2 from a second, so that each has its own file."""
-    table = VersionedTable(spark, f"{tmp_path}/a table", {"id": "bigint", "value": "int"})
+    layout = {"id": "bigint", "value": "int"}
+    table = VersionedTable(spark, f"{tmp_path}/a table", layout, indexed_by="id")
     for key in (1, 2):
         row = spark.range(key, key + 1, numPartitions=1).withColumn("value", F.lit(10))
         table.revise(key, row.select("id"), lambda _, row=row: row)
     return table
 
 
+def rewrite_unnoticed(path: Path, content: bytes) -> None:
+    before = path.stat()
+    path.write_bytes(content)
+    os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def add_one(stored):
     return stored.withColumn("value", F.col("value") + 1)
 
@@ -75,6 +96,17 @@ def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
     assert earlier.count() == 3
 
 
+def test_only_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/table")
+    table = spark.read.parquet(f"{tmp_path}/table")
+    with temporary_steps(spark) as keep:
+        step = keep(materialize(table))
+    assert step.count() == 3
+    release(table, step)
+    assert table.count() == 3
+    assert not any(files.exists(spark, path) for path in step.inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     # A stand-in for a cluster session in which nothing is set.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -83,10 +115,76 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_compaction_never_replaces_its_input_and_is_stable(spark, messy_dir, tmp_path):
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         jobs.latest_pitches(spark, messy_dir, messy_dir)
     once = jobs.latest_pitches(spark, messy_dir, str(tmp_path))
     assert rows_of(jobs.latest_pitches(spark, str(tmp_path))) == rows_of(once)
+    with pytest.raises(FileExistsError, match="this job's input"):
+        jobs.latest_pitches(spark, str(tmp_path), str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.scan_pitches,
+        jobs.merge_roster_edits,
+        jobs.latest_pitches,
+        jobs.summary_from_detail_files,
+        jobs.migrate_archived_files,
+    ],
+)
+def test_a_one_off_job_can_run_again_into_its_folder(spark, messy_dir, tmp_path, job):
+    first = rows_of(job(spark, messy_dir, str(tmp_path)))
+    assert rows_of(job(spark, messy_dir, str(tmp_path))) == first
+
+
+@pytest.mark.parametrize("name", UPDATES)
+def test_an_update_takes_in_late_files_and_reads_no_older_ones(spark, tmp_path, name):
+    first = [pitch(game_pk=game, game_date=date(2026, 4, game)) for game in range(1, 21)]
+    data_dir = write_tables(tmp_path / "a feed, 100% new", pitches=first, roster=roster_of(1))
+    update, out = UPDATES[name], tmp_path / "out"
+    update(spark, data_dir, str(out))
+
+    # The files of the earlier dates are spoilt on purpose for a while, so reading one would fail.
+    # The feed's file keeps its footer, where the job looks up the columns.
+    dated = ("candidates", "detail", "pitches")
+    stored = [path for table in dated for path in out.glob(f"{table}/data/*/*.parquet")]
+    saved = {path: path.read_bytes() for path in [*stored, *Path(data_dir).glob("pitches.*/*")]}
+    for path, content in saved.items():
+        footer = b"" if path in stored else content[-8 - int.from_bytes(content[-8:-4], "little") :]
+        rewrite_unnoticed(path, footer.rjust(len(content), b"\0"))
+    for day in (1, 2, 3):
+        late = pitch(game_pk=30 + day, fetched_at=datetime(2026, 4, day, 6))
+        add_file(data_dir, "pitches", [late | {"game_date": date(2026, 3, 30)}])
+    result = update(spark, data_dir, str(out))
+    for path, content in saved.items():
+        rewrite_unnoticed(path, content)
+    assert sum(row.asDict().get("count", 1) for row in result.collect()) == 23
+
+    written = set(out.rglob("*"))
+    assert rows_of(update(spark, data_dir, str(out))) == rows_of(result)
+    assert set(out.rglob("*")) == written
+
+
+def test_a_refetched_table_follows_responses_the_roster_and_rewritten_files(spark, tmp_path):
+    def merged() -> list[tuple]:
+        result = jobs.merge_refetched_seasons(spark, data_dir, f"{tmp_path}/out")
+        return rows_of(result, "pitcher", "game_pk")
+
+    fetches = [response(n, [pitch(game_pk=20)], pitcher=n, attempt=2) for n in (1, 2)]
+    pitches = [pitch(pitcher=n) for n in (1, 2, 3)]
+    data_dir = write_tables(
+        tmp_path / "in", pitches=pitches, feed_responses=fetches, roster=roster_of(1, 2)
+    )
+    assert merged() == [(1, 20), (2, 20)]
+
+    # An empty first attempt displaces the first pitcher's fetch; the second's covers the new game.
+    add_file(data_dir, "feed_responses", [response(3, [])])
+    add_file(data_dir, "pitches", [pitch(pitcher=2, game_pk=11)])
+    add_file(data_dir, "roster", roster_of(3))
+    assert merged() == [(1, 10), (2, 20), (3, 10)]
+    next(Path(data_dir).glob("pitches.*/part-000*")).touch()
+    assert merged() == [(1, 10), (2, 20), (3, 10)]
 
 
 @pytest.mark.parametrize("job", [jobs.merge_pitch_corrections, jobs.merge_refetched_seasons])
@@ -146,3 +244,7 @@ def test_backfilling_one_season_leaves_the_others(spark, tmp_path):
     assert rows_of(summary, "season", "count") == [(2025, 1), (2026, 2)]
     assert len(untouched) == 2
     assert stored(2025) == untouched
+
+    emptied = write_tables(tmp_path / "emptied", pitches=pitches[1:], roster=roster_of(1))
+    summary = jobs.backfill_season_summaries(spark, emptied, str(tmp_path), years=[2026])
+    assert rows_of(summary, "season", "count") == [(2025, 1)]

@@ -68,7 +68,7 @@ def test_a_replayed_batch_quarantines_its_rows_once(spark, tmp_path, stop_at):
     assert rows_of(quarantine, "missing_columns") == [("pitch_number",)]
 
 
-def test_a_live_folder_refuses_other_pitchers_dates_or_checkpoints(spark, tmp_path):
+def test_a_live_folder_refuses_other_dates_or_checkpoints(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", pitches=[pitch()], roster=roster_of(1))
     out, copy = f"{tmp_path}/out", f"{tmp_path}/copy"
     streaming.stream_first_pitch_detail(spark, data_dir, out)
@@ -78,9 +78,19 @@ def test_a_live_folder_refuses_other_pitchers_dates_or_checkpoints(spark, tmp_pa
         streaming.stream_first_pitch_detail(spark, data_dir, copy)
     with pytest.raises(ValueError, match="use a new folder"):
         streaming.stream_first_pitch_detail(spark, data_dir, out, Season(game_type="S"))
-    add_file(data_dir, "roster", roster_of(2))
-    with pytest.raises(ValueError, match="use a new folder"):
-        streaming.stream_first_pitch_detail(spark, data_dir, out)
+
+
+def test_the_roster_can_change_under_a_live_folder_at_no_cost(spark, tmp_path):
+    pitches = [pitch(pitcher=number) for number in (1, 2, 3)]
+    data_dir = write_tables(tmp_path / "in", pitches=pitches, roster=roster_of(1, 2))
+    streaming.stream_first_pitch_summary(spark, data_dir, f"{tmp_path}/out")
+    stored = set(tmp_path.glob("out/*/data/*/*"))
+
+    (tmp_path / "in" / "roster.parquet" / "part-000.parquet").unlink()
+    add_file(data_dir, "roster", roster_of(2, 3))
+    live = streaming.stream_first_pitch_summary(spark, data_dir, f"{tmp_path}/out")
+    assert rows_of(live) == [(n, f"Pitcher_{n}", "Batter_1", "Sinker", 1, 100.0) for n in (2, 3)]
+    assert set(tmp_path.glob("out/*/data/*/*")) == stored
 
 
 def test_only_pitchers_with_a_new_best_fetch_are_republished(
