@@ -58,7 +58,8 @@ def pack_documents(
     encoded = materialize(
         map_batches(texts, partial(_encode, vocabulary_file, end_id), f"{described}, ids binary")
         .withColumn("content", F.xxhash64("ids"))
-        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("row", F.monotonically_increasing_id()),
+        compression="zstd",
     )
     # The sort moves only sizes. The ids are shuffled once, to meet their positions.
     placed = encoded.drop("content").join(_positions(encoded.drop("ids")), "row")
