@@ -15,11 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.llm.support.frames import document_key, let, unused_name, with_findings
+from moundwork.llm.support.frames import document_key, let, split_off, unused_name, with_findings
 from moundwork.llm.support.hash_filter import HashFilter
 from moundwork.llm.support.tasks import map_batches, map_texts, whole_text
 from moundwork.llm.support.words import scramble, split_words
 from moundwork.operators.joins import lookup_join
+from moundwork.operators.sizing import fits_broadcast
 from moundwork.storage.workspace import materialize, release
 
 WINDOW = 15
@@ -73,8 +74,12 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``benchmark_overlaps`` finds nothing, unchanged."""
     key, name = document_key(id_col, text_col), unused_name(docs)
-    found = _findings(docs, benchmark, key, F.col(text_col)).select(F.col("document").alias(name))
-    return docs.join(found, key == F.col(name), "left_anti")
+    findings = _findings(docs, benchmark, key, F.col(text_col))
+    found = findings.select(F.col("document").alias(name))
+    if fits_broadcast(found):
+        return docs.join(F.broadcast(found), key == F.col(name), "left_anti")
+    suspects, clean = split_off(docs, key, findings)
+    return suspects.join(found, key == F.col(name), "left_anti").union(clean)
 
 
 def seed_hashes(words: np.ndarray) -> np.ndarray:

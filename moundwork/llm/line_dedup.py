@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundwork.llm.support.frames import document_key, let, skewed_lookup, with_findings
+from moundwork.llm.support.frames import document_key, let, skewed_lookup, split_off, with_findings
 from moundwork.storage.workspace import materialize, release
 
 
@@ -29,7 +29,8 @@ def drop_repeated_lines(
     empty. Rows that share an id count as one document and are each returned. A row with a null id
     is not counted and never keeps a boilerplate line. An empty table gives an empty result.
 
-    Only 128-bit hashes and positions are shuffled to find the lines. The texts move at most once.
+    Only 128-bit hashes and positions are shuffled to find the lines. A text moves once if it
+    loses lines, and otherwise usually stays where it is.
     """
     key = document_key(id_col, text_col)
     text = F.col(text_col)
@@ -69,7 +70,10 @@ def drop_repeated_lines(
         kept = F.when(found.isNull(), text).otherwise(_without(lines, positions))
         return {text_col: kept, **(counts if with_counts else {})}
 
-    return with_findings(docs, key, dropped, cleaned)
+    affected, others = split_off(docs, key, dropped)
+    # Lists of positions compress too well for their stored size to vouch for a broadcast.
+    changed = with_findings(affected, key, dropped.hint("merge"), cleaned)
+    return changed.union(others.withColumns(cleaned(F.lit(None).cast(dropped.schema))))
 
 
 def _ascii_lower(line: Column) -> Column:

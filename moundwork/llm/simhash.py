@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moundwork.llm.support.components import connected_components
-from moundwork.llm.support.frames import document_key, skewed_lookup
+from moundwork.llm.support.frames import document_key, skewed_lookup, split_off
 from moundwork.llm.support.pigeonring import BITS, spanning_links
 from moundwork.llm.support.tasks import map_texts
 from moundwork.storage.workspace import materialize
@@ -75,14 +75,17 @@ def drop_near_duplicates(
     Among rows with that id, the text's hash decides, and then the other columns as JSON.
     """
     members = _members(docs, shingle_words, max_distance, block_size, id_col, text_col)
-    losers = materialize(members.where(F.col("document") != F.col("keeper")).select("document"))
-    row = F.struct("*")
+    stays = (F.col("document") == F.col("keeper")).alias("stays")
+    grouped = materialize(members.where("component_size > 1").select("document", stays).distinct())
+    key = document_key(id_col, text_col)
+    suspects, unique = split_off(docs, key, grouped)
     return (
-        docs.select(document_key(id_col, text_col).alias("document"), row.alias("row"))
+        suspects.select(key.alias("document"), F.struct("*").alias("row"))
         .groupBy("document")
         .agg(F.min_by("row", F.to_json(F.col("row").dropFields(text_col))).alias("row"))
-        .join(losers.distinct(), "document", "left_anti")
+        .join(grouped.where(~F.col("stays")), "document", "left_anti")
         .select("row.*")
+        .union(unique)
     )
 
 

@@ -3,9 +3,12 @@
 from collections.abc import Callable, Mapping
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moundwork.llm.support.hash_filter import HashFilter
+from moundwork.llm.support.tasks import ship_package
 from moundwork.operators.sizing import fits_broadcast
 
 # A key is hot when it has more than one in this many rows, so there are fewer hot keys than this.
@@ -51,6 +54,26 @@ def with_findings(
     return joined.withColumns(dict(columns(found))).drop(key_name, found_name)
 
 
+def split_off(docs: DataFrame, key: Column, named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be a ``document`` of the stored table ``named``, and all the others.
+
+    Only the first part needs to be joined to it, so the other texts are read a second time but
+    never shuffled. If too many documents are named for a filter of fixed size, all rows are in the
+    first part.
+    """
+    screen = HashFilter.of(named.select(F.xxhash64("document").alias("hash")), "hash")
+    if not screen.is_selective():
+        return docs, docs.limit(0)
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(screen)
+
+    def may_be_named(hashes: pa.Array) -> pa.Array:
+        return pa.array(shared.value.admits(hashes.to_numpy()))
+
+    suspect = F.arrow_udf(may_be_named, "boolean")(F.xxhash64(key))
+    return docs.where(suspect), docs.where(~suspect)
+
+
 def skewed_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join ``rows`` to a stored ``table`` with one row per key, however uneven the keys are.
 

@@ -36,7 +36,15 @@ class HashFilter:
         cells[used["cell"].to_numpy()] = used["marks"].to_numpy()
         return cls(cells, shift)
 
+    def is_selective(self) -> bool:
+        """Whether it still rejects at least half of all other hashes."""
+        return (np.bitwise_count(self.cells.view(np.uint64)).mean() / 64) ** 2 <= 0.5
+
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the signed 64-bit hashes that may be members."""
+        """The positions of the hashes that it ``admits``."""
+        return self.admits(hashes).nonzero()[0]
+
+    def admits(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each of the signed 64-bit hashes may be a member."""
         cells = self.cells.take((hashes.view(np.uint64) >> np.uint64(self.shift)).view(np.int64))
-        return ((cells >> (hashes & 63)) & (cells >> (hashes >> 6 & 63)) & 1).nonzero()[0]
+        return ((cells >> (hashes & 63)) & (cells >> (hashes >> 6 & 63)) & 1).astype(bool)

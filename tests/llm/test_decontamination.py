@@ -70,7 +70,7 @@ def test_overlaps_equal_brute_force(spark, no_broadcasts):
     }
 
 
-def test_odd_rows_on_both_sides(spark):
+def test_odd_rows_on_both_sides(spark, no_broadcasts):
     leaks = [
         (1, QUESTION.upper().replace(" ", "!!\n")),
         (2, f"{prose(30_000, 2)} {replaced(QUESTION, 5)}"),

@@ -47,7 +47,7 @@ def test_probabilities_equal_the_textbook_formula(spark):
     assert model.probabilities(points) == pytest.approx(weights[1] / sum(weights))
 
 
-def test_odd_labels_are_ignored_on_either_join_path(spark, set_conf):
+def test_odd_labels_are_ignored_with_or_without_broadcasts(spark, set_conf):
     docs = with_clashes(documents(spark, [*ROWS, *ODD_ROWS]))
     plain = train_quality_model(docs, spark.createDataFrame(TRUTH, LABELS))
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
