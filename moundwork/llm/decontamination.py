@@ -159,7 +159,8 @@ def _excerpts(known: Broadcast, texts: pa.RecordBatch) -> list:
             excerpts.append(words[first : starts[-1] + WINDOW].astype(np.int64))
             places.append((starts - first).astype(np.int32))
             found.append(seeds[group])
-    return [texts["document"].take(pa.array(rows, pa.int32())), first_words, excerpts, places, found]
+    documents = texts["document"].take(pa.array(rows, pa.int32()))
+    return [documents, first_words, excerpts, places, found]
 
 
 def _per_document(compared: DataFrame) -> DataFrame:

@@ -29,9 +29,12 @@ HINT_GROUPS = {
     "content": "article articlebody body content entry main post story text prose",
     "header": "header masthead head top topbar banner logo brand",
     "navigation": "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar",
-    "margin": "footer foot contentinfo copyright legal sidebar side aside widget complementary rail",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
-    "notice": "cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login",
+    "margin": "footer foot contentinfo copyright legal sidebar side aside widget "
+    "complementary rail",
+    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle "
+    "sponsor sponsored promo",
+    "notice": "cookie cookies consent gdpr notice alert popup modal "
+    "newsletter subscribe signup login",
     "extras": "share sharing social related recommended trending popular tags byline meta search",
     "comments": "comment comments reply replies respond responses discussion feedback",
 }

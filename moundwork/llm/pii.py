@@ -139,7 +139,12 @@ RECOGNIZERS = (
     ),
     Recognizer("ip", r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", _is_ipv4, 0.6, _NETWORK_CUES, base=True),
     Recognizer(
-        "card", r"[0-9]++(?:[\x20-][0-9]++)*+", partial(_is_card, 16, 19), 0.7, _CARD_CUES, base=True
+        "card",
+        r"[0-9]++(?:[\x20-][0-9]++)*+",
+        partial(_is_card, 16, 19),
+        0.7,
+        _CARD_CUES,
+        base=True,
     ),
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone, 0.6, _PHONE_CUES, base=True),
     Recognizer("iban", rf"\b(?:{_IBAN})\b", passes_mod97, 0.8, _BANK_CUES, sign="[A-Z][0-9]{2}"),

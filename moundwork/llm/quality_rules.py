@@ -144,7 +144,8 @@ def filter_documents(
     verdicts = _verdicts(docs, policy, id_col, text_col, language_col, source_col)
     name = unused_name(docs)
     rejected = verdicts.where(~F.col("kept")).select(F.struct("document", "group").alias(name))
-    own = F.struct(document_key(id_col, text_col).alias("document"), _group(language_col, source_col))
+    key = document_key(id_col, text_col).alias("document")
+    own = F.struct(key, _group(language_col, source_col))
     return docs.join(materialize(rejected.distinct()), own == F.col(name), "left_anti")
 
 
@@ -162,7 +163,8 @@ def _verdicts(
 
     def verdict(rule: Rule) -> Column:
         quartiles = F.col("quartiles")[rule.name]
-        margin = policy.reach * F.greatest(quartiles.upper - quartiles.lower, F.lit(rule.min_spread))
+        spread = F.greatest(quartiles.upper - quartiles.lower, F.lit(rule.min_spread))
+        margin = policy.reach * spread
         too_low = F.lit(rule.two_sided) & (rule.value() < quartiles.lower - margin)
         return F.when(too_low | (rule.value() > quartiles.upper + margin), rule.name)
 

@@ -35,7 +35,7 @@ def is_held_out() -> Column:
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier fitted to ``docs`` and to those of the folder's labels that are not held out."""
+    """The classifier fitted to ``docs`` and to the folder's labels that are not held out."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
     return train_quality_model(docs, labels.where(~is_held_out()))
 

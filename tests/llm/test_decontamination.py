@@ -28,7 +28,8 @@ def plain_overlap(text, item):
     words, wanted = (re.findall(r"\w+", each.lower()) for each in (text, item))
     pairs = set()
     for shift in range(-len(words), len(wanted)):
-        equal = [n for n, word in enumerate(words) if n + shift >= 0 and wanted[n + shift :][:1] == [word]]
+        facing = dict(enumerate(wanted, -shift))
+        equal = [n for n, word in enumerate(words) if facing.get(n) == word]
         for first in equal:
             inside = [n for n in equal if first <= n < first + WINDOW]
             if len(inside) >= max(min(MIN_EQUAL, len(wanted)), MIN_ITEM_WORDS):
@@ -46,7 +47,8 @@ def test_some_seed_survives_any_three_replacements_in_a_window():
 
 def test_overlaps_equal_brute_force(spark, no_broadcasts):
     random = Random(10)
-    items = [(n, prose(size, f"item {n}")) for n, size in enumerate([7, 8, 11, 12, 14, 25, 60, 200])]
+    sizes = [7, 8, 11, 12, 14, 25, 60, 200]
+    items = [(n, prose(size, f"item {n}")) for n, size in enumerate(sizes)]
     items.append((8, "ha " * 20))
     texts = []
     for n in range(90):

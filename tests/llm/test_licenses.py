@@ -84,6 +84,6 @@ def test_odd_rows_and_an_empty_table(spark):
     rows = records(scan_licenses(with_clashes(documents(spark, [*ODD_ROWS, (1, late), (1, late)]))))
     assert len(rows) == len(ODD_ROWS) + 2
     assert all(map(keeps_clashes, rows))
-    found = [(row["doc_id"], m["license"], m["end"]) for row in rows for m in row["license_matches"]]
+    found = [(r["doc_id"], m["license"], m["end"]) for r in rows for m in r["license_matches"]]
     assert found == [(1, "CC-BY-NC-4.0", len(late) - 1)] * 2
     assert scan_licenses(documents(spark, [])).collect() == []

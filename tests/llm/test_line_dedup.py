@@ -35,7 +35,8 @@ def test_hand_worked_lines(spark, no_broadcasts):
     docs = with_clashes(documents(spark, [case[:2] for case in CASES]))
     found = records(drop_repeated_lines(docs))
     assert all(map(keeps_clashes, found))
-    assert Counter((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in found) == Counter(
+    outcomes = Counter((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in found)
+    assert outcomes == Counter(
         (doc_id, kept, (text or "").count("\n") + 1, n) for doc_id, text, kept, n in CASES
     )
 

@@ -61,7 +61,11 @@ def test_pieces_fill_the_sequences_and_give_back_every_document(spark, path, tin
 
 def test_similar_documents_are_neighbours_however_the_input_is_dealt(spark, path):
     random = Random(6)
-    topics = ["bat ball glove pitch inning", "flour oven dough yeast crust", "star orbit moon comet"]
+    topics = [
+        "bat ball glove pitch inning",
+        "flour oven dough yeast crust",
+        "star orbit moon comet",
+    ]
     rows = [(n, " ".join(random.choices(topics[n % 3].split(), k=300))) for n in range(150)]
     layouts = [
         tally(pack_documents(docs, path, end_id=2), "sequence_id", "offset", "doc_id")
@@ -74,7 +78,8 @@ def test_similar_documents_are_neighbours_however_the_input_is_dealt(spark, path
 
 @pytest.mark.parametrize(("words", "last"), [(10, [320, 320, 2, 9, 9, 9, 9, 9]), (9, [320, 2])])
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, path, words, last):
-    pieces = pack_documents(documents(spark, [(1, "a " * words)]), path, end_id=2, sequence_tokens=8)
+    docs = documents(spark, [(1, "a " * words)])
+    pieces = pack_documents(docs, path, end_id=2, sequence_tokens=8)
     sequences = assemble_sequences(pieces, pad_id=9, sequence_tokens=8).collect()
     assert [ids_of(row) for row in sorted(sequences)] == [[320] * 8, last]
 

@@ -57,8 +57,9 @@ def test_checksums_and_context_decide(spark):
     rows = records(find_personal_data(docs))
     assert len(rows) == len(CASES) + len(ODD_ROWS)
     for row in rows:
-        spans = [(s["kind"], row["text"][s["start"] : s["end"]], s["score"]) for s in row["pii_spans"]]
-        assert spans == CASES.get(row["text"], [])
+        text = row["text"]
+        spans = [(s["kind"], text[s["start"] : s["end"]], s["score"]) for s in row["pii_spans"]]
+        assert spans == CASES.get(text, [])
         assert keeps_clashes(row)
 
 

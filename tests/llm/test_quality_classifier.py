@@ -35,7 +35,8 @@ def test_probabilities_equal_the_textbook_formula(spark):
     random = np.random.default_rng(9)
     classes = [random.normal(0.1 * k, 1 + k / 5, (200 + 100 * k, DIMENSIONS)) for k in (0, 1)]
     examples = [(k, point.tolist()) for k in (0, 1) for point in classes[k]]
-    model = fit_discriminant(spark.createDataFrame(examples, "label int, statistics array<double>"), 0.2)
+    table = spark.createDataFrame(examples, "label int, statistics array<double>")
+    model = fit_discriminant(table, 0.2)
 
     points, target = random.normal(size=(50, DIMENSIONS)), np.vstack(classes).var(axis=0)
     weights = []

@@ -25,7 +25,8 @@ def plain_counts(text):
 
 
 def marked_up(seed):
-    return " ".join(f"#{word}" if n % 2 else word for n, word in enumerate(prose(120, seed).split()))
+    words = prose(120, seed).split()
+    return " ".join(f"#{word}" if n % 2 else word for n, word in enumerate(words))
 
 
 def test_counts_equal_brute_force(spark):

@@ -1,6 +1,6 @@
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 from random import Random
 
 import numpy as np
@@ -9,7 +9,7 @@ import xxhash
 
 from moundwork.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from moundwork.llm.support.pigeonring import Ring, spanning_links
-from tests.llm.corpus import ODD_ROWS, documents, keeps_clashes, prose, records, tally, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, keeps_clashes, prose, records, with_clashes
 
 ORIGINAL = prose(900, "original")
 ROWS = [
@@ -38,7 +38,7 @@ def connect(nodes, pairs):
 
 
 def plain_components(prints, distance=4):
-    close = (pair for pair in combinations(prints, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
+    close = ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
     return connect(prints, close)
 
 
@@ -76,9 +76,9 @@ def test_an_empty_table_gives_nothing(spark):
 
 
 @pytest.mark.parametrize("length", range(1, 6))
-def test_every_difference_of_four_bits_has_a_key_and_a_viable_chain(length):
+def test_every_difference_of_up_to_four_bits_has_a_key_and_a_viable_chain(length):
     ring = Ring(4)
-    bits = np.array([*combinations(range(64), 4), *((a, a, b, b) for a in range(64) for b in range(64))])
+    bits = np.array(list(combinations_with_replacement(range(64), 4)))
     differences = np.bitwise_or.reduce(np.uint64(1) << bits.astype(np.uint64), axis=1)
     found = np.zeros(len(differences), bool)
     for start in range(ring.size):

@@ -55,7 +55,7 @@ def test_components_of_a_chain_a_star_and_pairs(spark):
 def test_a_hot_key_is_joined_right_and_spread_evenly(spark, no_broadcasts, set_conf, monkeypatch):
     set_conf("spark.sql.adaptive.enabled", False)
     monkeypatch.setattr(frames, "HOT_KEYS", 10)
-    rows = spark.range(4000).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(4000).withColumn("key", F.col("id") * (F.col("id") % 2))
     table = rows.where("key < 3000").groupBy("key").agg(F.count("*").alias("uses"))
     joined = frames.skewed_lookup(rows, table.withColumn("value", F.col("key") + 1), "key")
     found = joined.withColumn("task", F.spark_partition_id()).collect()
@@ -68,7 +68,8 @@ def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     random = Random(1)
     values = [random.lognormvariate(0, 3) for _ in range(3000)] + [0.0] * 500
     parts = [(n % 7, value) for n, value in enumerate([*values, None])]
-    sketches = quantile_sketch.build(spark.createDataFrame(parts, "part int, x double"), ["part"], "x")
+    table = spark.createDataFrame(parts, "part int, x double")
+    sketches = quantile_sketch.build(table, ["part"], "x")
     shares = {"low": 0.1, "middle": 0.5, "high": 0.99}
     found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, []), [], shares).first()
     assert found["count"] == 3500

@@ -11,7 +11,8 @@ from moundwork.llm.token_counts import count_tokens, spliced_count
 from tests.llm.corpus import ODD_ROWS, documents, keeps_clashes, prose, records, with_clashes
 
 VOCABULARIES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
-AWKWARD = [*"a  \n\t.'s1é\u0301漢𓀀▁=", "the", " of", "ing", " " * 9, "=" * 21, "<s>", "<|endoftext|>"]
+SPECIAL = ["<s>", "<|endoftext|>"]
+AWKWARD = [*"a  \n\t.'s1é\u0301漢𓀀▁=", "the", " of", "ing", " " * 9, "=" * 21, *SPECIAL]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)
