@@ -4,6 +4,8 @@ Spark first counts a pitcher's pitches into a grid over speed, spin and break. T
 fixed extent, so what is clustered for one pitcher stays bounded however many pitches they threw.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +16,8 @@ from moundwork.functions.shares import commonest_first, share_within
 from moundwork.models.pitch_naming import tracked_pitches
 from moundwork.plans.feed import Feed
 
+Grid = Mapping[str, tuple[float, float, float]]
+
 # Per measurement: the grid's lowest value, highest value and step. A step is a little more than
 # one pitch varies from throw to throw. Values beyond the grid fall in its outermost cells.
 GRID = {
@@ -38,26 +42,30 @@ MIN_SHARE = 0.01
 SECOND_NAME_SHARE = 0.2
 
 
-def discover_pitcher_arsenals(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_pitcher_arsenals(
+    spark: SparkSession, data_dir: str, grid: Grid = GRID, min_share: float = MIN_SHARE
+) -> DataFrame:
     """Group each pitcher's pitches by speed, spin and break, and compare that with their names.
 
     One row per pitcher and discovered pitch, most used first. ``split_over_names`` marks a pitch
     that goes by two names, and ``shares_name`` one whose name another of their pitches has too.
     Throws that fit no pitch count as ``stray_pitches`` of the nearest, without affecting it.
+    So do those of a group with less than ``min_share`` of the pitcher's throws.
     """
-    return describe_arsenals(group_pitches(tracked_pitches(Feed(spark, data_dir))))
+    return describe_arsenals(group_pitches(tracked_pitches(Feed(spark, data_dir)), grid, min_share))
 
 
-def group_pitches(tracked: DataFrame) -> DataFrame:
+def group_pitches(tracked: DataFrame, grid: Grid = GRID, min_share: float = MIN_SHARE) -> DataFrame:
     """Per pitcher, ``cluster`` and name: ``count``, summed measurements and ``stray_pitches``."""
-    cells = tracked.groupBy("pitcher", "pitch_name", *map(_grid_position, GRID)).agg(
+    positions = [_grid_position(name, *grid[name]) for name in GRID]
+    cells = tracked.groupBy("pitcher", "pitch_name", *positions).agg(
         F.count("*").alias("count"), *(F.sum(name).alias(name) for name in GRID)
     )
     labelled = cells.schema.toNullable().add("cluster", "long").add("stray", "boolean")
     stray = F.col("stray")
     return (
         cells.groupBy("pitcher")
-        .applyInArrow(_label_cells, labelled)
+        .applyInArrow(lambda own: _label_cells(own, min_share), labelled)
         .groupBy("pitcher", "cluster", "pitch_name")
         .agg(
             *(F.sum(F.when(~stray, F.col(name))).alias(name) for name in ("count", *GRID)),
@@ -98,29 +106,28 @@ def describe_arsenals(grouped: DataFrame) -> DataFrame:
     )
 
 
-def _grid_position(name: str) -> Column:
-    lowest, highest, step = GRID[name]
+def _grid_position(name: str, lowest: float, highest: float, step: float) -> Column:
     inside = F.least(F.greatest(name, F.lit(lowest)), F.lit(highest))
     return F.floor(inside / step).cast("int").alias(f"{name}_cell")
 
 
-def _label_cells(cells: pa.Table) -> pa.Table:
+def _label_cells(cells: pa.Table, min_share: float) -> pa.Table:
     """Add the ``cluster`` of each of one pitcher's grid cells, and whether it is a ``stray``."""
     axes = [f"{name}_cell" for name in GRID]
     cells = cells.sort_by([("count", "descending"), *((axis, "ascending") for axis in axes)])
     points = np.column_stack([cells[axis].to_numpy() for axis in axes]).astype(float)
-    gaps = _squared_gaps(points, _centres(points, cells["count"].to_numpy()))
+    gaps = _squared_gaps(points, _centres(points, cells["count"].to_numpy(), min_share))
     cells = cells.append_column("cluster", pa.array(gaps.argmin(axis=1)))
     return cells.append_column("stray", pa.array(gaps.min(axis=1) > SCATTER**2))
 
 
-def _centres(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _centres(points: np.ndarray, weights: np.ndarray, min_share: float) -> np.ndarray:
     """Start from too many centres, then drop the redundant ones while k-means settles the rest.
 
     A point beyond ``SCATTER`` of its nearest centre has no say in where that moves.
     """
-    centres = _seeds(points, weights)
-    smallest = max(MIN_PITCHES, MIN_SHARE * weights.sum())
+    centres = _seeds(points, weights, min_share)
+    smallest = max(MIN_PITCHES, min_share * weights.sum())
     while True:
         gaps = _squared_gaps(points, centres)
         inside = gaps.min(axis=1) <= SCATTER**2
@@ -139,10 +146,10 @@ def _centres(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
         centres = means
 
 
-def _seeds(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _seeds(points: np.ndarray, weights: np.ndarray, min_share: float) -> np.ndarray:
     """The heaviest points that lie ``SCATTER`` apart, until what is left could not be a pitch."""
     seeds, uncovered = [], np.ones(len(points), dtype=bool)
-    while weights[uncovered].sum() > MIN_SHARE * weights.sum() / 2:
+    while weights[uncovered].sum() > min_share * weights.sum() / 2:
         seeds.append(points[uncovered.argmax()])
         uncovered &= ((points - seeds[-1]) ** 2).sum(axis=1) > SCATTER**2
     return np.array(seeds)

@@ -46,7 +46,9 @@ def reach(seekers: pd.DataFrame, cells: pd.DataFrame) -> tuple[np.ndarray, np.nd
     return closeness, np.minimum(beyond_wall, in_box)
 
 
-def _box_bound(owners: np.ndarray, features: np.ndarray, weights: np.ndarray, box: dict) -> np.ndarray:
+def _box_bound(
+    owners: np.ndarray, features: np.ndarray, weights: np.ndarray, box: dict
+) -> np.ndarray:
     """For unit vectors, 2 s (q . x) = 1 + s**2 - |s q - x|**2, and x is no nearer than its box."""
     known, lows, highs = (np.asarray(box[part]) for part in ("features", "lows", "highs"))
     places = np.minimum(known.searchsorted(features), len(known) - 1)

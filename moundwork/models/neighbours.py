@@ -114,10 +114,11 @@ class _Tree:
         """Each ``mix`` with its best ``other`` mixes and their ``similarity``."""
         matches = materialize(self._matches(self.members, wanted))
         visits = materialize(self._promising_leaves(self._seekers(matches, wanted, slack)))
+        best_first = [F.desc("similarity"), "other"]
         for wave in (F.col("is_near"), ~F.col("is_near")):
             due = visits.where(wave).join(self._seekers(matches, wanted, slack), "mix")
             found = matches.union(self._matches(due.where("at_best > to_beat"), wanted))
-            matches = materialize(first_rows(found, ["mix"], [F.desc("similarity"), "other"], wanted))
+            matches = materialize(first_rows(found, ["mix"], best_first, wanted))
         return matches
 
     def _seekers(self, matches: DataFrame, wanted: int, slack: float) -> DataFrame:
@@ -144,7 +145,7 @@ class _Tree:
     def _by_cell(
         self, visitors: DataFrame, contents: DataFrame, work: Callable, layout: object
     ) -> DataFrame:
-        """Apply ``work`` to each tile of a cell's visitors and the cell's few rows of ``contents``."""
+        """Apply ``work`` to each tile of a cell's visitors and its few rows of ``contents``."""
         counted = visitors.groupBy("cell").agg(F.ceil(F.count("*") / self.tile).alias("tiles"))
         tiles = materialize(counted)
         dealt = lookup_join(visitors, tiles, ["cell"], spread=["mix"]).select(

@@ -6,7 +6,7 @@ that settles. Mixes and means are sparse tables with a row per name, so the feed
 of names. Only a few numbers per group leave the cluster.
 """
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moundwork.functions.shares import total_within
@@ -138,7 +138,8 @@ class _Grouping:
     def best_cut(self) -> Row | None:
         """The ``group`` and the name, ``cut``, whose split lowers the squared distances most."""
         rows = self.with_means.withColumn("mean", F.get("means", F.col("group")))
-        upper = rows.where(_is_above_mean()).select("group", F.col("pitch_name").alias("cut"), "pitcher")
+        above = rows.where(_is_above_mean())
+        upper = above.select("group", F.col("pitch_name").alias("cut"), "pitcher")
         described = upper.groupBy("group", "cut").agg(
             F.count("*").alias("upper"), F.bit_xor(F.xxhash64("pitcher")).alias("who")
         )
@@ -170,7 +171,7 @@ def _is_above_mean() -> Column:
     return F.col("share") > F.get("means", F.col("group")) + _SAME_SHARE
 
 
-def _exact_sum(value: Column, window: Window | None = None) -> Column:
+def _exact_sum(value: Column, window: WindowSpec | None = None) -> Column:
     """A sum in decimals, so that the order of addition cannot matter."""
     total = F.sum(value.cast("decimal(38,20)"))
     return (total if window is None else total.over(window)).cast("double")

@@ -1,8 +1,8 @@
 """Pitches stored as CSV files, each with its own header and one record per line.
 
-Spark's CSV reader binds every file to one column order and judges single records. These files
-are read as lines instead, so that each can have its own layout and a broken one can be skipped
-whole. A large file is still split over many tasks.
+Spark's file reader binds every file to one column order and judges single records. These files'
+lines go through ``from_csv`` instead, so that each file can have its own layout and a broken one
+can be skipped whole. A large file is still split over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from moundwork.storage.workspace import materialize
 
 _REQUIRED_FIELDS = [name for name in DECLARED if name != "pitch_name"]
 
+# Added as a last field, it shows how many fields a line has. An unclosed quote swallows it.
+_END_OF_LINE = "\N{SYMBOL FOR RECORD SEPARATOR}"
+
 
 def judge_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``file`` that has any text, with its ``header`` and whether it is ``sound``.
@@ -23,49 +26,54 @@ def judge_files(spark: SparkSession, path: str) -> DataFrame:
     A sound file has the declared columns, the same number of fields on every line, and no
     unclosed quote.
     """
-    line = F.col("line")
-    width = F.size(csv_text.raw_fields(line))
-    header = F.min_by(line, F.struct("split", "order"))
-    sound = (
-        (F.min("width") == F.max("width"))
-        & F.bool_and(F.regexp_count(line, F.lit('"')) % 2 == 0)
-        & (F.array_min(csv_text.places_of(_REQUIRED_FIELDS, csv_text.field_values(header))) >= 0)
-    )
-    return (
-        _lines(spark, path)
-        .withColumns({"width": width, "order": F.monotonically_increasing_id()})
-        .groupBy("file")
-        .agg(header.alias("header"), sound.alias("sound"))
-    )
+    return _verdicts(_records(spark, path))
 
 
 def read_pitch_csv(spark: SparkSession, path: str, codes: DataFrame) -> DataFrame:
     """The declared columns of every sound file. Unreadable values become null."""
-    header = csv_text.field_values(F.col("header"))
+    records = _records(spark, path)
     layouts = materialize(
-        judge_files(spark, path)
+        _verdicts(records)
         .where("sound")
-        .withColumn("places", csv_text.places_of(DECLARED, header))
-        .withColumn("has_pitch_name", F.array_position(header, "pitch_name") > 0)
-    )
-    # Passing the record through a generator stops later filters from each parsing it again.
-    record = F.transform(
-        F.array(csv_text.raw_fields(F.col("line"))),
-        lambda fields: csv_text.values_at(fields, "places"),
+        .withColumn("places", csv_text.places_of(DECLARED, "header"))
+        .withColumn("has_pitch_name", F.array_position("header", "pitch_name") > 0)
     )
+    declared = F.transform("places", lambda place: F.get("fields", place))
     pitches = (
-        lookup_join(_lines(spark, path), layouts, ["file"], spread=["line"])
-        .where(F.col("line") != F.col("header"))
-        .select("has_pitch_name", F.explode(record).alias("record"))
+        lookup_join(records, layouts, ["file"], spread=["order"])
+        .where(F.col("fields") != F.col("header"))
+        .withColumn("record", declared)
         .select("has_pitch_name", *csv_text.typed_columns(F.col("record"), DECLARED))
     )
     return supply_absent_names(pitches, codes).select(*DECLARED)
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path).where(F.col("value") != "")
-    return lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("line"),
+def _verdicts(records: DataFrame) -> DataFrame:
+    header, width = F.min_by("fields", F.struct("split", "order")), F.size("fields")
+    sound = (
+        (F.min(width) == F.max(width))
+        & F.bool_and("quotes_closed")
+        & (F.array_min(csv_text.places_of(_REQUIRED_FIELDS, header)) >= 0)
+    )
+    return records.groupBy("file").agg(header.alias("header"), sound.alias("sound"))
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    line = F.col("value")
+    lines = spark.read.text(path).where(line != "")
+    headers = lines.where(line.contains("at_bat_number"))
+    most_commas = headers.agg(F.max(F.regexp_count(line, F.lit(",")))).first()[0] or 0
+    names = [f"field{place}" for place in range(most_commas + 2)]
+    layout = ", ".join(f"{name} string" for name in names)
+    parsed = F.from_csv(F.concat(line, F.lit(f",{_END_OF_LINE}")), layout, {"escape": '"'})
+    fields = F.array(*(f"parsed.{name}" for name in names))
+    width = F.greatest(F.array_position(fields, _END_OF_LINE).cast("int") - 1, F.lit(0))
+    return materialize(
+        lines.withColumn("parsed", parsed).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("order"),
+            (F.regexp_count(line, F.lit('"')) % 2 == 0).alias("quotes_closed"),
+            F.slice(fields, 1, width).alias("fields"),
+        )
     )
