@@ -35,7 +35,7 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def merge_versions(versions: DataFrame) -> DataFrame:
-    """One of the ``CORRECTED_PITCHES`` per address: the latest correction, else the newest fetch."""
+    """One row of a corrected table per address: the latest correction, else the newest fetch."""
     newest_fetch = [F.desc_nulls_last("change_kind"), F.desc("fetched_at"), *nulls_last(DECLARED)]
     return _deciding(versions, *newest_fetch)
 

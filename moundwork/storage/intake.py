@@ -106,8 +106,9 @@ class Intake:
         return found.select(*columns).toDF(*_FILE)
 
     def _count(self, spans: DataFrame) -> dict[str, dict[str, int]]:
-        whole = (F.col("since") == _moment(datetime.min)) & (F.col("until") == _moment(datetime.max))
-        kinds = {"due": _is_due(), "partial": _is_due() & ~whole, "lost": F.col("until").isNull()}
+        since, until = F.col("since"), F.col("until")
+        whole = (since == _moment(datetime.min)) & (until == _moment(datetime.max))
+        kinds = {"due": _is_due(), "partial": _is_due() & ~whole, "lost": until.isNull()}
 
         def of_table(table: str) -> Column:
             own = F.col("input") == table
@@ -116,7 +117,7 @@ class Intake:
         return spans.agg(*map(of_table, self.inputs)).first().asDict(recursive=True)
 
     def _closed(self, spans: DataFrame) -> DataFrame:
-        """Mark the files with no pitch beyond the cutoff as used up, so that no load reopens them."""
+        """Mark the files with no pitch beyond the cutoff as used up, so none is reopened."""
         newest = (
             _scan(self.tables.pitches, spans.where(_is_due()))
             .groupBy(F.col("_metadata.file_path").alias("uri"))
@@ -128,7 +129,7 @@ class Intake:
 
 
 def _scan(whole: DataFrame, spans: DataFrame) -> DataFrame:
-    """Read just the files of ``spans``. Their names go to the file index, as those of any scan do."""
+    """Read just the files of ``spans``. Their names go to the file index, as in any scan."""
     paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in spans.select("path").collect()]
     reader = whole.sparkSession.read.schema(whole.schema)
     if paths and (base := re.match(r"(.*?\.parquet)/[^/]*=", paths[0])):

@@ -27,6 +27,16 @@ def require_season(spark: SparkSession, folder: str, season: Season) -> None:
     files.require_same(spark, f"{folder}/coverage.json", coverage)
 
 
+def remembered_candidates(pitches: DataFrame, season: Season, folder: str) -> DataFrame:
+    """What a folder has to keep of these pitches to work their outings out again later.
+
+    Pitches are identified by name or by code, and one folder refuses to mix the two.
+    """
+    reduced = opener_candidates(season_pitches(pitches, season), scope=["game_type"])
+    files.require_same(pitches.sparkSession, f"{folder}/columns.json", dict(reduced.dtypes))
+    return reduced
+
+
 def adjust_counts(
     table: VersionedTable,
     version: int,
@@ -75,11 +85,8 @@ class LiveSeason:
 
     def add_pitches(self, version: int, pitches: DataFrame) -> None:
         """Take in newly fetched pitches and replace the detail of the outings they belong to."""
-        reduced = opener_candidates(season_pitches(pitches, self.season), scope=["game_type"])
-        layout = dict(reduced.dtypes)
-        # Pitches are identified by name or by code, and one folder cannot mix the two.
-        files.require_same(self.spark, f"{self.folder}/columns.json", layout)
-        candidates = table_of_games(self.spark, f"{self.folder}/candidates", layout)
+        reduced = remembered_candidates(pitches, self.season, self.folder)
+        candidates = table_of_games(self.spark, f"{self.folder}/candidates", dict(reduced.dtypes))
         candidates.append(version, reduced)
         arrived = candidates.written_by(version)
         outings = arrived.select(*OUTING).distinct()

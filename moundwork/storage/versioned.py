@@ -7,7 +7,6 @@ exists, readers and a restarted job see the previous version.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +45,9 @@ class VersionedTable:
         """The rows of a version, by default the latest."""
         return self._scan(self._files(self.latest_version() if version is None else version))
 
-    def matching(self, version: int, keys: DataFrame) -> DataFrame:
+    def matching(self, version: int, keys: DataFrame, spread: Sequence[str] = ()) -> DataFrame:
         """The rows of a version that match ``keys``, read only from the files that can hold any."""
-        return self._scan(self._files_with(version, keys)).join(keys, keys.columns, "left_semi")
+        return _join(self._scan(self._files_with(version, keys)), keys, "left_semi", spread)
 
     def written_by(self, version: int) -> DataFrame:
         """The rows of the files that a version added."""
@@ -90,9 +89,8 @@ class VersionedTable:
             return
         affected = self._files_with(version - 1, keys)
         stored = self._scan(affected)
-        join = partial(lookup_join, stored, spread=spread) if spread else stored.join
-        kept = join(keys, keys.columns, "left_anti")
-        rebuilt = self._clustered(rebuild(join(keys, keys.columns, "left_semi")))
+        kept = _join(stored, keys, "left_anti", spread)
+        rebuilt = self._clustered(rebuild(_join(stored, keys, "left_semi", spread)))
         self._commit(version, rebuilt.unionByName(kept), self._files(version - 1) - affected)
 
     def superseded_files(self) -> list[str]:
@@ -149,6 +147,12 @@ def table_of_games(spark: SparkSession, folder: str, layout: Layout) -> Versione
     return VersionedTable(spark, folder, layout, clustered_by="game_date", indexed_by="game_pk")
 
 
+def _join(stored: DataFrame, keys: DataFrame, how: str, spread: Sequence[str]) -> DataFrame:
+    if spread:
+        return lookup_join(stored, keys, keys.columns, how, spread=spread)
+    return stored.join(keys, keys.columns, how)
+
+
 def _names(table: DataFrame) -> set[str]:
     """The table's files as '<folder>/<file>'."""
     return {"/".join(path.split("/")[-2:]) for path in table.inputFiles()}

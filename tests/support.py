@@ -113,8 +113,8 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of an input folder."""
     with duckdb.connect() as database:
-        for table in LAYOUTS:
-            location = Path(data_dir) / f"{table}.parquet"
+        for location in Path(data_dir).glob("*.parquet"):
+            table = location.stem
             pattern = location / "*.parquet" if location.is_dir() else location
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{pattern}')")
         return pa.table(database.sql(statement))
