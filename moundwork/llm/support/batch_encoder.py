@@ -21,7 +21,7 @@ _PROBE_PARTS = ["two", "words", ",", "été", "!?", "x"]
 
 # These bound the memory: what is worked on at once, and what is remembered between batches.
 _BYTES_AT_ONCE = 10 * 2**20
-_REMEMBERED_PARTS = 690_000
+_REMEMBERED_PARTS = 340_000
 _LONGEST_REMEMBERED = 40
 
 

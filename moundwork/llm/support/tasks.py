@@ -49,6 +49,8 @@ def map_batches(
         for batch in batches:
             if batch.num_rows:
                 yield pa.record_batch(function(batch), schema=arrow_schema)
+                # Workers outlive their tasks, and would keep their largest batch's memory.
+                pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(of_batches, returns)
 
