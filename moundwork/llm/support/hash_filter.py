@@ -14,8 +14,8 @@ _FEWEST_CELL_BITS, _MOST_CELL_BITS = 12, 21
 class HashFilter:
     """A hash's high bits pick a cell, and its twelve low bits pick two of the cell's bits.
 
-    It never rejects a member. Of other hashes it admits about one in five hundred, and more once
-    it has millions of members.
+    It never rejects a member. Of other hashes it admits fewer than one in a thousand until it has
+    about a million members, and then ever more.
     """
 
     cells: np.ndarray
