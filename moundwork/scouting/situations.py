@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from moundwork.functions.outcomes import fresh_count, is_hit, legal_count
 from moundwork.functions.shares import share_within, total_within
+from moundwork.operators.appearances import plate_appearances
 from moundwork.operators.naming import resolve_names
 from moundwork.operators.ranking import first_rows
 from moundwork.operators.roster import listed_only
+from moundwork.operators.sizing import fits_broadcast
 from moundwork.operators.starts import season_pitches, start_keys
 from moundwork.operators.summary import pitch_mix
+from moundwork.operators.versions import fresh_openers
 from moundwork.plans.feed import Feed, join_on_appearance
 from moundwork.schema import DECLARED, OUTING
 from moundwork.season import DEFAULT_SEASON, EVERY_REGULAR_SEASON, Season
+from moundwork.storage.workspace import materialize
 
 # The third and any later meeting with a batter in one game are reported together.
 LAST_MEETING = 3
@@ -89,8 +93,14 @@ def leadoff_batter_second_pa(
     This is what the label 'Leadoff_2nd_PA' suggests; that bucket never looks at who is batting.
     """
     feed = Feed(spark, data_dir)
-    starts = listed_only(start_keys(season_pitches(feed.pitches, season)), feed.roster)
-    appearances = join_on_appearance(feed.appearances("batter"), feed.openers())
+    starts = materialize(listed_only(start_keys(season_pitches(feed.pitches, season)), feed.roster))
+    pitches = feed.pitches
+    # Too many games to broadcast would shuffle the pitches, so they are left to the last join.
+    if fits_broadcast(starts):
+        pitches = pitches.join(F.broadcast(starts.select("game_pk")), "game_pk", "left_semi")
+    appearances = join_on_appearance(
+        plate_appearances(pitches, ["batter"]), fresh_openers(pitches, feed.codes, [])
+    )
     rematches = leadoff_rematches(appearances)
     return rematches.join(starts, OUTING).select(*rematches.columns)
 
