@@ -11,12 +11,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundwork.functions.shares import commonest_first, share_within, total_within
+from moundwork.functions.shares import commonest_first, total_within
 from moundwork.models.holdout import HOLDOUT_START, accuracy, write_report
 from moundwork.operators.joins import lookup_join
 from moundwork.plans.feed import Feed
 from moundwork.storage.results import write_result
-from moundwork.storage.workspace import materialize, new_folder
+from moundwork.storage.workspace import materialize, new_folder, release
 
 HALF_LIFE_DAYS = 120
 
@@ -27,11 +27,16 @@ NEUTRAL_WEIGHT = 20.0
 # A situation is an inning, with later ones pooled, and whether hand and batting side match.
 _LAST_INNING = 5
 _SITUATIONS = (_LAST_INNING + 1) * 3
+_OWN_SITUATION = ["pitcher", "situation"]
 
 
 @dataclass(frozen=True)
 class OpenerModel:
-    """A trained model: one row per pitcher and one per situation."""
+    """A trained model: the likeliest name per pitcher and situation, and per situation alone.
+
+    A name that a pitcher never threw has only its league odds, so the league's likeliest stands for
+    all of those. No row holds a list of names.
+    """
 
     pitchers: DataFrame
     situations: DataFrame
@@ -40,10 +45,13 @@ class OpenerModel:
     def train(cls, openers: DataFrame, as_of: date, folder: str) -> "OpenerModel":
         """Learn from the openers before ``as_of`` and save the model in ``folder``."""
         usage = materialize(_weighted_usage(openers, as_of))
-        return cls(
-            write_result(_pitcher_table(usage), f"{folder}/pitchers"),
-            write_result(_situation_table(usage), f"{folder}/situations"),
+        options = materialize(_league_options(usage))
+        model = cls(
+            write_result(_pitcher_table(usage, options), f"{folder}/pitchers"),
+            write_result(_situation_table(options), f"{folder}/situations"),
         )
+        release(usage, options)
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OpenerModel":
@@ -54,18 +62,12 @@ class OpenerModel:
 
         An unseen pitcher is taken to be like the league.
         """
-
-        def with_odds(option: Column) -> Column:
-            own = F.coalesce(F.try_element_at("usage", option["pitch_name"]), F.lit(0.0))
-            odds = (own + LEAGUE_WEIGHT * option["league_share"]) * option["lift"]
-            return F.struct(odds.alias("odds"), option["pitch_name"].alias("pitch_name"))
-
         rows = appearances.withColumn("situation", _situation())
-        rows = lookup_join(rows, self.pitchers, ["pitcher"], "left", spread=["game_pk"])
+        rows = lookup_join(rows, self.pitchers, _OWN_SITUATION, "left", spread=["game_pk"])
         rows = lookup_join(rows, self.situations, ["situation"], "left", spread=["game_pk"])
-        best = F.array_max("options")
-        total = F.aggregate(F.col("options.odds"), F.lit(0.0), lambda so_far, odds: so_far + odds)
-        return rows.withColumn("options", F.transform("options", with_odds)).select(
+        best = F.greatest("own_best", "league_best")
+        total = F.coalesce("own_odds", F.lit(0.0)) + F.col("league_odds")
+        return rows.select(
             *appearances.columns,
             best["pitch_name"].alias("predicted_name"),
             F.round(best["odds"] / total, 9).alias("probability"),
@@ -132,31 +134,52 @@ def _weighted_usage(openers: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _pitcher_table(usage: DataFrame) -> DataFrame:
-    return usage.groupBy("pitcher").agg(
-        F.map_from_entries(F.collect_list(F.struct("pitch_name", "weight"))).alias("usage"),
-        F.min(commonest_first())["pitch_name"].alias("favourite"),
-    )
+def _by_situation(usage: DataFrame) -> DataFrame:
+    observed = F.posexplode("by_situation").alias("situation", "observed")
+    return usage.select("pitcher", "pitch_name", "count", "weight", observed)
+
 
+def _league_options(usage: DataFrame) -> DataFrame:
+    """Per situation and name: its ``lift``, and its odds for a pitcher who never threw it.
 
-def _situation_table(usage: DataFrame) -> DataFrame:
-    """A name's lift is its use in a situation over what those pitchers' own mixes would give."""
+    The lift is the name's use in the situation over what those pitchers' own mixes would give.
+    """
     expected = (
         F.col("weight")
         / total_within("pitcher", of="observed")
-        * total_within("pitcher", "situation", of="observed")
+        * total_within(*_OWN_SITUATION, of="observed")
     )
     lift = (F.sum("observed") + NEUTRAL_WEIGHT) / (F.sum("expected") + NEUTRAL_WEIGHT)
-    options = F.sort_array(F.collect_list(F.struct("pitch_name", "league_share", "lift")))
+    league_share = F.col("weight") / usage.agg(F.sum("weight")).scalar()
     return (
-        usage.select("*", F.posexplode("by_situation").alias("situation", "observed"))
+        _by_situation(usage)
         .withColumn("expected", expected)
         .groupBy("situation", "pitch_name")
         .agg(F.sum("count").alias("count"), F.sum("weight").alias("weight"), lift.alias("lift"))
-        .withColumn("league_share", share_within("situation", of="weight"))
-        .groupBy("situation")
-        .agg(
-            options.alias("options"),
-            F.min(commonest_first())["pitch_name"].alias("league_favourite"),
-        )
+        .withColumn("league_odds", LEAGUE_WEIGHT * league_share * F.col("lift"))
+        .drop("weight")
     )
+
+
+def _pitcher_table(usage: DataFrame, options: DataFrame) -> DataFrame:
+    own_odds = F.col("weight") * F.col("lift")
+    thrown = lookup_join(
+        _by_situation(usage), options.drop("count"), ["situation", "pitch_name"], spread=["pitcher"]
+    )
+    return thrown.groupBy(*_OWN_SITUATION).agg(
+        _likeliest(own_odds + F.col("league_odds")).alias("own_best"),
+        F.sum(own_odds).alias("own_odds"),
+        F.min(commonest_first())["pitch_name"].alias("favourite"),
+    )
+
+
+def _situation_table(options: DataFrame) -> DataFrame:
+    return options.groupBy("situation").agg(
+        _likeliest(F.col("league_odds")).alias("league_best"),
+        F.sum("league_odds").alias("league_odds"),
+        F.min(commonest_first())["pitch_name"].alias("league_favourite"),
+    )
+
+
+def _likeliest(odds: Column) -> Column:
+    return F.max(F.struct(odds.alias("odds"), "pitch_name"))

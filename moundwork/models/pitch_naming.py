@@ -8,10 +8,11 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moundwork.functions.nulls import all_present
+from moundwork.functions.shares import commonest_first
 from moundwork.models.holdout import HOLDOUT_START, accuracy, write_report
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.naming import resolve_names
@@ -25,6 +26,9 @@ MEASUREMENTS = ["release_speed", "release_spin_rate", "pfx_x", "pfx_z"]
 # The baseline picks the nearest league mean among this many of the commonest names.
 BASELINE_NAMES = 10
 
+# A pitch is held against about this many clouds at a time, however many names the feed has.
+BLOCK_SIZE = 256
+
 
 @dataclass(frozen=True)
 class _Shape:
@@ -96,23 +100,19 @@ def tracked_pitches(feed: Feed) -> DataFrame:
     return resolve_names(tracked, feed.codes).drop("pitch_type")
 
 
-def name_by_measurements(training: DataFrame, pitches: DataFrame) -> DataFrame:
-    """Add ``predicted_name`` and ``baseline_name`` to ``pitches``; null without training rows."""
+def name_by_measurements(
+    training: DataFrame, pitches: DataFrame, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Add ``predicted_name`` and ``baseline_name`` to distinct ``pitches``.
+
+    Both are null without training rows. ``block_size`` affects only memory and time.
+    """
     own = materialize(_clouds(_as_right_handed(training)))
     league = materialize(_pooled(own, "pitch_name"))
     overall_shape = _Shape.typical_of(_pooled(league))
     league_shape = _Shape.typical_of(league, overall_shape)
     own_shape = _Shape.typical_of(own, league_shape)
 
-    # A pitcher's cloud weighs as much as its pitches; the league's clouds share the weight of one.
-    own_clouds = own.groupBy("pitcher").agg(
-        F.collect_list(own_shape.candidate(F.col("count"))).alias("own_clouds")
-    )
-    league_clouds = (
-        league.withColumn("share", F.col("count") / league.agg(F.sum("count")).scalar())
-        .agg(F.sort_array(F.collect_list(league_shape.candidate(F.col("share")))))
-        .scalar()
-    )
     common_means = (
         league.orderBy(F.desc("count"), "pitch_name")
         .limit(BASELINE_NAMES)
@@ -120,22 +120,77 @@ def name_by_measurements(training: DataFrame, pitches: DataFrame) -> DataFrame:
         .scalar()
     )
 
-    # No league cloud costs less than its fixed part, so a good own match ends the search.
-    own_best = F.col("own_best")
-    likeliest = F.when(own_best["cost"] < F.get("league_clouds", 0)["cost"], own_best).otherwise(
-        F.least(own_best, league_shape.cheapest("league_clouds"))
+    # A pitcher's cloud weighs as much as its pitches; the league's clouds share the weight of one.
+    share = F.col("count") / league.agg(F.sum("count")).scalar()
+    own_blocks = _blocks(own, "pitcher", own_shape.candidate(F.col("count")), block_size)
+    league_blocks = _blocks(_in_league(league), "league", league_shape.candidate(share), block_size)
+
+    unmatched = F.lit(None).cast("struct<cost: double, pitch_name: string>")
+    rows = _in_league(_as_right_handed(pitches)).withColumn("best", unmatched)
+    rows = _improved(rows, own_blocks, "pitcher", own_shape)
+    rows = _improved(rows, league_blocks, "league", league_shape)
+    return rows.withColumn("common_means", common_means).select(
+        *pitches.drop(*MEASUREMENTS).columns,
+        F.col("best.pitch_name").alias("predicted_name"),
+        overall_shape.cheapest("common_means")["pitch_name"].alias("baseline_name"),
     )
-    nearest = overall_shape.cheapest("common_means")
-    return (
-        lookup_join(_as_right_handed(pitches), own_clouds, ["pitcher"], "left", spread=["game_pk"])
-        .withColumns({"league_clouds": league_clouds, "common_means": common_means})
-        .withColumn("own_best", own_shape.cheapest("own_clouds"))
-        .select(
-            *pitches.drop(*MEASUREMENTS).columns,
-            likeliest["pitch_name"].alias("predicted_name"),
-            nearest["pitch_name"].alias("baseline_name"),
-        )
+
+
+def _blocks(clouds: DataFrame, owner: str, candidate: Column, block_size: int) -> DataFrame:
+    """Each owner's clouds in short lists. Block 0 has all that fit, or else the common names.
+
+    Every row also tells how many ``rare_blocks`` follow, and the lowest fixed cost in them.
+    """
+    whole = Window.partitionBy(owner)
+    sizes = clouds.groupBy(owner).agg(
+        F.count("*").alias("names"),
+        F.sum("count").alias("total"),
+        F.min(commonest_first())["pitch_name"].alias("favourite"),
     )
+    is_rare = (
+        (F.col("names") > block_size)
+        & (F.col("count") * block_size < F.col("total"))
+        & (F.col("pitch_name") != F.col("favourite"))
+    )
+    dealt = 1 + F.pmod(F.xxhash64("pitch_name"), F.ceil(F.col("names") / block_size))
+    rare_cost = F.when(F.col("block") > 0, F.col("lowest_cost"))
+    return materialize(
+        clouds.join(sizes, owner)
+        .select(owner, F.when(is_rare, dealt).otherwise(0).alias("block"), candidate.alias("cloud"))
+        .groupBy(owner, "block")
+        .agg(F.collect_list("cloud").alias("clouds"), F.min("cloud.cost").alias("lowest_cost"))
+        .withColumn("rare_blocks", F.max("block").over(whole))
+        .withColumn("lowest_rare_cost", F.min(rare_cost).over(whole))
+    )
+
+
+def _improved(rows: DataFrame, blocks: DataFrame, owner: str, shape: _Shape) -> DataFrame:
+    """Lower each row's ``best`` to the cheapest of its owner's clouds.
+
+    No cloud costs less than its fixed part, so a good match ends the search. Only the few pitches
+    that a rare name could still win are copied to meet the other blocks.
+    """
+
+    def could_lose_to(cost: str) -> Column:
+        return F.col(cost).isNotNull() & ~(F.col("best.cost") < F.col(cost)).eqNullSafe(True)
+
+    cheapest = F.least("best", F.when(could_lose_to("lowest_cost"), shape.cheapest("clouds")))
+    common, rare = blocks.where(F.col("block") == 0), blocks.where(F.col("block") > 0)
+    tried = lookup_join(rows, common, [owner], "left", spread=ADDRESS).withColumn("best", cheapest)
+    unsure = could_lose_to("lowest_rare_cost")
+    visits = tried.where(unsure).select(
+        *rows.columns, F.explode(F.sequence(F.lit(1), "rare_blocks")).alias("block")
+    )
+    searched = (
+        lookup_join(visits, rare, [owner, "block"], spread=ADDRESS)
+        .groupBy(*rows.drop("best").columns)
+        .agg(F.min(cheapest).alias("best"))
+    )
+    return tried.where(~unsure).select(*rows.columns).unionByName(searched)
+
+
+def _in_league(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("league", F.lit(0))
 
 
 def _as_right_handed(pitches: DataFrame) -> DataFrame:

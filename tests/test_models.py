@@ -13,6 +13,7 @@ from moundwork.catalog import JOBS
 from moundwork.models.count_values import count_moves, on_base_chances
 from moundwork.models.neighbours import nearest_mixes
 from moundwork.models.next_opener import OpenerModel
+from moundwork.models.pitch_naming import name_by_measurements
 from moundwork.models.ratings import rate_players
 from moundwork.models.styles import find_styles
 from moundwork.models.swings import SwingModel
@@ -91,6 +92,34 @@ def test_saved_models_score_new_rows(spark, messy_dir, tmp_path):
     assert 0.3 < swing.swing_probability < 0.7
 
 
+def test_the_opener_model_does_not_grow_with_the_number_of_names(spark, tmp_path):
+    names = [*(f"Name {number}" for number in range(5000)), *["Sinker"] * 1000]
+    openers = frame(spark, [pitch(pitch_name=name) for name in names], PITCHES)
+    model = OpenerModel.train(openers, date(2027, 1, 1), str(tmp_path))
+    predicted = model.predict(frame(spark, [pitch(), pitch(pitcher=2, inning=9)], PITCHES))
+
+    guesses = [(row.predicted_name, row.probability) for row in predicted.collect()]
+    assert guesses == [("Sinker", pytest.approx(1 / 6))] * 2
+    for table in (model.pitchers, model.situations):
+        assert table.count() == 18
+        assert not any("array" in kind or "map" in kind for _, kind in table.dtypes)
+
+
+@pytest.mark.parametrize("block_size", [4, 1000])
+def test_every_rare_name_can_be_given_to_its_pitcher_and_to_a_stranger(spark, block_size):
+    def thrown(pitcher: int) -> list[dict]:
+        speeds = (TRACKED | {"release_speed": 50.0 + number} for number in range(300))
+        return [
+            pitch(pitcher=pitcher, pitch_number=number, pitch_name=f"Name {number}", **tracked)
+            for number, tracked in enumerate(speeds)
+        ]
+
+    training, pitches = (frame(spark, rows, PITCHES) for rows in (thrown(1), thrown(1) + thrown(2)))
+    named = name_by_measurements(training, pitches, block_size).collect()
+    assert len(named) == 600
+    assert all(row.predicted_name == row.pitch_name for row in named)
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.049])
 def test_neighbours_across_many_cells_and_a_crowded_one(spark, slack):
     chance = np.random.default_rng(3)
