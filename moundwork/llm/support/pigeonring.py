@@ -13,7 +13,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.support.frames import skewed_lookup
@@ -22,6 +22,9 @@ from moundwork.storage.workspace import materialize
 
 BITS = 64
 
+# The chain whose keys split a swollen bucket. It has 42, and each further segment triples that.
+_SPLITTING_LENGTH = 5
+
 
 @dataclass(frozen=True)
 class Ring:
@@ -87,36 +90,66 @@ class Ring:
 def spanning_links(fingerprints: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Edges ``(a, b)`` that connect exactly what all the close pairs would connect.
 
-    ``fingerprints`` is a stored table with distinct values in ``fingerprint``. Keys get longer as
-    it grows, which keeps the work nearly linear and never changes the result.
+    ``fingerprints`` is a stored table with distinct values in ``fingerprint``.
     """
     ring = Ring(max_distance)
+    tiles = candidate_tiles(fingerprints, ring, block_size)
+    return map_batches(tiles, partial(_batch_links, ring), "a long, b long")
+
+
+def candidate_tiles(fingerprints: DataFrame, ring: Ring, block_size: int) -> DataFrame:
+    """Short lists, ``left`` and ``right``, in which every close pair meets at its chain's start.
+
+    Keys get longer as the table grows, and again within a bucket that many near copies have
+    swollen. That holds the work down and never changes the result.
+    """
     length = ring.key_length(fingerprints.count(), block_size // 2)
-    keys = [
-        F.struct(F.lit(start).alias("start"), F.lit(_signed(mask)).cast("long").alias("mask"))
+    starts = F.explode(F.sequence(F.lit(0), F.lit(ring.size - 1))).alias("start")
+    unkeyed = fingerprints.select("fingerprint", starts).withColumn("bucket", F.col("start"))
+    keyed = _split(unkeyed, _masks(ring, length))
+    crowded = _crowded(keyed, block_size)
+
+    longer = min(_SPLITTING_LENGTH, ring.size)
+    # Tiles copy a fingerprint once per block. Splitting copies it once per key, in two passes.
+    swollen = crowded.where(F.col("blocks") > 2 * len(ring.key_masks(0, longer)))
+    if longer > length and not swollen.isEmpty():
+        masks = F.when(F.col("blocks").isNull(), F.array(F.lit(0))).otherwise(_masks(ring, longer))
+        keyed = _split(skewed_lookup(keyed, swollen, "bucket"), masks)
+        crowded = _crowded(keyed, block_size)
+    return _tiles(keyed, crowded)
+
+
+def _masks(ring: Ring, length: int) -> Column:
+    """The key masks of the chain that begins at the row's ``start``."""
+    by_start = [
+        F.array(*(F.lit(_signed(mask)).cast("long") for mask in ring.key_masks(start, length)))
         for start in range(ring.size)
-        for mask in ring.key_masks(start, length)
     ]
-    bits = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys))).select(
-        "fingerprint", "start", bits.alias("bucket")
-    )
-    tiles = _tiles(keyed, block_size)
-    return map_batches(tiles, partial(_batch_links, ring), "a long, b long")
+    return F.array(*by_start)[F.col("start")]
 
 
-def _tiles(keyed: DataFrame, block_size: int) -> DataFrame:
-    """The candidates as pairs of short lists. An empty ``right`` compares ``left`` with itself.
+def _split(keyed: DataFrame, masks: Column) -> DataFrame:
+    """Divide each ``bucket`` once for every mask, by the bits under it."""
+    bucket = F.xxhash64("bucket", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    masked = keyed.withColumn("mask", F.explode(masks))
+    return masked.select("fingerprint", "start", bucket.alias("bucket"))
 
-    A crowded bucket is dealt into blocks, and each pair of blocks is a tile of its own, so no task
-    holds more than two blocks of it and no pair is lost.
-    """
-    crowded = materialize(
+
+def _crowded(keyed: DataFrame, block_size: int) -> DataFrame:
+    return materialize(
         keyed.groupBy("bucket")
         .agg(F.count("*").alias("uses"))
         .where(F.col("uses") > block_size)
         .withColumn("blocks", F.ceil(F.col("uses") / block_size))
     )
+
+
+def _tiles(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The candidates as pairs of short lists. An empty ``right`` compares ``left`` with itself.
+
+    A crowded bucket is dealt into blocks, and each pair of blocks is a tile of its own, so no task
+    holds more than two blocks of it and no pair is lost.
+    """
     blocks = F.coalesce("blocks", F.lit(1))
     dealt = skewed_lookup(keyed, crowded, "bucket").select(
         "*",

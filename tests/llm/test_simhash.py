@@ -8,7 +8,7 @@ import pytest
 import xxhash
 
 from moundwork.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from moundwork.llm.support.pigeonring import Ring, spanning_links
+from moundwork.llm.support.pigeonring import Ring, candidate_tiles, spanning_links
 from tests.llm.corpus import ODD_ROWS, documents, keeps_clashes, prose, records, with_clashes
 
 ORIGINAL = prose(900, "original")
@@ -102,3 +102,22 @@ def test_links_of_a_crowded_bucket_connect_what_all_close_pairs_would(spark, dis
     table = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
     links = [(a % 2**64, b % 2**64) for a, b in spanning_links(table, distance, 64).collect()]
     assert connect(prints, links) == plain_components(prints, distance)
+
+
+def test_splitting_a_swollen_bucket_keeps_every_close_pair_and_few_others(spark):
+    flips = np.random.default_rng(5).random((1500, 64)) < 0.12
+    flips[:, :12] = False
+    prints = np.unique(np.packbits(flips, axis=1, bitorder="little").view(np.uint64))
+    table = spark.createDataFrame(zip(prints.view(np.int64).tolist()), "fingerprint long")
+    ring, found, compared = Ring(4), set(), 0
+    for start, *sides in candidate_tiles(table, ring, 16).collect():
+        left, right = (np.array(side or sides[0], np.int64).view(np.uint64) for side in sides)
+        first, second = ring.close_pairs(start, left, right)
+        found.update(map(frozenset, zip(left[first], right[second], strict=True)))
+        compared += len(left) * len(right)
+
+    first, second = (np.bitwise_count(prints[:, None] ^ prints) <= 4).nonzero()
+    close = {frozenset(pair) for pair in zip(prints[first], prints[second], strict=True)}
+    assert {pair for pair in found if len(pair) == 2} == {pair for pair in close if len(pair) == 2}
+    assert len(close) > 2 * len(prints)
+    assert compared < len(prints) ** 2 / 4
