@@ -15,6 +15,7 @@ from moundwork.functions.nulls import all_present
 from moundwork.functions.shares import commonest_first, share_within
 from moundwork.models.pitch_naming import tracked_pitches
 from moundwork.plans.feed import Feed
+from moundwork.storage.workspace import materialize
 
 Grid = Mapping[str, tuple[float, float, float]]
 
@@ -26,6 +27,7 @@ GRID = {
     "pfx_x": (-2.4, 2.4, 0.15),
     "pfx_z": (-2.4, 2.4, 0.15),
 }
+_AXES = [f"{name}_cell" for name in GRID]
 
 # In grid steps: how far one pitch's throws scatter, and how near two centres are the same pitch.
 SCATTER = 3.5
@@ -58,14 +60,18 @@ def discover_pitcher_arsenals(
 def group_pitches(tracked: DataFrame, grid: Grid = GRID, min_share: float = MIN_SHARE) -> DataFrame:
     """Per pitcher, ``cluster`` and name: ``count``, summed measurements and ``stray_pitches``."""
     positions = [_grid_position(name, *grid[name]) for name in GRID]
-    cells = tracked.groupBy("pitcher", "pitch_name", *positions).agg(
-        F.count("*").alias("count"), *(F.sum(name).alias(name) for name in GRID)
+    by_name = materialize(
+        tracked.groupBy("pitcher", "pitch_name", *positions).agg(
+            F.count("*").alias("count"), *(F.sum(name).alias(name) for name in GRID)
+        )
     )
-    labelled = cells.schema.toNullable().add("cluster", "long").add("stray", "boolean")
+    # Names stay out of the clustering, because the grid does not bound their number.
+    cells = by_name.groupBy("pitcher", *_AXES).agg(F.sum("count").alias("count"))
+    layout = cells.schema.toNullable().add("cluster", "long").add("stray", "boolean")
+    labels = cells.groupBy("pitcher").applyInArrow(lambda own: _label_cells(own, min_share), layout)
     stray = F.col("stray")
     return (
-        cells.groupBy("pitcher")
-        .applyInArrow(lambda own: _label_cells(own, min_share), labelled)
+        by_name.join(labels.drop("count").hint("merge"), ["pitcher", *_AXES])
         .groupBy("pitcher", "cluster", "pitch_name")
         .agg(
             *(F.sum(F.when(~stray, F.col(name))).alias(name) for name in ("count", *GRID)),
@@ -77,7 +83,8 @@ def group_pitches(tracked: DataFrame, grid: Grid = GRID, min_share: float = MIN_
 def describe_arsenals(grouped: DataFrame) -> DataFrame:
     """Each discovered pitch's use, mean measurements and two commonest names."""
     named = all_present(["pitch_name", "count"])
-    names = F.sort_array(F.collect_list(F.when(named, commonest_first())))
+    by_use = Window.partitionBy("pitcher", "cluster").orderBy(named.desc(), commonest_first())
+    names = F.sort_array(F.collect_list(F.when(named & (F.col("place") <= 2), commonest_first())))
     named_pitches = F.sum(F.when(named, F.col("count")))
     labels = []
     for index, role in enumerate(("main", "second")):
@@ -85,6 +92,7 @@ def describe_arsenals(grouped: DataFrame) -> DataFrame:
         labels.append((F.get(names, index)["count"] / named_pitches).alias(f"{role}_name_share"))
     pitches = (
         grouped.repartition("pitcher")
+        .withColumn("place", F.row_number().over(by_use))
         .groupBy("pitcher", "cluster")
         .agg(
             F.sum("count").alias("pitches"),
@@ -113,9 +121,8 @@ def _grid_position(name: str, lowest: float, highest: float, step: float) -> Col
 
 def _label_cells(cells: pa.Table, min_share: float) -> pa.Table:
     """Add the ``cluster`` of each of one pitcher's grid cells, and whether it is a ``stray``."""
-    axes = [f"{name}_cell" for name in GRID]
-    cells = cells.sort_by([("count", "descending"), *((axis, "ascending") for axis in axes)])
-    points = np.column_stack([cells[axis].to_numpy() for axis in axes]).astype(float)
+    cells = cells.sort_by([("count", "descending"), *((axis, "ascending") for axis in _AXES)])
+    points = np.column_stack([cells[axis].to_numpy() for axis in _AXES]).astype(float)
     gaps = _squared_gaps(points, _centres(points, cells["count"].to_numpy(), min_share))
     cells = cells.append_column("cluster", pa.array(gaps.argmin(axis=1)))
     return cells.append_column("stray", pa.array(gaps.min(axis=1) > SCATTER**2))
