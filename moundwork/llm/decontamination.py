@@ -1,42 +1,43 @@
 """Finding benchmark passages in training texts with spaced seeds, even where words were replaced.
 
 A document overlaps a benchmark item if, laid side by side, some ``WINDOW`` consecutive positions
-hold at least ``MIN_EQUAL`` equal words. A seed hashes the words under the ones of a mask and
-ignores those under its zeros. Wherever the unequal words of such a window fall, one of the
-``MASKS`` fits between them, so joining the seeds of both sides misses no overlap.
+hold at least ``MIN_EQUAL`` equal words. Joining the seeds of both sides misses no such overlap,
+and the words around each hit are then compared.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import as_strided
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundwork.llm.support.frames import document_key, let, split_off, unused_name, with_findings
 from moundwork.llm.support.hash_filter import HashFilter
+from moundwork.llm.support.spaced_seeds import (
+    LEAD,
+    MASKS,
+    MIN_EQUAL,
+    WINDOW,
+    overlapping_windows,
+    seed_hashes,
+    windows_around,
+)
 from moundwork.llm.support.tasks import map_batches, map_texts, whole_text
-from moundwork.llm.support.words import scramble, split_words
+from moundwork.llm.support.words import split_words
 from moundwork.operators.joins import lookup_join
 from moundwork.operators.sizing import fits_broadcast
-from moundwork.storage.workspace import materialize, release
+from moundwork.storage.workspace import materialize, temporary_steps
 
-WINDOW = 15
-MIN_EQUAL = 12
-MASKS = ("11110111", "1100111011", "11101001011", "110100010111", "1100101100011")
-# An item of fewer than MIN_EQUAL words must be found whole. Below this it proves nothing.
-MIN_ITEM_WORDS = min(map(len, MASKS))
+# A seed is crowded if the benchmark and the documents each have it more often than this, as with
+# the wording of a prompt template. The number affects only the work, never the result.
+CROWDED = 256
 
 # The hits within this many words of a document share one excerpt, which bounds its size.
 _EXCERPT_WORDS = 128
 
-_SPANS = np.array([len(mask) for mask in MASKS])
-_CARED = np.array([list(mask.ljust(WINDOW, "0")) for mask in MASKS]).T == "1"
-_WEIGHTS = (scramble(np.arange(1, _CARED.size + 1, dtype=np.uint64)) | 1).reshape(_CARED.shape)
-_WEIGHTS *= _CARED
-
 
 def benchmark_overlaps(
     docs: DataFrame,
@@ -56,7 +57,7 @@ def benchmark_overlaps(
     their own texts. Repeated items count once. With an empty benchmark every document is clean.
     """
     key = document_key(id_col, text_col)
-    findings = _findings(docs, benchmark, key, F.col(text_col))
+    findings = _findings(docs, benchmark, key, F.col(text_col), _Search.overlaps)
     nothing = F.array().cast(findings.schema["overlaps"].dataType)
 
     def verdict(found: Column) -> dict[str, Column]:
@@ -72,9 +73,12 @@ def drop_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows in which ``benchmark_overlaps`` finds nothing, unchanged."""
+    """The rows in which ``benchmark_overlaps`` finds nothing, unchanged.
+
+    A document that shares a passage with very many items is dropped without listing them.
+    """
     key, name = document_key(id_col, text_col), unused_name(docs)
-    findings = _findings(docs, benchmark, key, F.col(text_col))
+    findings = _findings(docs, benchmark, key, F.col(text_col), _Search.contaminated)
     found = findings.select(F.col("document").alias(name))
     if fits_broadcast(found):
         return docs.join(F.broadcast(found), key == F.col(name), "left_anti")
@@ -82,51 +86,102 @@ def drop_contaminated(
     return suspects.join(found, key == F.col(name), "left_anti").union(clean)
 
 
-def seed_hashes(words: np.ndarray) -> np.ndarray:
-    """By first word and mask, the hash of the seed. It is zero where the mask does not fit."""
-    padded = np.concatenate([words, np.zeros(WINDOW, np.uint64)])
-    seeds = as_strided(padded, (len(words), WINDOW), padded.strides * 2) @ _WEIGHTS
-    tail = seeds[-WINDOW:]
-    tail[np.arange(len(tail), 0, -1)[:, None] < _SPANS] = 0
-    return seeds.view(np.int64)
-
-
-def _findings(docs: DataFrame, benchmark: DataFrame, key: Column, text: Column) -> DataFrame:
-    """The overlaps of each contaminated ``document``.
+class _Search:
+    """The hits of the benchmark's seeds in the documents, and the overlaps behind them.
 
     The corpus is read once. A filter of fixed size keeps nearly all of its seeds from being
-    shuffled, and only short excerpts around the others go on to the join.
+    shuffled, and only short excerpts around the others go on to the join. The hits on crowded
+    seeds would each meet very many items there, so they go on only if they are ``proved``.
     """
-    items = materialize(_hashed_items(benchmark))
-    seeds = materialize(
-        items.select("item", F.posexplode("seeds").alias("number", "seed"))
-        .where(F.col("seed") != 0)
-        .select("seed", "item", (F.col("number") / len(MASKS)).cast("int").alias("item_place"))
-    )
-    known = docs.sparkSession.sparkContext.broadcast(HashFilter.of(seeds, "seed"))
-    texts = docs.select(key.alias("document"), whole_text(text).alias("text"))
-    layout = (
-        f"document {texts.schema['document'].dataType.simpleString()}, first_word long, "
-        "words array<long>, place array<int>, seed array<long>"
-    )
-    excerpts = materialize(
-        map_batches(texts, partial(_excerpts, known), layout).withColumn(
-            "excerpt", F.monotonically_increasing_id()
+
+    def __init__(self, texts: DataFrame, benchmark: DataFrame) -> None:
+        self.items = materialize(_hashed_items(benchmark))
+        self.seeds = materialize(
+            self.items.select("item", F.posexplode("seeds").alias("number", "seed"))
+            .where(F.col("seed") != 0)
+            .select("seed", "item", (F.col("number") / len(MASKS)).cast("int").alias("item_place"))
         )
-    )
+        known = texts.sparkSession.sparkContext.broadcast(HashFilter.of(self.seeds, "seed"))
+        layout = (
+            f"document {texts.schema['document'].dataType.simpleString()}, first_word long, "
+            "words array<long>, place array<int>, seed array<long>"
+        )
+        excerpts = map_batches(texts, partial(_excerpts, known), layout)
+        self.excerpts = materialize(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
+        known.unpersist()
+
+        hits = self.excerpts.select("excerpt", F.inline(F.arrays_zip("place", "seed")))
+        self.suggested, self.proved = hits, hits.limit(0)
+        crowded = materialize(_frequent(self.seeds).join(_frequent(hits), "seed"))
+        if not crowded.isEmpty():
+            self.suggested = lookup_join(hits, crowded, ["seed"], "left_anti", spread=["excerpt"])
+            self.proved = self._proved(hits, crowded)
+
+    def overlaps(self) -> DataFrame:
+        """Each contaminated ``document`` with its ``overlaps``."""
+        return _per_document(self._compared(self.suggested.unionByName(self.proved)))
+
+    def contaminated(self) -> DataFrame:
+        """Each contaminated ``document``."""
+        verified = self._compared(self.suggested).where(F.size(_verified_places()) > 0)
+        proved = self.excerpts.join(self.proved, "excerpt", "left_semi")
+        return verified.select("document").union(proved.select("document")).distinct()
+
+    def _compared(self, hits: DataFrame) -> DataFrame:
+        """The words of an excerpt and an item, once for each ``shift`` that a hit suggests."""
+        alignments = (
+            lookup_join(hits, self.seeds, ["seed"], spread=["excerpt"])
+            .select("excerpt", "item", (F.col("item_place") - F.col("place")).alias("shift"))
+            .distinct()
+            .join(self.excerpts.drop("place", "seed"), "excerpt")
+        )
+        return lookup_join(alignments, self.items.drop("seeds"), ["item"], spread=["excerpt"])
+
+    def _proved(self, hits: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The hits on crowded seeds, of those excerpts that overlap some item around them."""
+        hits = lookup_join(hits, crowded, ["seed"], "left_semi", spread=["excerpt"])
+        seeds = lookup_join(self.seeds, crowded, ["seed"], "left_semi", spread=["item"])
+        windows = (
+            hits.groupBy("excerpt")
+            .agg(F.collect_set("place").alias("places"))
+            .join(self.excerpts, "excerpt")
+            .select("excerpt", _each_window("words"))
+            .withColumn("name", F.xxhash64("window"))
+        )
+        wanted = (
+            seeds.groupBy("item")
+            .agg(F.collect_set("item_place").alias("places"))
+            .join(self.items, "item")
+            .select(_needed_words().alias("needed"), _each_window("item_words"))
+        )
+        names = overlapping_windows(windows.drop("excerpt"), wanted)
+        proved = lookup_join(windows, names, ["name"], "left_semi", spread=["excerpt"])
+        return hits.join(proved.select("excerpt").distinct(), "excerpt")
 
-    hits = excerpts.select("excerpt", F.inline(F.arrays_zip("place", "seed")))
-    alignments = (
-        lookup_join(hits, seeds, ["seed"], spread=["excerpt"])
-        .select("excerpt", "item", (F.col("item_place") - F.col("place")).alias("shift"))
-        .distinct()
-        .join(excerpts.drop("place", "seed"), "excerpt")
-    )
-    compared = lookup_join(alignments, items.drop("seeds"), ["item"], spread=["excerpt"])
-    findings = materialize(_per_document(compared))
-    release(items, seeds, excerpts)
-    known.unpersist()
-    return findings
+
+def _findings(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    key: Column,
+    text: Column,
+    report: Callable[[_Search], DataFrame],
+) -> DataFrame:
+    """One ``report`` of a search as a stored table. The search's other tables are removed."""
+    texts = docs.select(key.alias("document"), whole_text(text).alias("text"))
+    with temporary_steps(docs.sparkSession) as keep:
+        return keep(materialize(report(_Search(texts, benchmark))))
+
+
+def _frequent(seeds: DataFrame) -> DataFrame:
+    return seeds.groupBy("seed").count().where(F.col("count") > CROWDED).select("seed")
+
+
+def _each_window(words: str) -> Column:
+    return F.explode(windows_around(F.col(words), F.col("places"))).alias("window")
+
+
+def _needed_words() -> Column:
+    return F.least(F.size("item_words"), F.lit(MIN_EQUAL))
 
 
 def _hashed_items(benchmark: DataFrame) -> DataFrame:
@@ -153,7 +208,7 @@ def _excerpts(known: Broadcast, texts: pa.RecordBatch) -> list:
         cells = hits // (len(MASKS) * _EXCERPT_WORDS)
         for group in np.split(hits, np.diff(cells).nonzero()[0] + 1):
             starts = group // len(MASKS)
-            first = max(starts[0] - WINDOW + MIN_ITEM_WORDS, 0)
+            first = max(starts[0] - LEAD, 0)
             rows.append(row)
             first_words.append(first)
             excerpts.append(words[first : starts[-1] + WINDOW].astype(np.int64))
@@ -191,7 +246,7 @@ def _per_document(compared: DataFrame) -> DataFrame:
 
 def _verified_places() -> Column:
     """The excerpt's equal words that lie in a window with enough of them."""
-    needed = F.least(F.size("item_words"), F.lit(MIN_EQUAL))
+    needed = _needed_words()
 
     def if_equal(word: Column, place: Column) -> Column:
         return F.when(word == F.get("item_words", place + F.col("shift")), place)

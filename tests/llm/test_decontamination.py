@@ -4,15 +4,11 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pytest
 
-from moundwork.llm.decontamination import (
-    MIN_EQUAL,
-    MIN_ITEM_WORDS,
-    WINDOW,
-    benchmark_overlaps,
-    drop_contaminated,
-    seed_hashes,
-)
+from moundwork.llm import decontamination
+from moundwork.llm.decontamination import benchmark_overlaps, drop_contaminated
+from moundwork.llm.support.spaced_seeds import MIN_EQUAL, MIN_ITEM_WORDS, WINDOW, seed_hashes
 from tests.llm.corpus import ODD_ROWS, documents, keeps_clashes, prose, records, with_clashes
 
 BENCHMARK = "item_id long, text string"
@@ -37,6 +33,25 @@ def plain_overlap(text, item):
     return pairs and (len({place for _, place in pairs}), min(pairs)[0], max(pairs)[0] + 1)
 
 
+def checked_overlaps(spark, texts, items):
+    """The overlaps by brute force, after both operators have been held against them."""
+    expected = {
+        (n, item_id): overlap
+        for n, text in enumerate(texts)
+        for item_id, item in items
+        if (overlap := plain_overlap(text, item))
+    }
+    docs, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(items, BENCHMARK)
+    assert expected == {
+        (row.doc_id, found.item_id): (found.matched_words, found.start_word, found.end_word)
+        for row in benchmark_overlaps(docs, benchmark).collect()
+        for found in row.overlaps
+    }
+    kept = sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect())
+    assert kept == sorted(set(range(len(texts))) - {n for n, _ in expected})
+    return expected
+
+
 def test_some_seed_survives_any_three_replacements_in_a_window():
     words = np.random.default_rng(1).integers(1, 2**63, WINDOW, np.uint64)
     for places in combinations(range(WINDOW), WINDOW - MIN_EQUAL):
@@ -45,7 +60,9 @@ def test_some_seed_survives_any_three_replacements_in_a_window():
         assert ((seed_hashes(changed) == seed_hashes(words)) & (seed_hashes(words) != 0)).any()
 
 
-def test_overlaps_equal_brute_force(spark, no_broadcasts):
+@pytest.mark.parametrize("crowded", [0, decontamination.CROWDED])
+def test_overlaps_equal_brute_force(spark, no_broadcasts, monkeypatch, crowded):
+    monkeypatch.setattr(decontamination, "CROWDED", crowded)
     random = Random(10)
     sizes = [7, 8, 11, 12, 14, 25, 60, 200]
     items = [(n, prose(size, f"item {n}")) for n, size in enumerate(sizes)]
@@ -56,20 +73,23 @@ def test_overlaps_equal_brute_force(spark, no_broadcasts):
         rate = random.choice([0, 0.1, 0.2, 0.35])
         passage = " ".join("zzz" if random.random() < rate else word for word in words)
         texts.append(f"{prose(random.choice([0, 5, 120]), n)} {passage} {prose(n % 4, -n)}")
-    expected = {
-        (n, item_id): overlap
-        for n, text in enumerate(texts)
-        for item_id, item in items
-        if (overlap := plain_overlap(text, item))
-    }
-    assert 30 < len(expected) < 70
-
-    docs, benchmark = documents(spark, enumerate(texts)), spark.createDataFrame(items, BENCHMARK)
-    assert expected == {
-        (row.doc_id, found.item_id): (found.matched_words, found.start_word, found.end_word)
-        for row in benchmark_overlaps(docs, benchmark).collect()
-        for found in row.overlaps
-    }
+    assert 30 < len(checked_overlaps(spark, texts, items)) < 70
+
+
+def test_prompt_templates_contaminate_only_where_they_make_an_overlap(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "CROWDED", 3)
+    shapes = [(8, 2), (9, 20), (11, 20), (14, 20)]
+    templates = [(prose(size, f"template {size}"), rest) for size, rest in shapes] * 6
+    items = [(n, f"{start} {prose(rest, 100 + n)}") for n, (start, rest) in enumerate(templates)]
+    mentions = [f"{prose(n, n)} {start} {prose(9, -n)}" for n, (start, _) in enumerate(templates)]
+    copies = [f"{prose(3, n)} {item}" for n, item in items[:3]]
+    # Its only seeds are the template's: three replaced words come before the twelfth equal one.
+    words = items[2][1].split()
+    barely = " ".join([*words[:11], "zzz", "zzz", "zzz", words[14]])
+
+    overlaps = checked_overlaps(spark, [*mentions, *copies, barely], items)
+    assert {(24, 0), (25, 1), (26, 2), (27, 2), (3, 3), (3, 23)} <= overlaps.keys()
+    assert not {0, 1, 4, 5} & {n for n, _ in overlaps}
 
 
 def test_odd_rows_on_both_sides(spark, no_broadcasts):
