@@ -56,6 +56,18 @@ def test_tie_breakers_that_cannot_matter_are_not_read(spark, sample_dir, plan_of
     assert unread not in read
 
 
+def test_only_appearances_with_repeats_have_their_versions_compared(spark, tmp_path, plan_of):
+    once = [pitch(at_bat_number=2, pitch_number=number) for number in (-63, 1, 65)]
+    twice = [pitch(at_bat_number=3, pitch_number=number) for number in (-1, 64)] * 2
+    pitches = [pitch(), pitch(), pitch(balls=None), pitch(pitch_number=2), *once, *twice]
+    conflicts = JOBS["pitch_key_conflicts"](spark, write_tables(tmp_path, pitches=pitches))
+
+    assert "LeftSemi" in plan_of(conflicts).rsplit("HashAggregate")[-1]
+    found = ["at_bat_number", "pitch_number", "copies", "versions", "differing_columns"]
+    expected = [(1, 1, 3, 2, "balls"), (3, -1, 2, 1, ""), (3, 64, 2, 1, "")]
+    assert rows_of(conflicts, *found) == expected
+
+
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, plan_of, no_broadcasts):
     rows = spark.range(20_000).withColumn("key", F.lit(7) + (F.col("id") < 5).cast("bigint"))
     table = spark.range(8).toDF("key").withColumn("value", F.col("key") * 2)
@@ -90,6 +102,7 @@ def test_joins_that_keep_every_copy_spread_them_out(spark, tmp_path, no_broadcas
         "career_opening_mix",
         "catcher_influence",
         "pitcher_vs_league",
+        "pitch_key_conflicts",
     ],
 )
 def test_results_do_not_depend_on_broadcasts(spark, messy_dir, no_broadcasts, name):
