@@ -1,10 +1,28 @@
 """Choices that depend on how large a table is."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+
+from moundwork.session import session_with
 
 # With less input than this per core, a scan's few row groups leave most cores idle.
 _SMALL_BYTES_PER_CORE = 16 * 2**20
 
+# Pitches swell to some 25 times their stored size when a task sorts them, so Spark's usual 128 MB
+# for one task would take gigabytes of memory.
+_TASK_BYTES = 16 * 2**20
+_STORED_BYTES_PER_SHUFFLE_PARTITION = 8 * 2**20
+
+_TASK_SIZE_SETTINGS = [
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+]
+_PARTITION_COUNT_SETTINGS = [
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+]
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """Spark's size estimate, which for a stored table rests on the size of its files."""
@@ -26,3 +44,24 @@ def spread_if_small(texts: DataFrame, *keys: str) -> DataFrame:
     if estimated_bytes(texts) > cores * _SMALL_BYTES_PER_CORE:
         return texts
     return texts.repartition(cores, *keys)
+
+
+def read_in_small_tasks(spark: SparkSession, path: str) -> DataFrame:
+    """Open a Parquet table so that work on more rows takes more tasks instead of larger ones.
+
+    Spark sizes scans and shuffles per session, so a table too large for one task is read in a copy
+    of ``spark``, which its results inherit. Settings that already give smaller tasks are kept.
+    """
+    table = spark.read.parquet(path)
+    stored = estimated_bytes(table)
+    if stored <= _TASK_BYTES:
+        return table
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: min(as_bytes(spark.conf.get(key)), _TASK_BYTES) for key in _TASK_SIZE_SETTINGS}
+    partitions = max(
+        spark._jsparkSession.sessionState().conf().numShufflePartitions(),
+        math.ceil(stored / _STORED_BYTES_PER_SHUFFLE_PARTITION),
+    )
+    settings = sizes | dict.fromkeys(_PARTITION_COUNT_SETTINGS, partitions)
+    sized = session_with(spark, {key: str(value) for key, value in settings.items()})
+    return sized.read.schema(table.schema).parquet(path)

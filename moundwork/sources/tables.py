@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moundwork import schema
 from moundwork.functions.names import PITCH_NAMES
+from moundwork.operators.sizing import read_in_small_tasks
 from moundwork.sources.csv_files import read_pitch_csv
 from moundwork.storage import files
 from moundwork.storage.workspace import materialize
@@ -76,7 +77,7 @@ class Tables:
         if files.exists(self.spark, as_csv) and not files.exists(self.spark, stored):
             pitches = materialize(read_pitch_csv(self.spark, as_csv, self.codes))
         else:
-            pitches = check_declared(self.spark.read.parquet(stored))
+            pitches = check_declared(read_in_small_tasks(self.spark, stored))
         return with_row_id(pitches)
 
     @cached_property
