@@ -10,7 +10,7 @@ from moundwork.operators.ranking import first_rows
 from moundwork.sources.tables import Tables
 from moundwork.sql_specs import sql_spec
 from tests.messy_league import messy_tables
-from tests.support import add_file, assert_matches_sql, write_tables
+from tests.support import add_file, assert_matches_sql, assert_same_table, write_tables
 from tests.test_plans import largest_partition_share
 
 FEED_BYTES = 48 * 2**20
@@ -71,3 +71,15 @@ def test_a_large_feed_is_compacted_in_small_tasks(spark, large_dir, task_shares)
     compacted = JOBS["latest_pitches"](spark, large_dir)
     assert max(task_shares) < 0.3
     assert_matches_sql(compacted, sql_spec("latest_pitches"), large_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "count_sequence_errors",
+    ],
+)
+def test_small_tasks_give_the_same_result(spark, large_dir, messy_dir, task_shares, name):
+    result = JOBS[name](spark, large_dir)
+    assert max(task_shares) < 0.3
+    assert_same_table(result.toArrow(), JOBS[name](spark, messy_dir).toArrow())
