@@ -45,7 +45,8 @@ def merge_pitch_corrections(
         table.revise(
             load.number,
             arrived.select("game_pk").distinct(),
-            lambda stored: rules.merge_versions(stored.unionByName(arrived)),
+            # A union takes its task sizes from its first table, and the feed's suit these rows.
+            lambda stored: rules.merge_versions(arrived.unionByName(stored)),
         )
 
     Intake(feed, folder, ["pitches", "pitch_corrections"]).take_in(table.latest_version(), merge)
