@@ -89,6 +89,7 @@ def test_a_large_feed_is_compacted_in_small_tasks(spark, large_dir, task_shares)
         "frequent_pitch_sequences",
         "catcher_influence",
         "summary_changes_after_corrections",
+        "tracking_outages",
     ],
 )
 def test_small_tasks_give_the_same_result(spark, large_dir, messy_dir, task_shares, name):
