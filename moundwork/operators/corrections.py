@@ -43,7 +43,9 @@ def merge_versions(versions: DataFrame) -> DataFrame:
 def corrected_pitches(current: DataFrame, valid: DataFrame) -> DataFrame:
     """The declared columns of uncorrected ``current`` pitches once ``valid`` is applied."""
     untouched = current.join(valid.select(*ADDRESS).distinct(), ADDRESS, "left_anti")
-    return standing_pitches(_deciding(valid)).select(*DECLARED).unionByName(untouched)
+    upserted = standing_pitches(_deciding(valid))
+    # A union takes its task sizes from its first table, and the pitches far outnumber the changes.
+    return untouched.select(*DECLARED).unionByName(upserted.select(*DECLARED))
 
 
 def standing_pitches(corrected: DataFrame) -> DataFrame:

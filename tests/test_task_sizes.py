@@ -7,6 +7,7 @@ import pytest
 from moundwork.catalog import JOBS
 from moundwork.operators import corrections, sequence, versions
 from moundwork.operators.ranking import first_rows
+from moundwork.plans.feed import Feed
 from moundwork.sources.tables import Tables
 from moundwork.sql_specs import sql_spec
 from tests.messy_league import messy_tables
@@ -73,6 +74,13 @@ def test_a_large_feed_is_compacted_in_small_tasks(spark, large_dir, task_shares)
     assert_matches_sql(compacted, sql_spec("latest_pitches"), large_dir)
 
 
+def test_corrected_pitches_are_sequenced_in_small_tasks(spark, large_dir, task_shares):
+    feed = Feed(spark, large_dir)
+    valid = corrections.valid_corrections(feed.corrections)
+    sequence.opener_candidates(corrections.corrected_pitches(feed.current_named(), valid))
+    assert max(task_shares) < 0.3
+
+
 @pytest.mark.parametrize(
     "name",
     [
