@@ -111,6 +111,22 @@ def test_refresh_replaces_only_pitchers_with_newer_rows(spark, tmp_path):
     assert all(published(tmp_path, kind)[2] == before[kind][2] for kind in before)
 
 
+def test_refresh_leaves_one_file_per_folder_even_where_checksums_were(spark, tmp_path):
+    earlier = tmp_path / "detail" / "pitcher=1"
+    spark.range(1).write.csv(str(earlier))
+    assert list(earlier.glob(".*.crc"))
+
+    responses = [response(1, [pitch()]), response(2, [pitch(game_pk=11)], run_date=JUNE)]
+    data_dir = write_tables(tmp_path / "in", feed_responses=responses, roster=roster_of(1))
+    detail = jobs.refresh_outputs(spark, data_dir, str(tmp_path))
+
+    assert rows_of(detail, "pitcher", "run_date", "game_pk") == [(1, JUNE, 11)]
+    for kind in ("detail", "summary"):
+        path = published(tmp_path, kind)[1]
+        assert list(path.parent.iterdir()) == [path]
+    assert list((tmp_path / "runs").glob(".*.crc"))
+
+
 def test_neither_an_older_run_nor_another_source_replaces_a_run(spark, tmp_path):
     def publish(run: date, game: int) -> list[tuple]:
         responses = [response(1, [pitch(game_pk=game)], run_date=run)]
